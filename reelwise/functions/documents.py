@@ -7,27 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-def parse_object(text: Column) -> Column:
-    """A document for `field` and `text_field`; null unless the text is one whole JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members as variants; null unless the text is one whole JSON object.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of an array, and counts only if its own checksum is found in second place.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal)
-    return F.when(text.rlike(r"\A\s*\{"), F.get(intact, 0))
-
-
-def field(document: Column | str, path: str, kind: str) -> Column:
-    """The value at a dotted `path`. Whatever is absent or does not fit `kind` is null."""
-    return F.try_variant_get(document, f"$[0].{path}", kind)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    members = ",".join(f"{name}:variant" for name in names)
+    parsed = F.from_json(sealed, f"pair array<struct<{members},_seal:string>>, fault string", _STANDARD_JSON)
 
+    def if_intact(result: Column) -> Column:
+        pair = result["pair"]
+        return F.when(F.isnull(result["fault"]) & (F.get(pair, 1)["_seal"] == seal), F.get(pair, 0))
 
-def text_field(document: Column | str, path: str) -> Column:
-    """The value at a dotted `path` if it is a JSON string, else null."""
-    return as_text(field(document, path, "variant"))
+    # As the element of a list, the parse result can be used several times but is computed once.
+    return F.get(F.transform(F.array(parsed), if_intact), 0)
 
 
 def as_text(value: Column) -> Column:

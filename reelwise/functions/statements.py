@@ -7,34 +7,40 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.documents import as_text
 
-STATEMENTS_TYPE = "array<struct<mainsnak:struct<datavalue:struct<value:variant>>>>"
-
-# The fields that can carry an object value, in order of precedence.
-_VALUE_FIELDS = ("id", "text", "time", "amount")
-TEXT_SHAPES = ("string", "id", "text", "time")
-MONEY_SHAPE = "amount"
-
-
-def decode_statement(statement: Column) -> Column:
-    """A statement as a struct of `shape`, `value` and `unit`.
-
-    The shape is 'none' without a value, 'string' for plain text, else the first value field that
-    is present. Any other value has the shape 'other' and is given as JSON. Only amounts have a
-    unit: the last part of its URL.
-    """
-    value = statement["mainsnak"]["datavalue"]["value"]
-    nothing = F.lit(None).cast("string")
-
-    def decoded(shape: str, text: Column, unit: Column = nothing) -> Column:
-        return F.struct(F.lit(shape).alias("shape"), text.alias("value"), unit.alias("unit"))
-
-    unit = F.substring_index(F.try_variant_get(value, "$.unit", "string"), "/", -1)
-    choice = F.when(value.isNull() | F.is_variant_null(value), decoded("none", nothing))
-    for name in _VALUE_FIELDS:
-        text = F.try_variant_get(value, f"$.{name}", "string")
-        choice = choice.when(
-            text.isNotNull(), decoded(name, text, unit if name == MONEY_SHAPE else nothing)
-        )
-    return choice.when(as_text(value).isNotNull(), decoded("string", value.cast("string"))).otherwise(
-        decoded("other", F.to_json(value))
-    )
+_CLAIMS_TYPE = "map<string,array<struct<mainsnak:struct<datavalue:struct<value:variant>>>>>"
+
+# The fields that can carry an object's value, in order of precedence. An amount comes after them.
+_TEXT_FIELDS = ("id", "text", "time")
+
+
+def values_by_property(claims: Column) -> Column:
+    """From an entity's claims as a variant, a map of each property to its statements' values."""
+    statements = claims.try_cast(_CLAIMS_TYPE)
+    return F.transform_values(statements, lambda _, listed: listed["mainsnak"]["datavalue"]["value"])
+
+
+def has_value(value: Column) -> Column:
+    return F.isnotnull(value) & ~F.is_variant_null(value)
+
+
+def text_value(value: Column) -> Column:
+    """The string itself, or the first of its text fields; null for any other shape."""
+    return F.coalesce(*(_member(value, name) for name in _TEXT_FIELDS), as_text(value))
+
+
+def money_value(value: Column) -> Column:
+    """The `amount` with the last part of its `unit`'s URL; null for any other shape."""
+    amount, unit = _member(value, "amount"), F.substring_index(_member(value, "unit"), "/", -1)
+    is_money = F.isnotnull(amount) & F.isnull(text_value(value))
+    return F.when(is_money, F.struct(amount.alias("amount"), unit.alias("unit")))
+
+
+def value_shape(value: Column) -> Column:
+    """The name of the field that carries the value, or else 'string', 'other' or 'none'."""
+    fields = (F.when(F.isnotnull(_member(value, name)), name) for name in (*_TEXT_FIELDS, "amount"))
+    rest = F.when(F.isnotnull(as_text(value)), "string").when(has_value(value), "other").otherwise("none")
+    return F.coalesce(*fields, rest)
+
+
+def _member(value: Column, name: str) -> Column:
+    return F.try_variant_get(value, f"$.{name}", "string")

@@ -11,7 +11,7 @@ from reelwise.jobs.stages import Stages, stop_at_problems
 from reelwise.plans import catalog, dump, labels
 from reelwise.session import run_together
 from reelwise.sources import files
-from reelwise.sources.schemas import ENTITIES, GENRES
+from reelwise.sources.schemas import ENTITIES
 
 LABEL_MAP_FILES = 10
 
@@ -35,16 +35,20 @@ def write_catalog(spark: SparkSession, entities: str, output: str, strict: bool
 
 
 def write_genre_map(spark: SparkSession, entities: str, output: str) -> DataFrame:
-    """Write the label of every genre in use as one JSON lines file, and return the rows."""
-    return files.write_jsonl(labels.genre_map(files.read_parquet(spark, entities, ENTITIES)), output, 1)
+    """Write the label of every genre in use to `genres`, as one JSON lines file, and return the rows."""
+    table = files.read_parquet(spark, entities, ENTITIES)
+    return files.write_jsonl(labels.genre_map(table), f"{output}/genres", files=1)
 
 
 def write_label_map(
     spark: SparkSession, entities: str, output: str, n_files: int = LABEL_MAP_FILES
 ) -> DataFrame:
-    """Write the label of every entity as JSON lines, and return the rows. 0 files is one per task."""
+    """Write the label of every entity to `labels` as JSON lines, and return the rows.
+
+    With `n_files` 0, every task writes its own file, which spares a very large table the shuffle.
+    """
     table = files.read_parquet(spark, entities, ENTITIES)
-    return files.write_jsonl(labels.label_map(table), output, n_files)
+    return files.write_jsonl(labels.label_map(table), f"{output}/labels", n_files)
 
 
 def extract_catalog(spark: SparkSession, source: str, output: str, strict: bool = False) -> Extraction:
@@ -56,8 +60,9 @@ def extract_catalog(spark: SparkSession, source: str, output: str, strict: bool
     stages, lines = Stages.reading(spark, [source], output), files.read_lines(spark, source)
     parsed = cache(partial(dump.parse_once, lines))
 
-    def stage(name: str, table: DataFrame) -> DataFrame:
-        return files.read_jsonl(spark, stages.run(name, partial(files.write_jsonl, table)), table.schema)
+    def stage(name: str, table: DataFrame, n_files: int | None = None) -> DataFrame:
+        path = stages.run(name, partial(files.write_jsonl, table, files=n_files))
+        return files.read_jsonl(spark, path, table.schema)
 
     quarantine = stages.run("quarantine", lambda path: files.write_jsonl(dump.problems(parsed()), path))
     if strict:
@@ -71,7 +76,7 @@ def extract_catalog(spark: SparkSession, source: str, output: str, strict: bool
         spark,
         [
             lambda: stage("catalog", catalog.build_catalog(entities)),
-            lambda: stages.run("genres", partial(write_genre_map, spark, stored)),
+            lambda: stage("genres", labels.genre_map(entities), n_files=1),
         ],
     )
-    return Extraction(films, files.read_jsonl(spark, genres, GENRES))
+    return Extraction(films, genres)

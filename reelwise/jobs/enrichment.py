@@ -71,9 +71,9 @@ def write_details(
 def write_fetch_queue(
     spark: SparkSession, catalog: str, cache: str, output: str, budget: int = enrichment.REQUEST_BUDGET
 ) -> DataFrame:
-    """Write the titles to request next as CSV, in order, and return them."""
+    """Write the titles to request next to `fetch_queue` as CSV, in order, and return them."""
     movies, known = files.read_jsonl(spark, catalog, CATALOG), files.read_parquet(spark, cache, CACHE)
-    return files.write_csv(enrichment.fetch_queue(movies, known, budget), output)
+    return files.write_csv(enrichment.fetch_queue(movies, known, budget), f"{output}/fetch_queue")
 
 
 def _next_refusal(landed: DataFrame, after: dict | None) -> dict | None:

@@ -55,7 +55,7 @@ class BinnedRows(NamedTuple):
     fold: np.ndarray
 
     def where(self, chosen: np.ndarray) -> BinnedRows:
-        return self if chosen.all() else BinnedRows(*(column[chosen] for column in self))
+        return self if chosen.all() else BinnedRows(*(values.compress(chosen, axis=-1) for values in self))
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class Binning:
     def of(cls, train: DataFrame) -> Binning:
         values = train.select(F.posexplode(F.array_append("features", F.col("label"))))
         summary = values.groupBy("pos").agg(
-            F.expr(f"percentile_approx(col, array{tuple(i / (BINS - 1) for i in range(BINS))}) AS at"),
+            F.expr(f"percentile_approx(col, array{tuple(i / (BINS - 1) for i in range(BINS))}, 2000) AS at"),
             F.expr("count(*) AS n"),
             F.expr("stddev_pop(col) AS deviation"),
         )
@@ -88,9 +88,9 @@ class Binning:
         return cls(label.n, thresholds, offset, unit, math.ceil((label.at[-1] - label.at[0]) / unit) + 1)
 
     def apply(self, features: np.ndarray, label: np.ndarray, fold: np.ndarray) -> BinnedRows:
-        bins = np.empty(features.shape, np.uint8)
+        bins = np.empty(features.T.shape, np.uint8)
         for column, thresholds in enumerate(self.thresholds):
-            bins[:, column] = thresholds[:-1].searchsorted(features[:, column])
+            bins[column] = thresholds[:-1].searchsorted(features[:, column])
         return BinnedRows(bins, ((label - self.offset) / self.unit).round(), fold.astype(np.int8))
 
     def booster(self, setting: BoostingSetting) -> Booster:
@@ -178,7 +178,7 @@ def _refreshed(folds: Sequence[int], new_trees: Sequence[list[Tree]], block: _Bl
 def _spread_models(binned: Blocks, binning: Binning, fits: Sequence[Fit]) -> list[Outcome]:
     spark = binned.frame.sparkSession
     blocks = [pickle.loads(row.block) for row in binned.frame.collect()]
-    shared = spark.sparkContext.broadcast(BinnedRows(*map(np.concatenate, zip(*blocks, strict=True))))
+    shared = spark.sparkContext.broadcast(BinnedRows(*map(np.hstack, zip(*blocks, strict=True))))
     # Neighbouring fits tend to cost the same, so they are dealt out in turn.
     tasks = min(len(fits), 2 * spark.sparkContext.defaultParallelism)
 

@@ -27,18 +27,25 @@ class SparseRidge(Learner):
     tolerance: float = 0.02
 
     def _fit(self, train: DataFrame) -> TagWeights:
-        rows = materialize(train.select(self.key, "label", F.array_distinct("tags").alias("tags")))
+        # Rows and tags are numbered first, because every step joins and groups by them.
+        rows = materialize(train.selectExpr("monotonically_increasing_id() AS row", "label", "tags"))
         count, mean = rows.agg(F.count("*"), F.avg("label")).collect()[0]
         require_rows(count)
-        links = rows.select(self.key, "label", F.explode("tags").alias("tag"))
-        state = materialize(
-            links.groupBy("tag")
+        entries = rows.select("row", "label", F.explode(F.array_distinct("tags")).alias("tag"))
+        tags = materialize(
+            entries.groupBy("tag")
             .agg((F.count("*") + self.penalty).alias("scale"), F.sum(F.col("label") - mean).alias("residual"))
-            .selectExpr("*", "0D AS weight", "residual / scale AS direction")
+            .withColumn("term", F.monotonically_increasing_id())
         )
-        goal = None
+        numbers = tags.select("tag", "term")
+        links = materialize(lookup_join(entries.drop("label"), numbers, "tag", "inner").select("row", "term"))
+        weights = self._solve(tags.drop("tag"), links).join(numbers, "term")
+        return TagWeights(self.key, mean, materialize(weights.select("tag", "weight")))
+
+    def _solve(self, start: DataFrame, links: DataFrame) -> DataFrame:
+        state, goal = start.selectExpr("*", "0D AS weight", "residual / scale AS direction"), None
         for _ in range(self.max_steps):
-            state = materialize(self._with_product(state, links.drop("label")))
+            state = materialize(self._with_product(state, links))
             size, curvature, overlap, spread = state.agg(
                 F.expr("sum(residual * residual / scale)"),
                 F.expr("sum(direction * product)"),
@@ -51,7 +58,7 @@ class SparseRidge(Learner):
             new_size = size - 2 * step * overlap + step * step * spread
             residual = F.col("residual") - step * F.col("product")
             state = state.select(
-                "tag",
+                "term",
                 "scale",
                 residual.alias("residual"),
                 (F.col("weight") + step * F.col("direction")).alias("weight"),
@@ -59,19 +66,14 @@ class SparseRidge(Learner):
             )
             if new_size <= goal:
                 break
-        return TagWeights(self.key, mean, state.select("tag", "weight"))
+        return state
 
     def _with_product(self, state: DataFrame, links: DataFrame) -> DataFrame:
         """Add the `product` of the penalized normal matrix and the column `direction`."""
-        sums = (
-            lookup_join(links, state.select("tag", "direction"), "tag", "inner")
-            .groupBy(self.key)
-            .agg(F.sum("direction").alias("score"), F.collect_list("tag").alias("tags"))
-            .select(F.explode("tags").alias("tag"), "score")
-            .groupBy("tag")
-            .agg(F.sum("score").alias("product"))
-        )
-        return state.join(sums, "tag").withColumn("product", F.col("product") + self.penalty * F.col("direction"))
+        directed = lookup_join(links, state.select("term", "direction"), "term", "inner")
+        scores = directed.groupBy("row").agg(F.sum("direction").alias("score"))
+        sums = links.join(scores, "row").groupBy("term").agg(F.sum("score").alias("product"))
+        return state.join(sums, "term").withColumn("product", F.col("product") + self.penalty * F.col("direction"))
 
 
 @dataclass(eq=False)
@@ -84,8 +86,8 @@ class TagWeights(Fitted):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         links = df.select(self.key, F.explode(F.array_distinct("tags")).alias("tag"))
-        # Adding in sorted order gives equal tag sets the very same prediction.
-        total = F.expr("aggregate(sort_array(collect_list(weight)), 0D, (a, b) -> a + b) AS prediction")
+        # Decimals add up the same in any order, so equal sets of tags get the very same prediction.
+        total = F.expr("double(sum(cast(weight AS decimal(28, 12)))) AS prediction")
         scores = lookup_join(links, self.weights, "tag", "inner").groupBy(self.key).agg(total)
         scored = df.join(scores, self.key, "left")
         return scored.withColumn("prediction", F.coalesce("prediction", F.lit(0.0)) + self.intercept)

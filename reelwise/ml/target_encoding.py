@@ -16,7 +16,7 @@ from reelwise.sources.scratch import materialize
 def target_encode(
     df: DataFrame, key: str, columns: Sequence[str], label: str, prior_rows: float = 10.0
 ) -> DataFrame:
-    """Per `key`, the sum and mean of its tags' lifts in each list column: `X_sum` and `X_mean`.
+    """Add the sum and mean of a row's tag lifts in each list column X: `X_sum` and `X_mean`.
 
     A tag's lift is how far its rows' mean label lies from the overall mean, pulled towards 0 by
     `prior_rows`. Rows with a null label are only described. A labelled row is described from the
@@ -38,9 +38,11 @@ def target_encode(
     table = entries.dropna(subset=["excess"]).groupBy("field", "tag")
     known = materialize(table.agg(F.expr(f"array({', '.join(lifts)}) AS lifts")))
     lift = F.expr(f"coalesce(lifts[IF(excess IS NULL, {FOLDS}, fold)], 0)")
+    # Rounding hides the order of summation, which could otherwise tip a row across a tree's split.
     summaries = (
-        F.coalesce(summary(F.when(F.col("field") == name, lift)), F.lit(0.0)).alias(f"{name}_{suffix}")
+        F.round(summary(F.when(F.col("field") == name, lift)), 6).alias(f"{name}_{suffix}")
         for name in columns
         for suffix, summary in (("sum", F.sum), ("mean", F.avg))
     )
-    return lookup_join(entries, known, ["field", "tag"]).groupBy(key).agg(*summaries)
+    described = lookup_join(entries, known, ["field", "tag"]).groupBy(key).agg(*summaries)
+    return df.join(described, key, "left").fillna(0, described.columns[1:])

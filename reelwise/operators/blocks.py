@@ -31,7 +31,7 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         column = column.combine_chunks()
     if not pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1 if len(column) else 0)
 
 
 def from_numpy(values: np.ndarray) -> pa.Array:
@@ -42,14 +42,25 @@ def from_numpy(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
+def slices(rows: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def add_up(terms: Iterable[Sums]) -> Sums:
+    """The element-wise sum of equally long sequences of arrays."""
+    total: Sums = ()
+    for term in terms:
+        total = [a + b for a, b in zip(total, term, strict=True)] if total else list(term)
+    return total
+
+
 def pack(blocks: Iterable[Any]) -> pa.Array:
     """Blocks as a binary column, so that Spark can cache, shuffle and join them as rows."""
     return pa.array([pickle.dumps(block, pickle.HIGHEST_PROTOCOL) for block in blocks], pa.binary())
 
 
-def unpack(column: pa.Array) -> Iterator[Any]:
-    """The blocks of a binary column, with None for null."""
-    return (pickle.loads(value.as_buffer()) if value.is_valid else None for value in column)
+def unpack(column: pa.Array | pa.ChunkedArray) -> Iterator[Any]:
+    return (pickle.loads(value.as_buffer()) for value in column)
 
 
 def apply_to_matrix(
@@ -137,42 +148,17 @@ def sum_batches(df: DataFrame, rows: int, measure: Callable[..., Sums]) -> Sums:
     return _merge(df.mapInArrow(measured, _BLOCK_SCHEMA), likely_partitions)
 
 
-def group_blocks(df: DataFrame, group: str, key: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of (`group`, `rows`, `block`): the arrays of `key` and `columns` for part of a group.
-
-    Ranges of (`group`, `key`) split a large group over tasks, and a block ends with its batch.
-    """
-    ship_package(df.sparkSession)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            labels, *arrays = map(to_numpy, batch.columns)
-            groups, starts, sizes = np.unique(labels, return_index=True, return_counts=True)
-            blocks = zip(*(np.split(array, starts[1:]) for array in arrays), strict=True)
-            yield pa.record_batch({group: groups, "rows": sizes, "block": pack(blocks)})
-
-    ordered = df.select(group, key, *columns).repartitionByRange(group, key).sortWithinPartitions(group)
-    return ordered.mapInArrow(cut, f"{group} long, rows long, block binary")
-
-
 def _merge(partial_sums: DataFrame, count: int) -> Sums:
     while count > _FAN_IN:
         count = math.ceil(count / _FAN_IN)
         partial_sums = partial_sums.repartition(count).mapInArrow(
             lambda batches: _summed(_blocks_in(batches)), _BLOCK_SCHEMA
         )
-    return _add(pickle.loads(row.block) for row in partial_sums.collect())
-
-
-def _add(terms: Iterable[Sums]) -> Sums:
-    total: Sums = ()
-    for term in terms:
-        total = [a + b for a, b in zip(total, term, strict=True)] if total else list(term)
-    return total
+    return add_up(pickle.loads(row.block) for row in partial_sums.collect())
 
 
 def _summed(terms: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
-    if total := _add(terms):
+    if total := add_up(terms):
         yield _as_batch(total)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.distributions import normal_upper_tail
-from reelwise.operators.frames import local_frame, stack_measures
-from reelwise.operators.joins import lookup_join, with_totals
-from reelwise.operators.ranking import with_running_total
+from reelwise.operators.frames import stack_measures
+from reelwise.operators.joins import lookup_join, with_empty_groups, with_totals
+from reelwise.operators.ranking import with_least_from_here, with_running_total
 from reelwise.operators.tags import explode_distinct_tags
 from reelwise.sources.scratch import materialize
 
@@ -75,8 +75,20 @@ def mann_whitney(df: DataFrame, flag: str, measures: Sequence[str]) -> DataFrame
     )
     flagged = counts.select("measure", "value", F.col("flagged").alias("n"))
     tests = _rank_test(flagged, counts.drop("flagged"), [], by=["measure"])
-    names = local_frame(df.sparkSession, [(name,) for name in measures], "measure string")
-    return names.join(F.broadcast(tests), "measure", "left").fillna(0, ["n_with", "n_without", "u"])
+    return with_empty_groups(tests, ["measure"], zip(measures), ["n_with", "n_without", "u"])
+
+
+def with_false_discovery_rate(tests: DataFrame, pvalue: str = "pvalue_two_sided") -> DataFrame:
+    """Add the Benjamini-Hochberg `qvalue`: the share of flukes among findings at least this strong.
+
+    Of thousands of tags, hundreds pass a single test by chance. Undefined tests do not count.
+    """
+    tests = materialize(tests)
+    counts = tests.dropna(subset=[pvalue]).groupBy(pvalue).agg(F.count("*").alias("n"))
+    ranked = with_running_total(counts, [pvalue], "n", "rank")
+    bounds = ranked.withColumn("bound", F.col(pvalue) * ranked.agg(F.max("rank")).scalar() / F.col("rank"))
+    qvalues = with_least_from_here(bounds, [pvalue], "bound", "qvalue").select(pvalue, "qvalue")
+    return lookup_join(tests, qvalues, pvalue).select(*tests.columns, "qvalue")
 
 
 def sort_report(report: DataFrame) -> DataFrame:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.lists import long_array
-from reelwise.operators.frames import estimated_bytes
+from reelwise.operators.frames import estimated_bytes, local_frame
 from reelwise.settings import JOIN_ROWS_PER_KEY
 
 # Keys beyond the heaviest hold under a thousandth of the rows each and are joined unsalted.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 2_500
+
+# Parts are hashed to tasks, so they have to be small for the tasks to get even shares.
+_PARTS_PER_LIMIT = 16
 _SALT, _MATCHED = "_salt", "_matched"
 
 # The number of parts into which each hot key is split, by the key's hash.
@@ -45,17 +48,15 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
-    rows_per_key: int | None = None,
 ) -> DataFrame:
     """Like `skew_join`, for a `table` with one row per key; also 'left_semi' and 'left_anti'.
 
-    `keys_like` is a frame with the same keys as `rows` that is cheaper to sample. `rows_per_key`
-    sets the size from which a key is hot, for rows that are unusually large or costly.
+    `keys_like` is a frame with the same keys as `rows` that is cheaper to sample.
     """
     keys = _as_list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    hot = _hot_keys(keys, rows if keys_like is None else keys_like, limit=rows_per_key)
+    hot = _hot_keys(keys, rows if keys_like is None else keys_like)
     return _salted_join(rows, table, keys, how, *hot)
 
 
@@ -79,6 +80,17 @@ def with_totals(df: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> Dat
     return df.withColumn("_totals", only_row).select(*df.columns, "_totals.*")
 
 
+def with_empty_groups(
+    summary: DataFrame, by: Sequence[str], groups: Iterable[Sequence[str]], counts: Sequence[str]
+) -> DataFrame:
+    """Give each of the `groups` that a summary lacks a row: 0 in the `counts`, null elsewhere.
+
+    The summary has at most one row for each of the groups, which are texts in the columns `by`.
+    """
+    wanted = local_frame(summary.sparkSession, groups, ", ".join(f"{name} string" for name in by))
+    return wanted.join(F.broadcast(summary), list(by), "left").fillna(0, list(counts))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -90,11 +102,11 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
 
 
 def _hot_keys(
-    keys: list[str], left: DataFrame, right: DataFrame | None = None, limit: int | None = None
+    keys: list[str], left: DataFrame, right: DataFrame | None = None
 ) -> tuple[Splits, Splits]:
     """The hot keys that are heavier on the left, and those that are heavier on the right."""
     spark = left.sparkSession
-    limit = limit or JOIN_ROWS_PER_KEY.of(spark)
+    limit = JOIN_ROWS_PER_KEY.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
 
     def sampled(df: DataFrame, on_left: bool) -> DataFrame:
@@ -120,7 +132,7 @@ def _hot_keys(
     most_parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     splits: dict[bool, Splits] = {True: {}, False: {}}
     for key, rows, on_left in heaviest:
-        splits[on_left][key] = min(most_parts, math.ceil(2 * rows / limit))
+        splits[on_left][key] = min(most_parts, math.ceil(_PARTS_PER_LIMIT * rows / limit))
     return splits[True], splits[False]
 
 
@@ -153,7 +165,9 @@ def _salted(df: DataFrame, keys: list[str], scattered: Splits, copied: Splits) -
 
 
 def _is_hot(keys: list[str], splits: Splits) -> Column:
-    return F.xxhash64(*keys).isin(list(splits))
+    if not splits:
+        return F.lit(False)
+    return F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(f'{key}L' for key in splits)})")
 
 
 def _parts(keys: list[str], splits: Splits) -> Column:

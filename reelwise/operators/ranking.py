@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.lists import long_array
+from reelwise.operators.frames import local_frame
 from reelwise.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -22,10 +23,11 @@ _ROW_IN_PARTITION = 2**33 - 1
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows from 0 by the `order` columns, which should leave few ties."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Number the rows from 0 by the `order` columns. Tied rows get their numbers in any order."""
+    # Where a row comes from breaks ties, so that a flood of copies can span several ranges.
+    ranged = df.withColumn(_RANGE, F.spark_partition_id()).repartitionByRange(*order, _RANGE)
     within_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    numbered = ranged.withColumns({_RANGE: F.spark_partition_id(), name: within_range})
+    numbered = ranged.sortWithinPartitions(*order).withColumns({_RANGE: F.spark_partition_id(), name: within_range})
     return _add_earlier_ranges(numbered, name, F.count("*"))
 
 
@@ -36,6 +38,18 @@ def with_running_total(df: DataFrame, order: Sequence[str], count: str, name: st
     return _add_earlier_ranges(ranged.withColumn(name, F.sum(count).over(so_far)), name, F.sum(count))
 
 
+def with_least_from_here(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """The least of the double column `value` in each row and all later ones. `order` must be unique."""
+    ranged = df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
+    from_here = Window.partitionBy(_RANGE).orderBy(*map(F.desc, order))
+    frozen = materialize(ranged.withColumn(name, F.min(value).over(from_here)))
+    least = dict(frozen.groupBy(_RANGE).agg(F.min(value)).collect())
+    last_first = sorted(least, reverse=True)
+    beyond = zip(last_first[1:], accumulate((least[number] for number in last_first[:-1]), min), strict=True)
+    later = local_frame(df.sparkSession, beyond, f"{_RANGE} int, _later double")
+    return frozen.join(later, _RANGE, "left").withColumn(name, F.least(name, "_later")).drop(_RANGE, "_later")
+
+
 def partition_offsets(sizes: Mapping[int, int]) -> list[int]:
     """For each partition number, the total size of the partitions before it."""
     return list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))

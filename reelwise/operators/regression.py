@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.distributions import correlation_pvalue
 from reelwise.operators.frames import local_frame, nan_to_null
-from reelwise.operators.joins import with_totals
+from reelwise.operators.joins import with_empty_groups, with_totals
 from reelwise.operators.moments import correlations, moments
 
 LINE_COLUMNS = ("n", "slope", "intercept", "r", "stderr", "pvalue")
@@ -80,9 +80,7 @@ def pair_points(df: DataFrame, pairs: Pairs, keep: Sequence[str] = ()) -> DataFr
 
 def pair_fits(df: DataFrame, pairs: Pairs) -> DataFrame:
     """`line_fit` for several pairs of columns in one pass. A pair without points has `n` 0."""
-    fits = line_fit(pair_points(df, pairs), "x", "y", _PAIR)
-    names = local_frame(df.sparkSession, pairs, "col_x string, col_y string")
-    return names.join(F.broadcast(fits), list(_PAIR), "left").fillna(0, ["n"])
+    return with_empty_groups(line_fit(pair_points(df, pairs), "x", "y", _PAIR), _PAIR, pairs, ["n"])
 
 
 def fitted_values(points: DataFrame, fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:

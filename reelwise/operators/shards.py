@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +24,21 @@ def partition_by_bytes(lines: DataFrame, max_bytes: int, min_shards: int = 1) ->
     which tells its shard, so the text is shuffled once. It is read twice, and so must come
     straight from files.
     """
-    sized = lines.select(
-        "line", (F.octet_length("line").cast("long") + 1).alias("size"), F.spark_partition_id().alias("split")
-    )
-    split_sizes = dict(sized.groupBy("split").sum("size").collect())
+    sized = lines.selectExpr("line", "octet_length(line) + 1L AS size")
+    split_sizes = dict(sized.groupBy(F.spark_partition_id()).sum("size").collect())
     split_starts, total = partition_offsets(split_sizes), sum(split_sizes.values())
     cap = min(max_bytes, total // min_shards)
     stride = max(1, int(cap * _FILL))
 
     def with_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = None
+        split = TaskContext.get().partitionId()
+        start = reached = split_starts[split] if split in split_sizes else total
         for batch in filter(len, batches):
-            start = split_starts[batch["split"][0].as_py()] if reached is None else reached
-            ends = pc.cumulative_sum(batch["size"], start=start)
+            ends = pc.cumulative_sum(batch["size"], start=reached)
             reached = ends[-1].as_py()
-            yield batch.select(["line", "size"]).append_column("end", ends)
+            yield batch.append_column("end", ends)
+        if reached - start != split_sizes.get(split, 0):
+            raise RuntimeError("the input changed, or was split differently, after it had been measured")
 
     start = F.col("end") - F.col("size")
     stretch = F.expr(f"(end - size) DIV {stride}")

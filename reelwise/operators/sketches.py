@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import stack_measures
+from reelwise.operators.frames import nan_to_null, stack
 from reelwise.operators.tags import explode_tags
 
 # 2^14 registers give a standard error of 0.8 %, and small sets are counted almost exactly.
@@ -37,7 +37,7 @@ def approx_distinct_per_tag(df: DataFrame, column: str, members: Mapping[str, st
         F.count("*").alias("n"), F.hll_sketch_estimate(sketch).alias("estimate")
     )
 
-    def of_field(field: str, figure: str):
+    def of_field(field: str, figure: str) -> Column:
         return F.sum(F.when(F.col("field") == field, F.col(figure)).otherwise(0))
 
     estimates = (of_field(field, "estimate").alias(name) for name, field in members.items())
@@ -75,15 +75,19 @@ def approx_quantiles_per_tag(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Per `tag`, `measure` and `percent`, an observed value within `rank_error` of that rank."""
-    tagged = df.select(F.explode(F.array_distinct(column)).alias("tag"), *measures)
+    tagged = nan_to_null(df.select(F.explode(F.array_distinct(column)).alias("tag"), *measures))
     # The margin allows for the error that merging the summaries of many tasks can add.
-    accuracy = math.ceil(5 / rank_error)
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    shares, accuracy = [percent / 100 for percent in percents], math.ceil(5 / rank_error)
+
+    def summary(name: str) -> Column:
+        quantiles = F.percentile_approx(F.col(name).cast("double"), shares, accuracy)
+        return F.struct(F.count(name).alias("n"), quantiles.alias("estimate")).alias(name)
+
     return (
-        stack_measures(tagged, measures, keep=["tag"])
-        .groupBy("tag", "measure")
-        .agg(F.count("*").alias("n"), quantiles.alias("estimate"))
-        .withColumn("percent", F.lit(list(percents)))
+        tagged.groupBy("tag")
+        .agg(*map(summary, measures))
+        .select("tag", stack({name: F.col(name) for name in measures}, "measure", "summary"))
+        .select("tag", "measure", "summary.*", F.lit(list(percents)).alias("percent"))
         .select("tag", "measure", "n", F.inline(F.arrays_zip("percent", "estimate")))
         .select("tag", "measure", "percent", "n", "estimate")
     )

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.documents import field, parse_object, text_field
-from reelwise.functions.statements import MONEY_SHAPE, STATEMENTS_TYPE, TEXT_SHAPES, decode_statement
+from reelwise.functions.documents import as_text, parse_object
+from reelwise.functions.statements import has_value, money_value, text_value, value_shape, values_by_property
 from reelwise.operators.frames import spread, with_column_once
 from reelwise.operators.joins import lookup_join
 from reelwise.sources.schemas import ENTITIES, MONEY_COLUMNS, PROPERTY_COLUMNS, TEXT, record
@@ -21,29 +21,28 @@ PROBLEMS = record(reason=TEXT, id=TEXT, property=TEXT, text=TEXT)
 _MONEY_PROPERTIES = tuple(key for key, name in PROPERTY_COLUMNS.items() if name in MONEY_COLUMNS)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each `line`'s parsed `document`, its `id` and its `verdict`.
+def classify_lines(lines: DataFrame, *members: str) -> DataFrame:
+    """Add each `line`'s `id`, its `verdict`, and a `document` of further JSON `members`.
 
-    The verdict is 'filler' (brackets and blank lines), 'malformed', 'no_id' or 'entity'.
+    The verdict is 'entity', 'no_id', 'filler' (brackets and blank lines) or 'malformed'.
     """
     verdict = (
-        F.when(F.length("line") <= 1, "filler")
-        .when(F.col("document").isNull(), "malformed")
-        .when(F.col("id").isNull(), "no_id")
-        .otherwise("entity")
+        F.when(F.isnotnull("id"), "entity")
+        .when(F.isnotnull("document"), "no_id")
+        .when(F.length("line") <= 1, "filler")
+        .otherwise("malformed")
     )
     return (
-        with_column_once(spread(lines).withColumn("json", _without_comma()), "document", parse_object(F.col("json")))
-        .withColumn("id", text_field("document", "id"))
+        with_column_once(spread(lines), "document", parse_object(_without_comma(), ["id", *members]))
+        .withColumn("id", as_text(F.col("document.id")))
         .withColumn("verdict", verdict)
     )
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Each line's verdict and, for an entity, how many lines and distinct texts share its id."""
-    audited = materialize(
-        classify_lines(lines).select("line_no", "verdict", "id", F.sha2("json", 256).alias("digest"))
-    )
+    digest = F.unhex(F.sha2(_without_comma(), 256)).alias("digest")
+    audited = materialize(classify_lines(lines).select("line_no", "verdict", "id", digest))
     repeats = (
         audited.dropna(subset=["id"])
         .groupBy("id")
@@ -55,15 +54,15 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 
 def extract_statements(lines: DataFrame) -> DataFrame:
     """One row per statement of every property, listed or not, with its decoded value."""
-    claims = field("document", "claims", f"map<string,{STATEMENTS_TYPE}>")
+    claims, raw = values_by_property(F.col("document.claims")), F.col("raw")
+    place = ("line_no", "id", "property", "pos")
     return (
-        classify_lines(lines)
+        classify_lines(lines, "claims")
         .where("id IS NOT NULL")
-        .select("line_no", "id", F.explode(claims).alias("property", "statements"))
-        .select("line_no", "id", "property", F.posexplode("statements").alias("pos", "statement"))
-        .withColumn("decoded", decode_statement(F.col("statement")))
-        .select("line_no", "id", "property", "pos", "decoded.*")
-        .withColumn("value", F.expr("IF(shape = 'other', NULL, value)"))
+        .select("line_no", "id", F.explode(claims).alias("property", "values"))
+        .select("line_no", "id", "property", F.posexplode("values").alias("pos", "raw"))
+        .withColumns({"shape": value_shape(raw), "text": text_value(raw), "money": money_value(raw)})
+        .selectExpr(*place, "shape", "coalesce(text, money.amount) AS value", "money.unit")
     )
 
 
@@ -73,27 +72,34 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     `problems` lists what is wrong with the line: that it is bad, or which of its values have a
     shape that their column cannot hold. Such values are left out of the lists.
     """
-    claims_type = ",".join(f"{key}:{STATEMENTS_TYPE}" for key in PROPERTY_COLUMNS)
-    by_property = F.expr(f"array({', '.join(f'claims.{key}' for key in PROPERTY_COLUMNS)})")
-    decoded = (
-        classify_lines(lines)
-        .select(
+    listed = F.map_filter(values_by_property(F.col("document.claims")), lambda key, _: key.isin(*PROPERTY_COLUMNS))
+
+    def fitting(key: Column, values: Column) -> Column:
+        is_money = key.isin(*_MONEY_PROPERTIES)
+        return F.struct(
+            F.when(~is_money, F.array_compact(F.transform(values, text_value))).alias("texts"),
+            F.when(is_money, F.array_compact(F.transform(values, money_value))).alias("amounts"),
+        )
+
+    def entity_list(key: str) -> str:
+        values = f"fitting['{key}'].{'amounts' if key in _MONEY_PROPERTIES else 'texts'}"
+        return f"IF(size({values}) > 0, {values}, NULL) AS {PROPERTY_COLUMNS[key]}"
+
+    return (
+        classify_lines(lines, "lastrevid", "labels", "sitelinks", "claims")
+        .withColumn("claims", listed)
+        .withColumn("fitting", F.transform_values("claims", fitting))
+        .withColumn("problems", _problems())
+        .selectExpr(
             *lines.columns,
             "verdict",
             "id",
-            field("document", "lastrevid", "long").alias("revision"),
-            field("document", "labels.en.value", "string").alias("label"),
-            field("document", "sitelinks.enwiki.title", "string").alias("enwiki_title"),
-            field("document", "claims", f"struct<{claims_type}>").alias("claims"),
+            "try_cast(document.lastrevid AS long) AS revision",
+            "try_variant_get(document.labels, '$.en.value', 'string') AS label",
+            "try_variant_get(document.sitelinks, '$.enwiki.title', 'string') AS enwiki_title",
+            *map(entity_list, PROPERTY_COLUMNS),
+            "problems",
         )
-        .withColumn("decoded", F.transform(by_property, lambda s: F.transform(s, decode_statement)))
-        .drop("claims")
-    )
-    names = list(PROPERTY_COLUMNS.values())
-    scalars = decoded.drop("decoded").columns
-    lists = (f"{_fitting_values(place, name)} AS {name}" for place, name in enumerate(names))
-    return decoded.selectExpr(*scalars, *lists, f"{_PROBLEMS} AS problems").selectExpr(
-        *scalars, *(f"IF(size({name}) > 0, {name}, NULL) AS {name}" for name in names), "problems"
     )
 
 
@@ -148,29 +154,28 @@ def merge_entities(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _without_comma() -> Column:
-    return F.expr("IF(endswith(line, ','), left(line, length(line) - 1), line)")
-
-
-def _fitting_values(place: int, column: str) -> str:
-    """SQL for those decoded values of the property at `place` that its `column` can hold."""
-    if column in MONEY_COLUMNS:
-        amounts = f"filter(decoded[{place}], s -> s.shape = '{MONEY_SHAPE}')"
-        return f"transform({amounts}, s -> named_struct('amount', s.value, 'unit', s.unit))"
-    return f"filter(decoded[{place}], s -> s.shape IN {TEXT_SHAPES}).value"
-
-
-_PROBLEMS = f"""
-    CASE verdict
-    WHEN 'filler' THEN array()
-    WHEN 'entity' THEN flatten(array_compact(zip_with(
-        array{tuple(PROPERTY_COLUMNS)},
-        decoded,
-        (property, statements) -> transform(
-            filter(statements, s -> s.shape != 'none' AND NOT IF(
-                property IN {_MONEY_PROPERTIES}, s.shape = '{MONEY_SHAPE}', s.shape IN {TEXT_SHAPES}
-            )),
-            s -> named_struct('reason', 'misfit_value', 'id', id, 'property', property, 'text', s.value)
-        )
-    )))
-    ELSE array(named_struct('reason', verdict, 'id', id, 'property', string(NULL), 'text', line))
-    END"""
+    # Cutting bytes spares counting the characters of a long line.
+    return F.expr("IF(endswith(line, ','), string(substring(binary(line), 1, octet_length(line) - 1)), line)")
+
+
+def _problems() -> Column:
+    """A line's `PROBLEMS`, from its `verdict`, its `claims` and their `fitting` values."""
+
+    def problem(reason: Column, key: Column, text: Column) -> Column:
+        return F.struct(reason.alias("reason"), "id", key.alias("property"), text.alias("text"))
+
+    def lost_values(key: Column, values: Column) -> Column:
+        kept = F.try_element_at("fitting", key)
+        return F.size(values) > F.coalesce(F.array_size(kept["texts"]), F.array_size(kept["amounts"]))
+
+    def misfits(key: Column, values: Column) -> Column:
+        def is_misfit(value: Column) -> Column:
+            unreadable = F.when(key.isin(*_MONEY_PROPERTIES), F.isnull(money_value(value)))
+            return has_value(value) & unreadable.otherwise(F.isnull(text_value(value)))
+
+        return F.transform(F.filter(values, is_misfit), lambda v: problem(F.lit("misfit_value"), key, F.to_json(v)))
+
+    verdict = F.col("verdict")
+    misfit_values = F.flatten(F.map_values(F.transform_values(F.map_filter("claims", lost_values), misfits)))
+    bad_line = F.array(problem(verdict, F.lit(None).cast("string"), F.col("line")))
+    return F.coalesce(F.when(verdict == "entity", misfit_values).when(verdict != "filler", bad_line), F.array())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.documents import field, parse_object, record_length, text_field
+from reelwise.functions.documents import as_text, parse_object, record_length
 from reelwise.functions.lists import split_tags
 from reelwise.operators.frames import spread, with_column_once
 from reelwise.operators.joins import lookup_join
@@ -29,7 +29,7 @@ def call_order() -> Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's `status`, one of `STATUSES`, and the `error` text of a refusal."""
-    parsed = with_column_once(spread(responses), "document", parse_object(F.col("body")))
+    parsed = with_column_once(spread(responses), "document", parse_object(F.col("body"), ["Response", "Error"]))
     granted, error = F.col("granted"), F.col("error")
     status = (
         F.when(granted, "ok")
@@ -38,8 +38,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .otherwise("error")
     )
     return (
-        parsed.withColumn("granted", text_field("document", "Response") != "False")
-        .withColumn("error", F.when(~granted, text_field("document", "Error")))
+        parsed.withColumn("granted", as_text(F.col("document.Response")) != "False")
+        .withColumn("error", F.when(~granted, as_text(F.col("document.Error"))))
         .select(*responses.columns, status.alias("status"), "error")
     )
 
@@ -76,12 +76,12 @@ def cache_lookup(movies: DataFrame, cache: DataFrame) -> DataFrame:
 
 def film_details(movies: DataFrame, cache: DataFrame) -> DataFrame:
     """Genres, plot and awards, once for each film whose title has an ok answer in the cache."""
-    answers = with_column_once(cache.where("status = 'ok'"), "document", parse_object(F.col("body")))
-    details = answers.select(
+    document = parse_object(F.col("body"), ["Genre", "Plot", "Awards"])
+    details = with_column_once(cache.where("status = 'ok'"), "document", document).select(
         "imdb_id",
-        split_tags(field("document", "Genre", "string")).alias("omdb_genres"),
-        field("document", "Plot", "string").alias("omdb_plot"),
-        field("document", "Awards", "string").alias("omdb_awards"),
+        split_tags(F.expr("string(document.Genre)")).alias("omdb_genres"),
+        F.expr("string(document.Plot) AS omdb_plot"),
+        F.expr("string(document.Awards) AS omdb_awards"),
     )
     return lookup_join(movies.select("imdb_id"), details, "imdb_id", "inner")
 

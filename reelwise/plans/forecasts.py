@@ -16,7 +16,7 @@ from reelwise.plans.analysis import CREDITS, DEFAULTS, UNKNOWN_PERSON, fill_defa
 from reelwise.sources.scratch import materialize
 
 # Catalog fields say little about a rating, so the trees are kept cautious.
-_FORECAST_SETTING = BoostingSetting(learning_rate=0.05, max_depth=3, min_leaf=30, max_features=0.5, trees=120)
+_FORECAST_SETTING = BoostingSetting(learning_rate=0.06, max_depth=3, min_leaf=30)
 
 _LISTS = ("genre", *CREDITS, "main_subject", "filming_location")
 _RESULT = ("wikidata_id", "role", "actual", "prediction")
@@ -58,12 +58,9 @@ def boosted_forecasts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         *(F.array(value).alias(name) for name, value in categories.items()),
     )
     films = materialize(with_roles(described, ratings))
-    lifts = target_encode(films, "wikidata_id", ["genre", *CREDITS, *categories], "label")
-    # Rounding hides the order of summation, which could otherwise tip a film into another bin.
-    features = F.concat("facts", _numbers([F.round(name, 6) for name in lifts.columns[1:]]))
-    examples = materialize(
-        films.join(lifts, "wikidata_id").select(*_RESULT[:-1], "label", features.alias("features"))
-    )
+    encoded = target_encode(films, "wikidata_id", ["genre", *CREDITS, *categories], "label")
+    features = F.concat("facts", F.array(encoded.drop(*films.columns).columns))
+    examples = materialize(encoded.select(*_RESULT[:-1], "label", features.alias("features")))
     model = BoostedTrees(_FORECAST_SETTING).fit(examples.where("role = 'train'"))
     return model.transform(examples).select(*_RESULT)
 

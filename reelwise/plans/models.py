@@ -18,7 +18,7 @@ from reelwise.ml.selection import GridSearch, holdout_scores, setting_grid
 from reelwise.ml.split import assemble_features, train_and_validation
 from reelwise.ml.svr import SupportVectorRegressor
 from reelwise.ml.tree import RegressionTree
-from reelwise.operators.frames import local_frame
+from reelwise.operators.frames import local_frame, spread
 from reelwise.session import run_together
 
 TARGET = "audience_average"
@@ -53,7 +53,7 @@ def feature_names(features: DataFrame) -> list[str]:
 
 def rating_examples(features: DataFrame) -> DataFrame:
     """The feature table in the layout of the models, split by `row_id`."""
-    return assemble_features(features, "row_id", TARGET, feature_names(features))
+    return assemble_features(spread(features), "row_id", TARGET, feature_names(features))
 
 
 def scaled(model: Estimator) -> Pipeline:

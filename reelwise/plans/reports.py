@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.dates import date_parts
 from reelwise.functions.lists import first_element
 from reelwise.operators import effects
-from reelwise.operators.frames import stack
+from reelwise.operators.frames import nan_to_null, stack
 from reelwise.operators.hierarchy import roll_up, transitive_closure
 from reelwise.operators.regression import line_fit
 from reelwise.operators.tags import prune_tags_by_count
@@ -95,6 +95,15 @@ def profit_rank_test(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return effects.mann_whitney(pairs, "made_profit", SCORES)
 
 
+def critic_gap_test(ratings: DataFrame) -> DataFrame:
+    """Rows with both critic scores against those without, in each audience score.
+
+    The feature table drops the latter, so a difference means that models see a biased sample.
+    """
+    scores = nan_to_null(ratings).selectExpr("*", "critic_average + critic_percent IS NOT NULL AS reviewed")
+    return effects.mann_whitney(scores, "reviewed", [name for name in SCORES if name.startswith("audience")])
+
+
 def subject_location_effects(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The rank test of every subject and filming location on the number of votes."""
     fields = ("main_subject", "filming_location")

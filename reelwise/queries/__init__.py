@@ -3,3 +3,22 @@
 A query that stands for a job runs that job in full, with its files in a scratch folder. The
 `*_sql` modules state the same results in DuckDB's SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwise.queries import analysis, catalog, dump, enrichment, models, statistics, streams, tags
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of the query modules."""
+    return {
+        name: function
+        for module in (dump, catalog, enrichment, tags, analysis, statistics, models, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

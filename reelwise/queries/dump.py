@@ -29,6 +29,12 @@ def extract_statements(spark: SparkSession, folder: str) -> DataFrame:
     return dump.extract_statements(read_table(spark, folder, "dump_lines"))
 
 
+def dump_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines and values ingestion would set aside, by reason and property."""
+    found = dump.problems(dump.parse_dump(read_table(spark, folder, "dump_lines")))
+    return found.groupBy("reason", "property").count().withColumnRenamed("count", "n")
+
+
 def ingest_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The wide entity table, with one row per good line."""
     return jobs.ingest_dump(spark, _dump_files(spark, folder), scratch_folder(spark, "ingestion"))

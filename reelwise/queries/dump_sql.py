@@ -38,6 +38,18 @@ FROM (
                 FROM {_LINES} WHERE id IS NOT NULL)))
 """
 
+_MONEY_PROPERTIES = tuple(key for key, name in PROPERTY_COLUMNS.items() if name in MONEY_COLUMNS)
+
+PROBLEM_COUNTS = f"""
+SELECT verdict AS reason, NULL AS property, count(*) AS n
+FROM ({LINE_AUDIT}) WHERE verdict IN ('malformed', 'no_id') GROUP BY verdict
+UNION ALL
+SELECT 'misfit_value', property, count(*) FROM ({STATEMENTS})
+WHERE property IN {tuple(PROPERTY_COLUMNS)} AND shape != 'none'
+      AND (shape = 'other' OR (shape = 'amount') != (property IN {_MONEY_PROPERTIES}))
+GROUP BY property
+"""
+
 _TEXT_VALUE = """CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$'
                       ELSE coalesce(v ->> 'id', v ->> 'text', v ->> 'time') END"""
 _MONEY_VALUE = f"""CASE WHEN ({_TEXT_VALUE}) IS NULL AND (v ->> 'amount') IS NOT NULL

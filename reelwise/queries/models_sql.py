@@ -40,9 +40,11 @@ FROM cells JOIN lines USING (feature) WHERE is_validation GROUP BY feature, slop
 NEAREST_NEIGHBOUR_PREDICTIONS = f"""
 WITH scaled AS MATERIALIZED ({STANDARDIZED_FEATURES}),
 nearest AS (
-    SELECT v.row_id, v.target AS actual, t.target, list_distance(v.features, t.features) AS distance
+    SELECT v.row_id, v.target AS actual,
+           unnest(min({{'distance': list_distance(v.features, t.features), 'id': t.row_id, 'target': t.target}}, 10),
+                  recursive := true)
     FROM scaled v JOIN scaled t ON v.is_validation AND NOT t.is_validation
-    QUALIFY row_number() OVER (PARTITION BY v.row_id ORDER BY distance, t.row_id) <= 10)
+    GROUP BY v.row_id, v.target)
 SELECT row_id, actual,
        coalesce(avg(target) FILTER (distance = 0), sum(target / distance) / sum(1 / distance)) AS prediction
 FROM nearest GROUP BY row_id, actual

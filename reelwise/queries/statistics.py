@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.jobs.studies import write_chart_statistics
-from reelwise.operators import profiling, regression, sketches
+from reelwise.operators import effects, profiling, regression, sketches
 from reelwise.plans import reports
 from reelwise.plans.analysis import with_scores
 from reelwise.plans.models import IDENTIFIERS
@@ -42,6 +42,17 @@ def crew_effects(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crew_effects(*read_tables(spark, folder, "entities", "ratings"))
 
 
+def crew_discoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the many gaps in `crew_effects` hold up once the number of tests is allowed for."""
+    tests = crew_effects(spark, folder).select("field", "tag", "n_with", "difference", "pvalue_two_sided")
+    return effects.with_false_discovery_rate(tests)
+
+
+def critic_gap_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether audiences treat the films that critics have scored differently from the others."""
+    return reports.critic_gap_test(read_table(spark, folder, "ratings"))
+
+
 def genre_trends(spark: SparkSession, folder: str) -> DataFrame:
     """How each genre's rating has moved over the years."""
     return reports.genre_trends(*read_tables(spark, folder, "movies", "ratings"))
@@ -92,6 +103,12 @@ def fitted_values(spark: SparkSession, folder: str) -> DataFrame:
     return regression.fitted_values(points, regression.line_fit(points, "x", "y"))
 
 
+def scatter_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct points of the four scatter charts with their counts, few enough to draw."""
+    points = regression.pair_points(read_table(spark, folder, "movie_features"), reports.CHART_PAIRS)
+    return points.groupBy(points.columns).agg(F.count("*").alias("n"))
+
+
 def chart_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted lines of the four scatter charts."""
     features = export(spark, folder, "movie_features", write_csv)

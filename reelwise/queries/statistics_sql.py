@@ -67,6 +67,25 @@ CREW_EFFECTS = rank_tests(
     )
 )
 
+CREW_DISCOVERIES = f"""
+SELECT * EXCLUDE (bound), min(bound) OVER (ORDER BY pvalue_two_sided DESC NULLS FIRST) AS qvalue
+FROM (SELECT field, tag, n_with, difference, pvalue_two_sided,
+             pvalue_two_sided * count(pvalue_two_sided) OVER ()
+                 / count(*) OVER (ORDER BY pvalue_two_sided NULLS LAST) AS bound
+      FROM ({CREW_EFFECTS}))
+"""
+
+_REVIEW_POPULATIONS = union_all(
+    f"""SELECT '$name' AS field, $name::DOUBLE AS value,
+               [critic_average IS NOT NULL AND critic_percent IS NOT NULL] AS tags
+        FROM {CLEAN_RATINGS} WHERE $name IS NOT NULL""",
+    SCORES[:3],
+)
+
+CRITIC_GAP_TESTS = f"""
+SELECT field AS measure, * EXCLUDE (field, tag) FROM ({rank_tests(_REVIEW_POPULATIONS)}) WHERE tag
+"""
+
 _GENRE_POINTS = f"""
 SELECT unnest(list_distinct(genre)) AS tag, year(publication_date) AS x, audience_average AS y
 FROM {PAIRS} WHERE audience_average IS NOT NULL AND publication_date IS NOT NULL
@@ -126,8 +145,8 @@ WITH deviations AS (
     FROM (SELECT unnest(['rating', 'rating_squared']) AS variable,
                  unnest([audience_average, audience_average ^ 2]) AS value FROM {CLEAN_RATINGS})),
 shape AS (
-    SELECT variable, count(d) AS n, n::DOUBLE AS m, avg(d ^ 3) / avg(d ^ 2) ^ 1.5 AS skewness,
-           avg(d ^ 4) / avg(d ^ 2) ^ 2 - 3 AS kurtosis
+    SELECT variable, count(d) AS n, n::DOUBLE AS m, if(n >= 8 AND min(d) < max(d), avg(d ^ 2), NULL) AS m2,
+           avg(d ^ 3) / m2 ^ 1.5 AS skewness, avg(d ^ 4) / m2 ^ 2 - 3 AS kurtosis
     FROM deviations GROUP BY variable),
 scores AS (
     SELECT *, 3 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / (m - 2) / (m + 5) / (m + 7) / (m + 9) AS beta,
@@ -149,11 +168,13 @@ SELECT row_id, x, y, regr_intercept(y, x) OVER () + regr_slope(y, x) OVER () * x
 FROM (SELECT row_id, audience_average AS x, critic_average AS y FROM movie_features)
 """
 
-CHART_LINES = line_fits(
-    """SELECT unnest(['audience_average', 'audience_average', 'audience_average', 'year']) AS col_x,
-              unnest(['audience_percent', 'critic_percent', 'critic_average', 'audience_average']) AS col_y,
-              unnest([audience_average, audience_average, audience_average, year]) AS x,
-              unnest([audience_percent, critic_percent, critic_average, audience_average]) AS y
-       FROM movie_features""",
-    "col_x, col_y",
-)
+_CHART_POINTS = """
+SELECT unnest(['audience_average', 'audience_average', 'audience_average', 'year']) AS col_x,
+       unnest(['audience_percent', 'critic_percent', 'critic_average', 'audience_average']) AS col_y,
+       unnest([audience_average, audience_average, audience_average, year]) AS x,
+       unnest([audience_percent, critic_percent, critic_average, audience_average]) AS y
+FROM movie_features
+"""
+
+CHART_LINES = line_fits(_CHART_POINTS, "col_x, col_y")
+SCATTER_COUNTS = f"SELECT *, count(*) AS n FROM ({_CHART_POINTS}) GROUP BY ALL"

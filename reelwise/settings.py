@@ -18,5 +18,8 @@ class Limit(NamedTuple):
 # A join key that would yield more rows than this is split over several tasks.
 JOIN_ROWS_PER_KEY = Limit("spark.reelwise.join.rowsPerKey", 250_000)
 
+# About the most rows of either side that a Python task compares with each other at once.
+GROUP_ROWS = Limit("spark.reelwise.cogroup.rows", 16_384)
+
 # The largest binned training table that boosting may broadcast.
 BOOSTING_BROADCAST_BYTES = Limit("spark.reelwise.boosting.broadcastBytes", 10 * 1024**2)

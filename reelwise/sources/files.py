@@ -1,8 +1,8 @@
 """Readers and writers for text, JSON lines, CSV and Parquet.
 
-Readers take a file, a folder or a name pattern, compressed or not. Writers replace earlier
-output and return the table as read back, so that later steps continue from the files instead of
-computing the rows again.
+Readers take a file, a folder or a name pattern, compressed or not. Table writers replace earlier
+output. All writers return the rows as read back, so that later steps continue from the files
+instead of computing them again.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write the `line` column as gzip text files."""
-    lines.select("line").write.mode("overwrite").text(path, compression="gzip")
+    """Write the `line` column as gzip text files, in a folder that must not exist yet."""
+    lines.select("line").write.text(path, compression="gzip")
     return read_lines(lines.sparkSession, path)
 
 

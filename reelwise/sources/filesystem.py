@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +23,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The matching paths from the last name to the first, fetched from the JVM as they are used."""
     system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return (status.getPath().toString() for status in reversed(system.globStatus(location) or []))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:

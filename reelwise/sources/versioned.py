@@ -31,20 +31,18 @@ class VersionedTable:
     @property
     def next_version(self) -> int:
         """The number that the next write will get: 0 if nothing has been written."""
-        return max(self._commits(), default=-1) + 1
+        return max(self._live_versions(), default=-1) + 1
 
     def read(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
+        paths = [self._path(version) for version in self._live_versions()]
+        if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls)
-        first = max((v for v, marker in commits.items() if marker == _REPLACES), default=0)
-        paths = [self._path(version) for version in sorted(commits) if version >= first]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def last_note(self) -> Any:
-        """The most recent note that was committed together with rows, or None."""
-        for version in sorted(self._commits(), reverse=True):
+        """The most recent note that was committed together with the present rows, or None."""
+        for version in self._live_versions():
             path = f"{self._path(version)}/{_NOTE}"
             if filesystem.exists(self.spark, path):
                 return json.loads(filesystem.read_bytes(self.spark, path))
@@ -63,10 +61,15 @@ class VersionedTable:
             filesystem.write_bytes(self.spark, f"{path}/{_NOTE}", json.dumps(note).encode())
         filesystem.write_bytes(self.spark, f"{path}/{marker}")
 
-    def _commits(self) -> dict[int, str]:
-        markers = filesystem.glob(self.spark, f"{self.folder}/v*/_COMMIT_*")
-        names = (path.split("/")[-2:] for path in markers)
-        return {int(version[1:]): marker for version, marker in names}
+    def _live_versions(self) -> list[int]:
+        """The committed versions from the newest back to the last that replaced the table."""
+        versions = []
+        for path in filesystem.glob_descending(self.spark, f"{self.folder}/v*/_COMMIT_*"):
+            folder, marker = path.split("/")[-2:]
+            versions.append(int(folder[1:]))
+            if marker == _REPLACES:
+                break
+        return versions
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v{version:08d}"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,13 +53,19 @@ def read_cache(spark: SparkSession, output: str) -> DataFrame:
 def start_quota_days(responses: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Count each response once, by the UTC day of its call and by its status.
 
-    No response is too late, so there is no watermark and the state keeps every response id. For a
-    long log, run this with Spark's RocksDB state store.
+    No response is too late, so there is no watermark and the state keeps every response id. A long
+    log needs Spark's RocksDB state store, which `build_session` selects.
     """
     table = _quota_table(responses.sparkSession, output)
+    calls = classify_responses(responses).select("response_id", F.to_date("fetched_at").alias("fetch_day"), "status")
+
+    # Streaming deduplication shuffles every copy to one task, so each task thins its own out first.
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
     counts = (
-        classify_responses(responses)
-        .select("response_id", F.to_date("fetched_at").alias("fetch_day"), "status")
+        calls.mapInArrow(without_copies, calls.schema.toNullable())
         .dropDuplicates(["response_id"])
         .groupBy("fetch_day")
         .agg(*(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES))

@@ -61,6 +61,7 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
             "spark.reelwise.join.rowsPerKey": 3,
+            "spark.reelwise.cogroup.rows": 20,
             "spark.reelwise.boosting.broadcastBytes": 0,
         }
     )

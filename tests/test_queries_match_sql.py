@@ -25,6 +25,7 @@ from tests.support import assert_matches_sql
 QUERIES_AND_SQL = [
     (dump.audit_dump_lines, dump_sql.LINE_AUDIT),
     (dump.extract_statements, dump_sql.STATEMENTS),
+    (dump.dump_problems, dump_sql.PROBLEM_COUNTS),
     (dump.ingest_entities, dump_sql.ALL_ENTITIES),
     (dump.upsert_entities, dump_sql.UPSERTED_ENTITIES),
     (dump.dump_to_catalog, dump_sql.DUMP_CATALOG),
@@ -70,6 +71,8 @@ QUERIES_AND_SQL = [
     (statistics.profit_rank_test, statistics_sql.PROFIT_RANK_TESTS),
     (statistics.subject_location_effects, statistics_sql.SUBJECT_LOCATION_EFFECTS),
     (statistics.crew_effects, statistics_sql.CREW_EFFECTS),
+    (statistics.crew_discoveries, statistics_sql.CREW_DISCOVERIES),
+    (statistics.critic_gap_test, statistics_sql.CRITIC_GAP_TESTS),
     (statistics.genre_trends, statistics_sql.GENRE_TRENDS),
     (statistics.genre_family_ratings, statistics_sql.GENRE_FAMILY_RATINGS),
     (statistics.rating_correlations, statistics_sql.RATING_CORRELATIONS),
@@ -77,6 +80,7 @@ QUERIES_AND_SQL = [
     (statistics.normality_test, statistics_sql.NORMALITY_TESTS),
     (statistics.feature_correlations, statistics_sql.FEATURE_CORRELATIONS),
     (statistics.fitted_values, statistics_sql.FITTED_VALUES),
+    (statistics.scatter_counts, statistics_sql.SCATTER_COUNTS),
     (statistics.chart_statistics, statistics_sql.CHART_LINES),
     (models.holdout_split, models_sql.HOLDOUT_SPLIT),
     (models.standardize_features, models_sql.STANDARDIZED_FEATURES),
