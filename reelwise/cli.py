@@ -32,6 +32,8 @@ COMMANDS: dict[str, Callable] = {
     "catalog": catalog.write_catalog,
     "genre-map": catalog.write_genre_map,
     "label-map": catalog.write_label_map,
+    "trimmed-label-map": catalog.write_trimmed_label_map,
+    "cast-indicators": catalog.write_cast_indicators,
     "extract": catalog.extract_catalog,
     "fetch-queue": enrichment.write_fetch_queue,
     "store-answers": enrichment.store_answers,

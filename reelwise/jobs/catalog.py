@@ -1,4 +1,4 @@
-"""Jobs that build the film catalog and its label maps."""
+"""Jobs that build the film catalog and its lookup tables."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.jobs.stages import Stages, stop_at_problems
-from reelwise.plans import catalog, dump, labels
+from reelwise.operators.encoding import build_vocabulary, sparse_multi_hot
+from reelwise.plans import dump, features, labels
+from reelwise.plans.catalog import build_catalog, unrepairable_dates
 from reelwise.session import run_together
 from reelwise.sources import files
-from reelwise.sources.schemas import ENTITIES
+from reelwise.sources.schemas import CATALOG, ENTITIES
 
 LABEL_MAP_FILES = 10
 
@@ -28,10 +30,10 @@ def write_catalog(spark: SparkSession, entities: str, output: str, strict: bool
     job before the catalog is written.
     """
     table, report = files.read_parquet(spark, entities, ENTITIES), f"{output}/unrepairable_dates"
-    bad_dates = files.write_jsonl(catalog.unrepairable_dates(table), report)
+    bad_dates = files.write_jsonl(unrepairable_dates(table), report)
     if strict:
         stop_at_problems(bad_dates, report)
-    return files.write_jsonl(catalog.build_catalog(table), f"{output}/catalog")
+    return files.write_jsonl(build_catalog(table), f"{output}/catalog")
 
 
 def write_genre_map(spark: SparkSession, entities: str, output: str) -> DataFrame:
@@ -51,6 +53,23 @@ def write_label_map(
     return files.write_jsonl(labels.label_map(table), f"{output}/labels", n_files)
 
 
+def write_trimmed_label_map(spark: SparkSession, catalog: str, entities: str, output: str) -> DataFrame:
+    """Write the labels of just the ids in a catalog to `trimmed_labels` as JSON lines, and return them."""
+    movies, table = files.read_records(spark, catalog, CATALOG), files.read_parquet(spark, entities, ENTITIES)
+    return files.write_jsonl(labels.trimmed_label_map(movies, table), f"{output}/trimmed_labels")
+
+
+def write_cast_indicators(spark: SparkSession, catalog: str, output: str) -> DataFrame:
+    """Encode each cast as sparse indicators over all actors, and return the encoded films.
+
+    Writes them to `cast_indicators`, and each actor's index to `cast_vocabulary`, as Parquet.
+    """
+    casts = features.casts(files.read_records(spark, catalog, CATALOG))
+    vocabulary = files.write_parquet(build_vocabulary(casts, "cast_member"), f"{output}/cast_vocabulary")
+    encoded = sparse_multi_hot(casts, "wikidata_id", "cast_member", vocabulary)
+    return files.write_parquet(encoded, f"{output}/cast_indicators", compression="snappy")
+
+
 def extract_catalog(spark: SparkSession, source: str, output: str, strict: bool = False) -> Extraction:
     """Run the whole extraction from a dump, skipping the stages that an earlier run has finished.
 
@@ -69,13 +88,13 @@ def extract_catalog(spark: SparkSession, source: str, output: str, strict: bool
         stop_at_problems(files.read_jsonl(spark, quarantine, dump.PROBLEMS), quarantine)
     stored = stages.run("entities", lambda path: files.write_parquet(dump.newest_entities(parsed(), lines), path))
     entities = files.read_parquet(spark, stored, ENTITIES)
-    bad_dates = stage("unrepairable_dates", catalog.unrepairable_dates(entities))
+    bad_dates = stage("unrepairable_dates", unrepairable_dates(entities))
     if strict:
         stop_at_problems(bad_dates, f"{output}/unrepairable_dates")
     films, genres = run_together(
         spark,
         [
-            lambda: stage("catalog", catalog.build_catalog(entities)),
+            lambda: stage("catalog", build_catalog(entities)),
             lambda: stage("genres", labels.genre_map(entities), n_files=1),
         ],
     )

@@ -44,7 +44,7 @@ def report_from_dump(
     details = files.read_jsonl(spark, stages.run("details", find_details), DETAILS)
 
     def analyse(path: str) -> None:
-        rated = analysis.rated_films(catalog, files.read_jsonl(spark, ratings, RATINGS), details)
+        rated = analysis.rated_films(catalog, files.read_records(spark, ratings, RATINGS), details)
         files.write_parquet(analysis.analysis_table(materialize(rated), genres), path)
 
     table = stages.run("analysis", analyse)

@@ -59,7 +59,7 @@ def write_details(
     Writes `details`, the merged `cache`, and `problems`: unknown errors and ids that name no
     title. In `strict` mode any problem stops the job before anything else is written.
     """
-    movies = files.read_jsonl(spark, catalog, CATALOG)
+    movies = files.read_records(spark, catalog, CATALOG)
     classified = materialize(enrichment.classify_responses(files.read_parquet(spark, responses, RESPONSES)))
     problems = files.write_jsonl(enrichment.enrichment_problems(movies, classified), f"{output}/problems")
     if strict:
@@ -72,7 +72,7 @@ def write_fetch_queue(
     spark: SparkSession, catalog: str, cache: str, output: str, budget: int = enrichment.REQUEST_BUDGET
 ) -> DataFrame:
     """Write the titles to request next to `fetch_queue` as CSV, in order, and return them."""
-    movies, known = files.read_jsonl(spark, catalog, CATALOG), files.read_parquet(spark, cache, CACHE)
+    movies, known = files.read_records(spark, catalog, CATALOG), files.read_parquet(spark, cache, CACHE)
     return files.write_csv(enrichment.fetch_queue(movies, known, budget), f"{output}/fetch_queue")
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from reelwise.sources.files import read_jsonl, read_parquet
+from reelwise.sources.files import read_parquet, read_records
 from reelwise.sources.schemas import CATALOG, RATINGS, RESPONSES
 from reelwise.streaming.arrivals import arriving_files
 from reelwise.streaming.catalog import start_catalog
@@ -37,7 +37,7 @@ def watch_ratings(
     spark: SparkSession, catalog: str, ratings: str, output: str, every: str | None = None
 ) -> None:
     """Keep the genre means current with arriving JSON lines of ratings."""
-    arriving, movies = arriving_files(spark, ratings, RATINGS, "json"), read_jsonl(spark, catalog, CATALOG)
+    arriving, movies = arriving_files(spark, ratings, RATINGS, "json"), read_records(spark, catalog, CATALOG)
     start_genre_means(arriving, movies, output, every).awaitTermination()
 
 

@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees (Friedman, 2001), grown from histograms summed over blocks.
 
-MLlib's booster has no Huber loss and makes its own passes over the data for every model. Here
-any number of models, such as all folds of all settings of a grid, share each pass.
+MLlib's booster has no Huber loss, and makes a pass over the data for every level of every tree of
+every model. Here the levels of consecutive trees share a pass, and so do all the fits of a grid.
 """
 
 from reelwise.ml.boosting.booster import BoostingSetting

@@ -1,216 +1,160 @@
 """Running boosters on Spark.
 
-Rows are binned and cut into blocks. In each pass every block adds to the histograms that the
-unfinished models ask for, and only their sums are collected. A pass has a fixed cost, and a model
-needs hundreds. So a binned table that is checked to be within `BOOSTING_BROADCAST_BYTES` is
-broadcast instead, and the models are spread over the tasks. Both ways give the same trees.
+The binned rows stay on the executors in cached blocks, beside each model's residuals. In every
+pass all blocks add to the histograms that the models ask for, and only the sums are collected.
 """
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelwise.ml.base import require_rows
+from reelwise.ml.boosting.binning import BinnedRows, Binning
 from reelwise.ml.boosting.booster import Booster, BoostingSetting, Request
-from reelwise.ml.boosting.residuals import BINS, Residuals, Tree
-from reelwise.operators.blocks import Blocks, pack
-from reelwise.settings import BOOSTING_BROADCAST_BYTES
+from reelwise.ml.boosting.residuals import Residuals, Tree
+from reelwise.operators.blocks import Blocks, from_numpy
+from reelwise.settings import TUNING_BROADCAST_BYTES
 
-# Labels are counted in whole units, about this many to their standard deviation.
-_UNITS_PER_DEVIATION = 2**24
+# Each pass replays the trees that are not yet in the stored residuals. These are stored anew once
+# that takes a task more than some rows times trees, but not more often than every few passes.
+_REPLAY_LIMIT = 1_000_000
+_MIN_PASSES_PER_REFRESH = 12
 
-# Blocks store their residuals anew every few passes, and now and then on shared storage, so that
-# a lost executor's blocks need not be replayed from the first tree.
-_PASSES_PER_REFRESH = 8
-_PASSES_PER_CHECKPOINT = 64
+# Some refreshes go to shared storage, so that lost blocks need not be replayed from the first tree.
+_REFRESHES_PER_CHECKPOINT = 4
+
+_RESIDUAL_BYTES = 8
+_NO_FOLD = -1
+
+# A block in training: its rows, and each model's residuals on the rows that it trains on.
+_Block = tuple[BinnedRows, list[np.ndarray]]
 
 
 class Fit(NamedTuple):
-    """One model to train: on all rows, or on those outside the fold `held_out`."""
+    """A model that is trained on the rows outside the fold `held_out`."""
 
     setting: BoostingSetting
-    held_out: int = -1
+    held_out: int
 
 
-class Outcome(NamedTuple):
-    """Trees over bins and label units; and rows, labels, squares and squared errors held out."""
+class _Progress(NamedTuple):
+    """What a task needs to know of a model: `trees` are those not yet in its stored residuals."""
 
+    held_out: int
     trees: list[Tree]
-    held_out_sums: np.ndarray
-
-
-class BinnedRows(NamedTuple):
-    bins: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
-
-    def where(self, chosen: np.ndarray) -> BinnedRows:
-        return self if chosen.all() else BinnedRows(*(values.compress(chosen, axis=-1) for values in self))
-
-
-@dataclass(frozen=True)
-class Binning:
-    """How features become bins at their quantiles, and labels whole units from an offset."""
-
-    rows: int
-    thresholds: np.ndarray
-    offset: float
-    unit: float
-    reach: int
-
-    @classmethod
-    def of(cls, train: DataFrame) -> Binning:
-        values = train.select(F.posexplode(F.array_append("features", F.col("label"))))
-        summary = values.groupBy("pos").agg(
-            F.expr(f"percentile_approx(col, array{tuple(i / (BINS - 1) for i in range(BINS))}, 2000) AS at"),
-            F.expr("count(*) AS n"),
-            F.expr("stddev_pop(col) AS deviation"),
-        )
-        positions = sorted(summary.collect())
-        require_rows(len(positions))
-        *features, label = positions
-        thresholds = np.full((len(features), BINS), np.inf)
-        for feature in features:
-            distinct = np.unique(feature.at)[:-1]
-            thresholds[feature.pos, : len(distinct)] = distinct
-        unit = 2.0 ** math.frexp(label.deviation if label.at[0] < label.at[-1] else 1)[1] / _UNITS_PER_DEVIATION
-        offset = round(label.at[BINS // 2] / unit) * unit
-        return cls(label.n, thresholds, offset, unit, math.ceil((label.at[-1] - label.at[0]) / unit) + 1)
-
-    def apply(self, features: np.ndarray, label: np.ndarray, fold: np.ndarray) -> BinnedRows:
-        bins = np.empty(features.T.shape, np.uint8)
-        for column, thresholds in enumerate(self.thresholds):
-            bins[column] = thresholds[:-1].searchsorted(features[:, column])
-        return BinnedRows(bins, ((label - self.offset) / self.unit).round(), fold.astype(np.int8))
-
-    def booster(self, setting: BoostingSetting) -> Booster:
-        return Booster(setting, len(self.thresholds), _UNITS_PER_DEVIATION / 2, self.reach)
-
-    def unbinned(self, trees: Sequence[Tree]) -> list[Tree]:
-        """The same trees over raw features and labels."""
-        raw = [Tree(t.feature, self.thresholds[t.feature, t.cut], t.value * self.unit) for t in trees]
-        return [raw[0]._replace(value=raw[0].value + self.offset), *raw[1:]]
-
-
-def train_all(train: DataFrame, binning: Binning, fits: Sequence[Fit]) -> list[Outcome]:
-    """Train every fit on the `features`, `label` and `fold` of `train`.
-
-    Fits with a held-out fold are wanted for their score only, and come back without trees.
+    requests: list[Request]
+
+
+def grow_trees(train: DataFrame, binning: Binning, setting: BoostingSetting, overlap: bool) -> list[Tree]:
+    """One model's trees, over bins, from all rows of `train`."""
+    rows = train.selectExpr("features", "label", "0 AS fold")
+    booster = binning.booster(setting, overlap)
+    _run(Blocks.of(rows, binning.rows, binning.row_bytes + _RESIDUAL_BYTES, binning.apply), [booster], [_NO_FOLD])
+    return booster.trees
+
+
+def held_out_sums(train: DataFrame, binning: Binning, fits: Sequence[Fit]) -> Sequence[Sequence[float]]:
+    """For each fit, its held-out `fold`'s rows, sum of labels, sum of their squares and squared errors.
+
+    All fits share each pass over the rows. But their histograms outweigh a small table many times
+    over. So a table that is checked to be within `TUNING_BROADCAST_BYTES` is broadcast, and the
+    fits are spread over the tasks instead of the rows. Both ways give the same sums.
     """
-    spark = train.sparkSession
-    columns = train.select("features", "label", "fold")
-    row_bytes = len(binning.thresholds) + 9
-    if binning.rows * row_bytes <= BOOSTING_BROADCAST_BYTES.of(spark):
-        return _spread_models(Blocks.of(columns, binning.rows, row_bytes, binning.apply), binning, fits)
-    blocks = Blocks.of(columns, binning.rows, row_bytes + 8 * len(fits), binning.apply)
-    return _spread_rows(blocks, binning, fits)
+    rows = train.select("features", "label", "fold")
+    if binning.rows * binning.row_bytes <= TUNING_BROADCAST_BYTES.of(train.sparkSession):
+        return _spread_fits(Blocks.of(rows, binning.rows, binning.row_bytes, binning.apply), binning, fits)
+    blocks = Blocks.of(rows, binning.rows, binning.row_bytes + _RESIDUAL_BYTES * len(fits), binning.apply)
+    boosters, folds = [binning.booster(fit.setting, overlap=False) for fit in fits], [fit.held_out for fit in fits]
+    _run(blocks, boosters, folds)
+    grown = [booster.trees for booster in boosters]
+    return blocks.sum(lambda block: list(map(partial(_score, block), folds, grown)))
 
 
-def _spread_rows(binned: Blocks, binning: Binning, fits: Sequence[Fit]) -> list[Outcome]:
-    boosters = [binning.booster(fit.setting) for fit in fits]
-    folds = [fit.held_out for fit in fits]
-    subtracted = [0] * len(fits)
+def _run(binned: Blocks, boosters: Sequence[Booster], folds: Sequence[int]) -> None:
+    """Make passes over the blocks until no booster has any more requests."""
+    subtracted = [0] * len(boosters)
 
-    def new_trees() -> list[list[Tree]]:
-        return [booster.trees[done:] for booster, done in zip(boosters, subtracted, strict=True)]
+    def progress() -> list[_Progress]:
+        states = zip(folds, boosters, subtracted, strict=True)
+        return [_Progress(fold, booster.trees[done:], booster.requests) for fold, booster, done in states]
 
     blocks = binned.map(lambda rows: (rows, [rows.label[rows.fold != fold] for fold in folds]))
-    cached, passes = [blocks.cache()], 0
+    cached, passes, refreshes = [blocks.cache()], 0, 0
     try:
-        while any(requests := [booster.request for booster in boosters]):
-            sums = blocks.sum(partial(_histograms, folds, new_trees(), requests))
-            for booster, histogram in zip([b for b in boosters if b.request], sums, strict=True):
-                booster.receive(histogram)
-            while len(cached) > 1:
-                cached.pop(0).release()
-            passes += 1
-            if passes % _PASSES_PER_REFRESH == 0:
-                blocks = blocks.map(partial(_refreshed, folds, new_trees()))
-                subtracted = [len(booster.trees) for booster in boosters]
-                if passes % _PASSES_PER_CHECKPOINT == 0:
+        while any(booster.requests for booster in boosters):
+            replayed = sum(len(model.trees) for model in progress()) * blocks.rows / blocks.partitions
+            if passes >= _MIN_PASSES_PER_REFRESH and replayed > _REPLAY_LIMIT:
+                blocks = blocks.map(partial(_refreshed, progress()))
+                subtracted, passes, refreshes = [len(booster.trees) for booster in boosters], 0, refreshes + 1
+                if refreshes % _REFRESHES_PER_CHECKPOINT == 0:
                     blocks = blocks.checkpoint()
                 cached.append(blocks.cache())
-        grown = [booster.trees for booster in boosters]
-        errors = blocks.sum(lambda block: list(map(partial(_held_out_sums, block[0]), folds, grown)))
+            sums = iter(blocks.sum(partial(_histograms, progress())))
+            for booster in boosters:
+                booster.receive(list(islice(sums, len(booster.requests))))
+            passes += 1
+            # The pass has filled the cache of the newest blocks, so their predecessors can go.
+            while len(cached) > 1:
+                cached.pop(0).release()
     finally:
         for generation in cached:
             generation.release()
-    return list(map(_outcome, fits, grown, errors))
-
-
-# A block in training: its rows, and each model's residuals on the rows that it trains on.
-_Block = tuple[BinnedRows, list[np.ndarray]]
 
 
-def _residuals(
-    folds: Sequence[int], new_trees: Sequence[list[Tree]], block: _Block
-) -> Iterator[Residuals]:
+def _residuals(models: Sequence[_Progress], block: _Block) -> Iterator[Residuals]:
     rows, stored = block
-    bins = {fold: rows.where(rows.fold != fold).bins for fold in set(folds)}
-    for fold, trees, residual in zip(folds, new_trees, stored, strict=True):
-        yield Residuals(bins[fold], residual).subtract(trees)
+    bins = {fold: rows.where(rows.fold != fold).bins for fold in {model.held_out for model in models}}
+    for model, residual in zip(models, stored, strict=True):
+        yield Residuals(bins[model.held_out], residual).subtract(model.trees)
 
 
-def _histograms(
-    folds: Sequence[int],
-    new_trees: Sequence[list[Tree]],
-    requests: Sequence[Request | None],
-    block: _Block,
-) -> list[np.ndarray]:
-    asked = zip(requests, _residuals(folds, new_trees, block), strict=True)
-    return [request(residuals) for request, residuals in asked if request]
+def _histograms(models: Sequence[_Progress], block: _Block) -> list[np.ndarray]:
+    asked = zip(models, _residuals(models, block), strict=True)
+    return [request(residuals) for model, residuals in asked for request in model.requests]
 
 
-def _refreshed(folds: Sequence[int], new_trees: Sequence[list[Tree]], block: _Block) -> _Block:
-    return block[0], [residuals.residual for residuals in _residuals(folds, new_trees, block)]
+def _refreshed(models: Sequence[_Progress], block: _Block) -> _Block:
+    return block[0], [residuals.residual for residuals in _residuals(models, block)]
 
 
-def _spread_models(binned: Blocks, binning: Binning, fits: Sequence[Fit]) -> list[Outcome]:
+def _spread_fits(binned: Blocks, binning: Binning, fits: Sequence[Fit]) -> list[list[float]]:
     spark = binned.frame.sparkSession
     blocks = [pickle.loads(row.block) for row in binned.frame.collect()]
     shared = spark.sparkContext.broadcast(BinnedRows(*map(np.hstack, zip(*blocks, strict=True))))
-    # Neighbouring fits tend to cost the same, so they are dealt out in turn.
     tasks = min(len(fits), 2 * spark.sparkContext.defaultParallelism)
 
     def fit_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            numbers = range(task, len(fits), tasks)
-            outcomes = (_fit_on(shared.value, binning, fits[number]) for number in numbers)
-            yield pa.record_batch({"number": pa.array(numbers), "outcome": pack(outcomes)})
+            # Neighbouring fits tend to cost the same, so they are dealt out in turn.
+            numbers = np.arange(task, len(fits), tasks)
+            sums = np.stack([_fit_and_score(shared.value, binning, fits[number]) for number in numbers])
+            yield pa.record_batch({"number": numbers, "sums": from_numpy(sums)})
 
     try:
-        shares = spark.range(tasks, numPartitions=tasks)
-        done = shares.mapInArrow(fit_share, "number long, outcome binary").collect()
+        done = spark.range(tasks, numPartitions=tasks).mapInArrow(fit_share, "number long, sums array<double>")
+        return [row.sums for row in sorted(done.collect())]
     finally:
         shared.destroy()
-    return [pickle.loads(row.outcome) for row in sorted(done)]
 
 
-def _fit_on(rows: BinnedRows, binning: Binning, fit: Fit) -> Outcome:
-    training, booster = rows.where(rows.fold != fit.held_out), binning.booster(fit.setting)
+def _fit_and_score(rows: BinnedRows, binning: Binning, fit: Fit) -> np.ndarray:
+    training, booster = rows.where(rows.fold != fit.held_out), binning.booster(fit.setting, overlap=False)
     residuals = Residuals(training.bins, training.label)
-    while booster.request:
+    while booster.requests:
         known = len(booster.trees)
-        booster.receive(booster.request(residuals))
+        booster.receive([request(residuals) for request in booster.requests])
         residuals.subtract(booster.trees[known:])
-    return _outcome(fit, booster.trees, _held_out_sums(rows, fit.held_out, booster.trees))
+    return _score(rows, fit.held_out, booster.trees)
 
 
-def _held_out_sums(rows: BinnedRows, fold: int, trees: Sequence[Tree]) -> np.ndarray:
+def _score(rows: BinnedRows, fold: int, trees: Sequence[Tree]) -> np.ndarray:
     bins, label, _ = rows.where(rows.fold == fold)
     error = Residuals(bins, label).subtract(trees).residual
     return np.array([len(label), label.sum(), label @ label, error @ error])
-
-
-def _outcome(fit: Fit, trees: list[Tree], held_out_sums: np.ndarray) -> Outcome:
-    return Outcome(trees if fit.held_out < 0 else [], held_out_sums)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from reelwise.session import ship_package
 from reelwise.sources.scratch import materialize
@@ -20,7 +21,7 @@ from reelwise.sources.scratch import materialize
 _FAN_IN = 16
 _SMALLEST_PARTITION_ROWS = 2_000
 _PARTITION_BYTES = 128 * 1024**2
-_BLOCK_SCHEMA = "block binary"
+_BLOCK_SCHEMA = StructType().add("block", BinaryType())
 
 Sums = Sequence[np.ndarray]
 
@@ -83,6 +84,7 @@ class Blocks:
     """
 
     frame: DataFrame
+    rows: int
     partitions: int
 
     @classmethod
@@ -103,7 +105,7 @@ class Blocks:
                 arrays = tuple(map(to_numpy, batch.columns))
                 yield _as_batch(prepare(*arrays) if prepare else arrays)
 
-        return cls(df.repartition(partitions).mapInArrow(cut, _BLOCK_SCHEMA), partitions)
+        return cls(df.repartition(partitions).mapInArrow(cut, _BLOCK_SCHEMA), rows, partitions)
 
     def __enter__(self) -> Blocks:
         return self.cache()
@@ -120,13 +122,13 @@ class Blocks:
 
     def checkpoint(self) -> Blocks:
         """The same blocks, read from shared storage instead of derived from earlier ones."""
-        return Blocks(materialize(self.frame).repartition(self.partitions), self.partitions)
+        return replace(self, frame=materialize(self.frame).repartition(self.partitions))
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
         def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_as_batch(change(block)) for block in _blocks_in(batches))
 
-        return Blocks(self.frame.mapInArrow(changed, _BLOCK_SCHEMA), self.partitions)
+        return replace(self, frame=self.frame.mapInArrow(changed, _BLOCK_SCHEMA))
 
     def sum(self, measure: Callable[[Any], Sums]) -> Sums:
         """Add up the arrays that `measure` gives for each block. Their size must be fixed."""

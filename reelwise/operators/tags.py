@@ -99,9 +99,10 @@ def common_tags(df: DataFrame, column: str, min_percent: float) -> DataFrame:
     if percent < _SMALLEST_PERCENT:
         raise ValueError(f"use a count, not a share, for thresholds below {_SMALLEST_PERCENT} %")
     share = percent / 100
-    total = df.agg(F.sum(F.array_size(column))).scalar()
+    counts = tag_counts(df, column)
+    total = counts.agg(F.sum("n_entries")).scalar()
     is_common = F.col("n_entries") * share.denominator >= total * share.numerator
-    return tag_counts(df, column).where(is_common).select("tag")
+    return counts.where(is_common).select("tag")
 
 
 def prune_tags_by_share(df: DataFrame, column: str, min_percent: float) -> DataFrame:

@@ -61,7 +61,7 @@ def catalog_funnel(entities: DataFrame) -> DataFrame:
     """How many entities each catalog condition is the first to remove, and how many are 'kept'."""
     failures = (F.when(~met, name) for name, met in _conditions().items())
     counts = entities.groupBy(F.coalesce(*failures, F.lit("kept")).alias("outcome")).agg(F.count("*").alias("n"))
-    return counts.withColumn("percent", F.col("n") * 100.0 / entities.agg(F.count("*")).scalar())
+    return counts.withColumn("percent", F.col("n") * 100.0 / counts.agg(F.sum("n")).scalar())
 
 
 def date_repairs(entities: DataFrame) -> DataFrame:

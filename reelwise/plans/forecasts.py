@@ -16,7 +16,7 @@ from reelwise.plans.analysis import CREDITS, DEFAULTS, UNKNOWN_PERSON, fill_defa
 from reelwise.sources.scratch import materialize
 
 # Catalog fields say little about a rating, so the trees are kept cautious.
-_FORECAST_SETTING = BoostingSetting(learning_rate=0.06, max_depth=3, min_leaf=30)
+_FORECAST_SETTING = BoostingSetting(max_depth=3, min_leaf=30, trees=50)
 
 _LISTS = ("genre", *CREDITS, "main_subject", "filming_location")
 _RESULT = ("wikidata_id", "role", "actual", "prediction")

@@ -67,8 +67,8 @@ def catalog_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def trimmed_label_map(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of just the ids that the catalog names."""
-    trimmed = labels.trimmed_label_map(*read_tables(spark, folder, "movies", "entities"))
-    return write_jsonl(trimmed, scratch_folder(spark, "labels"))
+    movies, entities = table_path(folder, "movies"), table_path(folder, "entities")
+    return jobs.write_trimmed_label_map(spark, movies, entities, scratch_folder(spark, "labels"))
 
 
 def unresolved_references(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.jobs.catalog import write_cast_indicators
 from reelwise.operators import encoding, sketches, tags
 from reelwise.plans.analysis import COMMON_GENRE_PERCENT, CREDITS, fill_defaults
-from reelwise.plans.features import CODED_COLUMNS, encode_categories
+from reelwise.plans.features import CODED_COLUMNS, casts, encode_categories
 from reelwise.plans.reports import MIN_CREDITS
-from reelwise.sources.files import write_parquet
 from reelwise.sources.scratch import scratch_folder
-from reelwise.sources.tables import read_table
+from reelwise.sources.tables import read_table, table_path
 
 _ENTITY_LISTS = ("main_subject", "filming_location", *CREDITS)
 _LISTS = ("genre", *_ENTITY_LISTS)
@@ -36,7 +36,7 @@ def prune_genres_by_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def prune_cast_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """The films with a frequent actor, with only those actors and the size of the whole cast."""
-    films = _casts(spark, folder).selectExpr("*", "size(cast_member) AS num_actors")
+    films = casts(read_table(spark, folder, "movies")).selectExpr("*", "size(cast_member) AS num_actors")
     pruned = tags.prune_tags_by_count(films, ["wikidata_id", "num_actors"], "cast_member", MIN_CREDITS)
     return pruned.select(films.columns)
 
@@ -50,14 +50,12 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Every actor with the `index` that stands for them in `multi_hot_cast`."""
-    vocabulary = encoding.build_vocabulary(_casts(spark, folder), "cast_member")
-    return write_parquet(vocabulary, scratch_folder(spark, "cast-vocabulary"))
+    return encoding.build_vocabulary(casts(read_table(spark, folder, "movies")), "cast_member")
 
 
 def multi_hot_cast(spark: SparkSession, folder: str) -> DataFrame:
     """Each cast as the places of the ones in a row of indicators for all actors."""
-    vocabulary = cast_vocabulary(spark, folder)
-    return encoding.sparse_multi_hot(_casts(spark, folder), "wikidata_id", "cast_member", vocabulary)
+    return write_cast_indicators(spark, table_path(folder, "movies"), scratch_folder(spark, "casts"))
 
 
 def approx_distinct_cast(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +68,3 @@ def approx_distinct_cast(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The people, subjects and locations with about a thousandth of their list's entries or more."""
     return sketches.approx_frequent_tags(read_table(spark, folder, "movies"), _ENTITY_LISTS, share=0.001)
-
-
-def _casts(spark: SparkSession, folder: str) -> DataFrame:
-    return fill_defaults(read_table(spark, folder, "movies").select("wikidata_id", "cast_member"))

@@ -21,5 +21,5 @@ JOIN_ROWS_PER_KEY = Limit("spark.reelwise.join.rowsPerKey", 250_000)
 # About the most rows of either side that a Python task compares with each other at once.
 GROUP_ROWS = Limit("spark.reelwise.cogroup.rows", 16_384)
 
-# The largest binned training table that boosting may broadcast.
-BOOSTING_BROADCAST_BYTES = Limit("spark.reelwise.boosting.broadcastBytes", 10 * 1024**2)
+# The largest binned training table that cross-validation may broadcast to spread its many fits.
+TUNING_BROADCAST_BYTES = Limit("spark.reelwise.tuning.broadcastBytes", 10 * 1024**2)

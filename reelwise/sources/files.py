@@ -48,6 +48,11 @@ def write_jsonl(df: DataFrame, path: str, files: int | None = None) -> DataFrame
     return read_jsonl(df.sparkSession, path, df.schema)
 
 
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that jobs hand to each other: JSON lines, or Parquet if the path ends so."""
+    return (read_parquet if _is_parquet(path) else read_jsonl)(spark, path, schema)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Parquet files. Columns of `schema` that the files lack come back as nulls."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -62,6 +62,6 @@ def as_if_large(configure):
             "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
             "spark.reelwise.join.rowsPerKey": 3,
             "spark.reelwise.cogroup.rows": 20,
-            "spark.reelwise.boosting.broadcastBytes": 0,
+            "spark.reelwise.tuning.broadcastBytes": 0,
         }
     )

@@ -1,5 +1,6 @@
 """The model queries, judged on validation rows against simple baselines."""
 
+from functools import partial
 from hashlib import md5
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from reelwise.queries import models, models_sql, streams
+from reelwise.session import run_together
 from tests.examples import column, r2
 from tests.support import by_key, records, run_sql, tuples
 
@@ -22,22 +24,29 @@ def critic_line_r2(warehouse):
     return {row["feature"]: row["r2"] for row in run_sql(models_sql.SINGLE_FEATURE_LINES, warehouse)}["critic_average"]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [models.gbt_regress, models.absolute_gbt_regress, models.huber_gbt_regress, models.pca_boosted_model]
-    + [models.svr_regress, models.mlp_regress],
-)
-def test_models_beat_the_line_on_the_critics_score(spark, warehouse, scaled, critic_line_r2, query):
+REGRESSORS = [models.gbt_regress, models.absolute_gbt_regress, models.huber_gbt_regress, models.pca_boosted_model]
+REGRESSORS += [models.svr_regress, models.mlp_regress]
+
+
+@pytest.fixture(scope="module")
+def results(spark, warehouse):
+    """These queries mostly wait for their passes, so they are run side by side."""
+    slow = [*REGRESSORS, streams.stream_predictions, models.grid_search]
+    return dict(zip(slow, run_together(spark, [partial(query, spark, warehouse) for query in slow]), strict=True))
+
+
+@pytest.mark.parametrize("query", REGRESSORS)
+def test_models_beat_the_line_on_the_critics_score(results, scaled, critic_line_r2, query):
     ids, _, validates = scaled
-    row_id, actual, prediction = np.array(tuples(query(spark, warehouse))).T
+    row_id, actual, prediction = np.array(tuples(results[query])).T
     assert (row_id == ids[validates]).all()
     assert r2(actual, prediction) > critic_line_r2
 
 
-def test_streamed_predictions_equal_those_of_the_batch(spark, warehouse, scaled):
-    streamed = streams.stream_predictions(spark, warehouse)
+def test_streamed_predictions_equal_those_of_the_batch(results, scaled):
+    streamed = results[streams.stream_predictions]
     assert streamed.count() == len(scaled[0])
-    assert tuples(streamed.where("is_validation").drop("is_validation")) == tuples(models.gbt_regress(spark, warehouse))
+    assert tuples(streamed.where("is_validation").drop("is_validation")) == tuples(results[models.gbt_regress])
 
 
 def test_the_full_tree_overfits(spark, warehouse):
@@ -73,8 +82,8 @@ def test_compared_models_score_as_they_do_alone(spark, warehouse, scaled, critic
     assert min(scores[name]["r2"] for name in ("svr_model", "boosted_model", "mlp_model")) > critic_line_r2
 
 
-def test_the_grid_has_one_winner(spark, warehouse, critic_line_r2):
-    grid = pd.DataFrame(records(models.grid_search(spark, warehouse)))
+def test_the_grid_has_one_winner(results, critic_line_r2):
+    grid = pd.DataFrame(records(results[models.grid_search]))
     assert len(grid.iloc[:, :5].drop_duplicates()) == 48
     assert (grid.is_best == (grid.index == grid.cv_r2.idxmax())).all()
     assert (grid.holdout_r2.notna() == grid.is_best).all()
