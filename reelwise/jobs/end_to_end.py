@@ -9,6 +9,7 @@ from reelwise.jobs.catalog import extract_catalog
 from reelwise.jobs.enrichment import write_merged_cache
 from reelwise.jobs.stages import Stages
 from reelwise.plans import analysis, enrichment, reports
+from reelwise.session import run_together
 from reelwise.sources import files
 from reelwise.sources.schemas import CACHE, DETAILS, EFFECT_REPORT, RATINGS, RESPONSES
 from reelwise.sources.scratch import materialize
@@ -26,20 +27,21 @@ def report_from_dump(
     """Run all stages from a dump to the genre report, skipping those that are finished.
 
     Besides what `extract_catalog` writes, this writes the merged answer `cache`, the film
-    `details`, the `analysis` table and `genre_effects`, which it returns. New ratings or responses
-    do not cause the dump to be read again.
+    `details`, the `analysis` table (as Parquet) and `genre_effects`, which it returns. New ratings
+    or responses do not cause the dump to be read again.
     """
-    catalog, genres = extract_catalog(spark, source, output, strict)
     stages = Stages.reading(spark, [source, ratings, cache, responses], output)
 
     def merge_cache(path: str) -> None:
         classified = enrichment.classify_responses(files.read_parquet(spark, responses, RESPONSES))
-        write_merged_cache(files.read_parquet(spark, cache, CACHE), classified, path)
+        write_merged_cache(cache, classified, path)
 
-    answers = files.read_parquet(spark, stages.run("cache", merge_cache), CACHE)
+    (catalog, genres), answers = run_together(
+        spark, [lambda: extract_catalog(spark, source, output, strict), lambda: stages.run("cache", merge_cache)]
+    )
 
     def find_details(path: str) -> None:
-        files.write_jsonl(enrichment.film_details(catalog, answers), path)
+        files.write_jsonl(enrichment.film_details(catalog, files.read_parquet(spark, answers, CACHE)), path)
 
     details = files.read_jsonl(spark, stages.run("details", find_details), DETAILS)
 

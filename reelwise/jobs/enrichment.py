@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from reelwise.jobs.stages import stop_at_problems
 from reelwise.plans import enrichment
 from reelwise.sources import files
+from reelwise.sources.filesystem import lies_within
 from reelwise.sources.schemas import CACHE, CATALOG, INT, RESPONSES
 from reelwise.sources.scratch import materialize
 from reelwise.sources.versioned import VersionedTable
@@ -45,9 +46,13 @@ def store_answers(
     return table.read()
 
 
-def write_merged_cache(cache: DataFrame, classified: DataFrame, path: str) -> DataFrame:
-    """Write the cache together with the new answers as Parquet, fit to be the next run's cache."""
-    merged = cache.union(enrichment.new_answers(cache, classified).select(CACHE.names))
+def write_merged_cache(cache: str, classified: DataFrame, path: str) -> DataFrame:
+    """Write a copy of the table `cache` with the new answers, to serve a later run as its cache."""
+    spark = classified.sparkSession
+    if lies_within(spark, cache, path):
+        raise ValueError(f"the merged cache would replace the one being read, {cache}: choose another output folder")
+    known = files.read_parquet(spark, cache, CACHE)
+    merged = known.union(enrichment.new_answers(known, classified).select(CACHE.names))
     return files.write_parquet(merged, path, compression="snappy")
 
 
@@ -64,7 +69,7 @@ def write_details(
     problems = files.write_jsonl(enrichment.enrichment_problems(movies, classified), f"{output}/problems")
     if strict:
         stop_at_problems(problems, f"{output}/problems")
-    merged = write_merged_cache(files.read_parquet(spark, cache, CACHE), classified, f"{output}/cache")
+    merged = write_merged_cache(cache, classified, f"{output}/cache")
     return files.write_jsonl(enrichment.film_details(movies, merged), f"{output}/details")
 
 

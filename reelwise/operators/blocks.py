@@ -19,7 +19,7 @@ from reelwise.sources.scratch import materialize
 
 # No task, and no collect, receives many more partial sums than this.
 _FAN_IN = 16
-_SMALLEST_PARTITION_ROWS = 2_000
+_SMALLEST_PARTITION_ROWS = 4_000
 _PARTITION_BYTES = 128 * 1024**2
 _BLOCK_SCHEMA = StructType().add("block", BinaryType())
 

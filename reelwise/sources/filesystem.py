@@ -23,6 +23,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or something inside it, however either is spelled."""
+    inner, outer = (_resolve(spark, name) for name in (path, folder))
+    inner, outer = (f"{system.makeQualified(location).toString()}/" for system, location in (inner, outer))
+    return inner.startswith(outer)
+
+
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The matching paths from the last name to the first, fetched from the JVM as they are used."""
     system, location = _resolve(spark, pattern)

@@ -13,6 +13,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
+            # Tests consist of many short jobs, for which quick compilation beats thorough compilation.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone far from UTC, so that any dependence on it shows.

@@ -86,6 +86,8 @@ def test_details_problems_and_strict_mode(spark, cache, tmp_path):
     assert tuples(write_details(*arguments)) == details
     problems = spark.read.json(f"{tmp_path}/out/problems").select("reason", "imdb_id", "error")
     assert tuples(problems) == [("not_a_title", "nm1", None), ("unknown_error", "tt2", "Oops")]
+    with pytest.raises(ValueError, match="another output folder"):
+        write_details(spark, f"{tmp_path}/catalog", f"file://{tmp_path}/out/cache/", responses, f"{tmp_path}/out")
     merged = spark.read.parquet(f"{tmp_path}/out/cache").select("imdb_id", "status")
     assert tuples(merged) == [("tt-absent", "not_found"), ("tt-cut", "ok"), ("tt1", "ok")]
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB's answer."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelwise.queries import (
@@ -20,7 +22,7 @@ from reelwise.queries import (
     tags,
     tags_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, records, run_sql
 
 QUERIES_AND_SQL = [
     (dump.audit_dump_lines, dump_sql.LINE_AUDIT),
@@ -93,6 +95,15 @@ QUERIES_AND_SQL = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, warehouse):
+    """The selected queries, run a few at a time because each leaves most cores idle on small tables."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda query=query: records(query(spark, warehouse))) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), QUERIES_AND_SQL, ids=[query.__name__ for query, _ in QUERIES_AND_SQL])
-def test_query_matches_sql(spark, warehouse, query, sql):
-    assert_matches_sql(query(spark, warehouse), sql, warehouse)
+def test_query_matches_sql(results, warehouse, query, sql):
+    assert_same_rows(results[query].result(), run_sql(sql, warehouse))
