@@ -22,4 +22,4 @@ JOIN_ROWS_PER_KEY = Limit("spark.reelwise.join.rowsPerKey", 250_000)
 GROUP_ROWS = Limit("spark.reelwise.cogroup.rows", 16_384)
 
 # The largest binned training table that cross-validation may broadcast to spread its many fits.
-TUNING_BROADCAST_BYTES = Limit("spark.reelwise.tuning.broadcastBytes", 10 * 1024**2)
+TUNING_BROADCAST_BYTES = Limit("spark.reelwise.tuning.broadcastBytes", 64 * 1024**2)

@@ -12,6 +12,7 @@ from reelwise.sources.schemas import CATALOG, LABELS, LONG, record
 from reelwise.sources.versioned import VersionedTable
 from tests.support import table, tuples
 
+# Made up for these tests, to trip up quoting and the spelling of null.
 AWKWARD_TEXTS = [
     *("", " ", " padded ", "null", "NaN", "N/A", "0417", "#hash", "label", "wikidata_id"),
     *('"', '""', 'a "b", c', "\\", '\\"', "\\N", "a\nb", "a\r\nb", "a\rb", "\n", "end\r", "\ttab\t"),
