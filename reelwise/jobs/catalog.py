@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelwise.jobs.stages import Stages, stop_at_problems
 from reelwise.operators.encoding import build_vocabulary, sparse_multi_hot
 from reelwise.plans import dump, features, labels
-from reelwise.plans.catalog import build_catalog, unrepairable_dates
+from reelwise.plans.catalog import BAD_DATES, build_catalog, unrepairable_dates
 from reelwise.session import run_together
 from reelwise.sources import files
-from reelwise.sources.schemas import CATALOG, ENTITIES
+from reelwise.sources.schemas import CATALOG, ENTITIES, GENRES
 
 LABEL_MAP_FILES = 10
 
@@ -79,23 +81,23 @@ def extract_catalog(spark: SparkSession, source: str, output: str, strict: bool
     stages, lines = Stages.reading(spark, [source], output), files.read_lines(spark, source)
     parsed = cache(partial(dump.parse_once, lines))
 
-    def stage(name: str, table: DataFrame, n_files: int | None = None) -> DataFrame:
-        path = stages.run(name, partial(files.write_jsonl, table, files=n_files))
-        return files.read_jsonl(spark, path, table.schema)
+    def stage(name: str, schema: StructType, build: Callable[[], DataFrame], n_files: int | None = None) -> DataFrame:
+        folder = stages.run(name, lambda path: files.write_jsonl(build(), path, n_files))
+        return files.read_jsonl(spark, folder, schema)
 
-    quarantine = stages.run("quarantine", lambda path: files.write_jsonl(dump.problems(parsed()), path))
+    quarantine = stage("quarantine", dump.PROBLEMS, lambda: dump.problems(parsed()))
     if strict:
-        stop_at_problems(files.read_jsonl(spark, quarantine, dump.PROBLEMS), quarantine)
+        stop_at_problems(quarantine, f"{output}/quarantine")
     stored = stages.run("entities", lambda path: files.write_parquet(dump.newest_entities(parsed(), lines), path))
     entities = files.read_parquet(spark, stored, ENTITIES)
-    bad_dates = stage("unrepairable_dates", unrepairable_dates(entities))
+    bad_dates = stage("unrepairable_dates", BAD_DATES, partial(unrepairable_dates, entities))
     if strict:
         stop_at_problems(bad_dates, f"{output}/unrepairable_dates")
     films, genres = run_together(
         spark,
         [
-            lambda: stage("catalog", build_catalog(entities)),
-            lambda: stage("genres", labels.genre_map(entities), n_files=1),
+            lambda: stage("catalog", CATALOG, partial(build_catalog, entities)),
+            lambda: stage("genres", GENRES, partial(labels.genre_map, entities), n_files=1),
         ],
     )
     return Extraction(films, genres)

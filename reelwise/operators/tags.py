@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.frames import stack
 from reelwise.operators.joins import lookup_join, with_totals
+from reelwise.sources.scratch import materialize
 
 # At most 100 / percent tags can each hold a given percentage, so this bounds what is collected.
 _SMALLEST_PERCENT = Fraction(1, 100)
@@ -120,7 +121,7 @@ def prune_tags_by_count(
     Any number of tags can qualify, so they are joined instead of collected. The result has the
     pruned list and the `keys`, which must identify a row.
     """
-    frequent = tag_counts(df, column).where(F.col("n_entries") >= min_count).select("tag")
+    frequent = materialize(tag_counts(df, column).where(F.col("n_entries") >= min_count).select("tag"))
     kept = lookup_join(explode_tags(df, keys, [column]), frequent, "tag", "left_semi")
     return collect_tags(kept, keys, [column])
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from reelwise.functions.dates import earliest_date, repair_date, repair_kind
 from reelwise.functions.lists import first_element
 from reelwise.functions.money import exceeds, parse_amount
-from reelwise.sources.schemas import CATALOG, ENTITIES
+from reelwise.sources.schemas import CATALOG, ENTITIES, INT, TEXT, record
 
 TITLE_PREFIX = "tt"
+BAD_DATES = record(id=TEXT, pos=INT, raw=TEXT)
 
 
 def is_title() -> Column:
@@ -77,7 +78,7 @@ def date_repairs(entities: DataFrame) -> DataFrame:
 def unrepairable_dates(entities: DataFrame) -> DataFrame:
     """The publication times of catalog films that give no date."""
     repairs = date_repairs(entities.where(is_catalog_film()))
-    return repairs.where("repaired IS NULL").select("id", "pos", "raw")
+    return repairs.where("repaired IS NULL").select(BAD_DATES.names)
 
 
 def profit_flags(entities: DataFrame) -> DataFrame:

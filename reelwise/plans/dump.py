@@ -43,13 +43,14 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     """Each line's verdict and, for an entity, how many lines and distinct texts share its id."""
     digest = F.unhex(F.sha2(_without_comma(), 256)).alias("digest")
     audited = materialize(classify_lines(lines).select("line_no", "verdict", "id", digest))
-    repeats = (
+    repeats = materialize(
         audited.dropna(subset=["id"])
         .groupBy("id")
         .agg(F.count("*").alias("id_lines"), F.count_distinct("digest").alias("id_versions"))
+        .where("id_lines > 1")
     )
-    counted = lookup_join(audited.drop("digest"), repeats, "id")
-    return counted.select("line_no", "verdict", "id", "id_lines", "id_versions")
+    counts = (f"IF(id IS NULL, NULL, coalesce({name}, 1)) AS {name}" for name in ("id_lines", "id_versions"))
+    return lookup_join(audited.drop("digest"), repeats, "id").selectExpr("line_no", "verdict", "id", *counts)
 
 
 def extract_statements(lines: DataFrame) -> DataFrame:

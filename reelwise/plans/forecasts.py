@@ -72,7 +72,7 @@ def credit_forecasts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         return F.transform(or_sentinel(field, UNKNOWN_PERSON), lambda tag: F.concat(F.lit(f"{field}:"), tag))
 
     tags = F.concat(*map(named, ("genre", *CREDITS)))
-    films = with_roles(movies.select("wikidata_id", "rotten_tomatoes_id", tags.alias("tags")), ratings)
+    films = materialize(with_roles(movies.select("wikidata_id", "rotten_tomatoes_id", tags.alias("tags")), ratings))
     model = SparseRidge(key="wikidata_id").fit(films.where("role = 'train'"))
     return model.transform(films).select(*_RESULT)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.lists import first_element
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.tags import distinct_tags, explode_tags, label_tags
+from reelwise.sources.scratch import materialize
 
 # The catalog columns that hold ids of entities.
 _ID_LISTS = ("main_subject", "filming_location", "director", "cast_member")
@@ -20,7 +21,8 @@ def label_map(entities: DataFrame) -> DataFrame:
 
 def genre_map(entities: DataFrame) -> DataFrame:
     """The label of each genre that any entity uses, film or not."""
-    used = distinct_tags(entities, "genre").toDF("wikidata_id")
+    # Once written, the genres are known to be few, and the labels need not be shuffled to meet them.
+    used = materialize(distinct_tags(entities, "genre").toDF("wikidata_id"))
     return label_map(entities).join(used, "wikidata_id", "left_semi").toDF("wikidata_id", "genre_label")
 
 

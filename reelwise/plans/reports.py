@@ -130,8 +130,11 @@ def subclass_closure(entities: DataFrame) -> DataFrame:
 
 def genre_family_ratings(entities: DataFrame, ratings: DataFrame) -> DataFrame:
     """The mean rating of each genre together with all its subgenres, however rare those are."""
-    families = roll_up(_rated_titles(entities, ratings, "genre"), "genre", RATING, subclass_closure(entities))
-    labelled = families.join(entities.selectExpr("id AS family", "label"), "family", "left")
+    rated = _rated_titles(entities, ratings, "genre")
+    families = materialize(roll_up(rated, "genre", RATING, subclass_closure(entities)))
+    # A left join cannot broadcast its left side, so the few labels are picked out first.
+    labels = entities.selectExpr("id AS family", "label").join(families, "family", "left_semi")
+    labelled = families.join(labels, "family", "left")
     return labelled.selectExpr("family", "label", "n", "n_direct", "mean AS mean_rating")
 
 
