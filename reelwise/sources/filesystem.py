@@ -23,11 +23,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or something inside it, however either is spelled."""
-    inner, outer = (_resolve(spark, name) for name in (path, folder))
-    inner, outer = (f"{system.makeQualified(location).toString()}/" for system, location in (inner, outer))
-    return inner.startswith(outer)
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
