@@ -3,9 +3,7 @@
 A sentence offends with a probability that is logistic in its words and their affixes. A document
 is toxic unless all its sentences, and a small leak, fail to make it so: the noisy-or. Weights are
 sparse and never negative, so kind words cannot excuse an insult, and a sentence without any
-weighted word has probability 0, so length alone never makes a text toxic.
-
-The code works with hazards, -log(1 - probability), which the noisy-or simply adds up.
+weighted word adds nothing, so length alone never makes a text toxic.
 """
 
 from __future__ import annotations
@@ -27,10 +25,17 @@ THRESHOLD = 0.3
 _RESULT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
 _AFFIX_SIZES = (3, 4, 5, 6)
-_LOG_ODDS_WITHOUT_EVIDENCE = -7.0
+_LOG_ODDS_WITHOUT_EVIDENCE = -6.0
 _LEAK = 0.005
 _PENALTY = 0.5
 
+# An offending sentence makes its document toxic only this often. So one insult never explains a
+# label completely, and the others in the same document are learned too.
+_STRENGTH = 0.6
+
+# A feature can get a weight if it recurs in toxic text, and is this much more frequent there.
+_MIN_LIFT = 4
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -42,10 +47,10 @@ class ToxicityModel:
     def score(self, texts: pa.Array, threshold: float) -> pa.Array:
         words = Words.of(texts.to_pylist())
         features = Incidence.of_keys(*_features(words.vocabulary), len(words.vocabulary), self.keys)
-        sentences, first, last = _sentences(words)
-        hazard = _hazard(sentences @ (features @ self.weights))
-        chance = -np.expm1(-hazard)
-        score = -np.expm1(-_LEAK - np.bincount(words.text[first], hazard, len(texts)))
+        offsets = run_offsets(words.sentence)
+        first, last = offsets[:-1], offsets[1:] - 1
+        chance = _offence(np.add.reduceat((features @ self.weights)[words.entry], first))
+        score = _noisy_or(chance, words.text[first], len(texts))
         first, last, chance = (values[chance >= threshold] for values in (first, last, chance))
         offending = lists_of(words.text[first], len(texts), start=words.start[first], end=words.end[last], score=chance)
         return struct_of(score=score, sentences=offending)
@@ -56,8 +61,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on whole documents of at most `sample_bytes` in all, half of them for each 0/1 `label`.
 
-    Rows with a null text or label teach nothing, and repeated rows count once. Without toxic
-    examples no text is found toxic.
+    Rows with a null text or label teach nothing, and repeated rows count once. Without examples
+    of both labels no text is found toxic.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("boolean").alias("label"))
     texts, labels = labelled_sample(labelled, sample_bytes)
@@ -71,7 +76,7 @@ def with_toxicity(
 
     `score` is the probability that the whole text, however long, is toxic. `sentences` lists those
     whose own score reaches `threshold`, as code point ranges from first to last word, end
-    exclusive. A null or empty text has no sentences and the least score, about 0.005.
+    exclusive. A null or empty text has no sentences and the least score, 0.005.
     """
     return docs.withColumn(name, map_texts(docs, text, partial(model.score, threshold=threshold), _RESULT))
 
@@ -87,31 +92,40 @@ def _features(vocabulary: Vocabulary) -> Features:
     return joined([vocabulary.whole(), *affixes])
 
 
-def _sentences(words: Words) -> tuple[Incidence, np.ndarray, np.ndarray]:
-    """The counts of distinct words by sentence, and the first and last word of each sentence."""
-    offsets = run_offsets(words.sentence)
-    sentence, _ = expand(np.diff(offsets))
-    return Incidence(sentence, words.entry, (len(offsets) - 1, len(words.vocabulary))), offsets[:-1], offsets[1:] - 1
+def _offence(evidence: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-_LOG_ODDS_WITHOUT_EVIDENCE - evidence))
 
 
-def _hazard(evidence: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, _LOG_ODDS_WITHOUT_EVIDENCE + evidence) - np.logaddexp(0, _LOG_ODDS_WITHOUT_EVIDENCE)
+def _noisy_or(offence: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
+    log_harmless = np.log1p(-_STRENGTH * offence) - np.log1p(-_STRENGTH * _offence(0.0))
+    return 1 - (1 - _LEAK) * np.exp(np.bincount(document, log_harmless, documents))
 
 
 def _train(texts: list[str], toxic: np.ndarray, steps: int) -> ToxicityModel:
     """Maximize the likelihood of the document labels under an L1 penalty."""
     words = Words.of(texts)
-    sentences, first, _ = _sentences(words)
-    document = words.text[first]
     owners, all_keys = _features(words.vocabulary)
-    keys = np.unique(all_keys[np.isin(owners, words.entry[toxic[words.text]])])
+    keys = _suspicious(words, toxic, owners, all_keys)
     features = Incidence.of_keys(owners, all_keys, len(words.vocabulary), keys)
 
+    marked = np.flatnonzero(np.isin(words.entry, features.rows))
+    offsets = run_offsets(words.sentence[marked])
+    document = words.text[marked[offsets[:-1]]]
+    sentences = Incidence(expand(np.diff(offsets))[0], words.entry[marked], (len(document), len(words.vocabulary)))
+
     def gradient(weights: np.ndarray) -> np.ndarray:
-        evidence = sentences @ (features @ weights)
-        chance = -np.expm1(-_LEAK - np.bincount(document, _hazard(evidence), len(texts)))
-        by_evidence = (1 - toxic / chance)[document] / (1 + np.exp(-_LOG_ODDS_WITHOUT_EVIDENCE - evidence))
+        offence = _offence(sentences @ (features @ weights))
+        surprise = 1 - toxic / _noisy_or(offence, document, len(texts))
+        by_evidence = surprise[document] * _STRENGTH * offence * (1 - offence) / (1 - _STRENGTH * offence)
         return features.transposed @ (sentences.transposed @ by_evidence) + _PENALTY
 
     weights = descend(gradient, np.zeros(len(keys)), steps, rate=0.2, floor=0)
     return ToxicityModel(keys[weights > 0], weights[weights > 0])
+
+
+def _suspicious(words: Words, toxic: np.ndarray, owners: np.ndarray, all_keys: np.ndarray) -> np.ndarray:
+    keys, column = np.unique(all_keys, return_inverse=True)
+    by_word = Incidence(column, owners, (len(keys), len(words.vocabulary)))
+    in_toxic, in_clean = words.entry[toxic[words.text]], words.entry[~toxic[words.text]]
+    there, elsewhere = (by_word @ np.bincount(entries, minlength=len(words.vocabulary)) for entries in (in_toxic, in_clean))
+    return keys[(there > 1) & (there * len(in_clean) >= _MIN_LIFT * (elsewhere + 0.5) * len(in_toxic))]
