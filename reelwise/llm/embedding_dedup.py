@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,8 +89,11 @@ def _verified_links(nodes: DataFrame, filters: CapFilters, cosine: float, part_r
         partial(_decode, filters=filters), "node long, sketch_low long, sketch_high long, filters array<long>"
     )
     sketches = materialize(decoded).select("node", *_SKETCH, F.explode("filters").alias("bucket"))
-    suspects = map_tiles(sketches, partial(_screen, radius=_sketch_radius(cosine)), "node long, bucket long", part_rows)
-    suspects = materialize(suspects.groupBy("node").agg(F.collect_set("bucket").alias("filters")).join(nodes, "node"))
+    screen = partial(_screen, radius=_sketch_radius(cosine))
+    sightings = map_tiles(sketches, screen, "node long, bucket long, company long", part_rows)
+    # Of the filters in which a vector sees the same company, the first will do. Its partners go there too.
+    meetings = sightings.groupBy("node", "company").agg(F.min("bucket").alias("bucket"))
+    suspects = materialize(meetings.groupBy("node").agg(F.collect_set("bucket").alias("filters")).join(nodes, "node"))
     members = suspects.withColumn("bucket", F.explode("filters")).selectExpr(
         "bucket", "node", "copies", "vector", "filter(filters, other -> other < bucket) AS earlier"
     )
@@ -115,15 +119,17 @@ def _sketch_radius(cosine: float) -> int:
 
 
 def _screen(members: pa.Table, offsets: np.ndarray, radius: int) -> list[pa.RecordBatch]:
-    """The members whose sketch is near that of another in their tile."""
+    """The members whose sketch is near that of others in their tile, with a checksum of that `company`."""
     sketch = [members[name].to_numpy().view(np.uint64) for name in _SKETCH]
-    tile_end = np.repeat(offsets[1:], np.diff(offsets))
-    suspect, left = np.zeros(len(members), bool), np.arange(len(members))
+    tile_end, badge = np.repeat(offsets[1:], np.diff(offsets)), hash_array(members["node"].to_numpy()) | 1
+    company, left = np.zeros(len(members), np.uint64), np.arange(len(members))
     for gap in range(1, np.diff(offsets).max()):
         left = left[left + gap < tile_end[left]]
         near = left[sum(np.bitwise_count(word[left] ^ word[left + gap]) for word in sketch) <= radius]
-        suspect[near] = suspect[near + gap] = True
-    return members.select(["node", "bucket"]).filter(suspect).to_batches()
+        company[near] += badge[near + gap]
+        company[near + gap] += badge[near]
+    seen = members.select(["node", "bucket"]).append_column("company", pa.array(company.view(np.int64)))
+    return seen.filter(company > 0).to_batches()
 
 
 def _verify(members: pa.Table, offsets: np.ndarray, width: int, cosine: float) -> Iterator[pa.RecordBatch]:
