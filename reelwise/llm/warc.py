@@ -38,6 +38,9 @@ from reelwise.sources.scratch import materialize
 
 MANIFEST = record(file=TEXT, shard=INT, records=LONG, first_id=LONG, last_id=LONG, bytes=LONG, sha256=TEXT)
 
+# The first key of every shard is collected and sent to all tasks, so their number is bounded.
+MAX_SHARDS = 32_768
+
 _MANIFEST_FOLDER = "manifest"
 _HEADER_BYTES = 512
 _ROWS_AT_ONCE = 256
@@ -52,7 +55,7 @@ def write_warc(
     payload: str = "html",
     date: datetime = datetime(1970, 1, 1, tzinfo=UTC),
     revisit_bytes: int = 100,
-    shard_bytes: int = 128 * 1024**2,
+    shard_bytes: int = 32 * 1024**2,
     file_bytes: int = 32 * 1024**2,
 ) -> DataFrame:
     """Write a record for every row, in the order of the integer `key`, and return the `MANIFEST`.
@@ -61,8 +64,8 @@ def write_warc(
     others revisit it; so does a repeated row. A null payload is empty, a null key comes first, a
     null url is 'about:blank', and characters that a header cannot hold are percent-encoded.
 
-    A shard takes about `shard_bytes` of pages; the first key of each is all that is collected. A
-    file exceeds `file_bytes` only if it holds a single page. No pages give an empty manifest.
+    A shard takes about `shard_bytes` of pages, or more if that would make over `MAX_SHARDS`. A file
+    exceeds `file_bytes` only if it holds a single page. No pages give an empty manifest.
     A write that was interrupted can be repeated, but a finished archive is never replaced.
     """
     spark = pages.sparkSession
@@ -79,8 +82,9 @@ def write_warc(
     originals = repeated.agg(F.min(F.struct("id", "url")).alias("original"), F.count("*").alias("copies"))
     marked = lookup_join(rows, materialize(originals.where("copies > 1").drop("copies")), "digest", keys_like=index)
     needed = F.expr("if(original IS NULL OR original.id <=> id, payload, NULL)")
-    sharded = marked.withColumns({"payload": needed, "shard": _range_of(index, shard_bytes)})
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "id", "digest", "url")
+    first_ids = _later_ranges(index, shard_bytes)
+    sharded = marked.withColumns({"payload": needed, "shard": _range_of(first_ids)})
+    in_order = sharded.repartitionById(len(first_ids) + 1, "shard").sortWithinPartitions("id", "digest", "url")
 
     stamp = date.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     files = in_order.mapInArrow(partial(_write_shards, folder=folder, date=stamp, file_bytes=file_bytes), MANIFEST)
@@ -102,7 +106,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_package(spark)
     manifest = read_manifest(spark, folder)
-    files = manifest.repartition(max(manifest.count(), 1))
+    files = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     return files.mapInArrow(partial(_read_files, folder=filesystem.qualified(spark, folder)), RECORDS)
 
 
@@ -138,12 +142,17 @@ class _OpenFile:
         self.size += len(member)
 
 
-def _range_of(index: DataFrame, shard_bytes: int) -> Column:
-    """The number of the range that holds `id`, by binary search among the first ids of the later ranges."""
+def _later_ranges(index: DataFrame, shard_bytes: int) -> list[int]:
+    """The ids at which the running size passes a multiple of the shard size."""
     sizes = index.groupBy("id").agg(F.sum(F.col("size") + _HEADER_BYTES).alias("size"))
     totals = with_running_total(sizes, ["id"], "size", "total").dropna(subset="id")
-    starting = totals.where(f"total div {shard_bytes} > (total - size) div {shard_bytes} AND total > size")
-    first_ids = sorted(starting.select("id").toArrow()["id"].to_pylist())
+    stride = max(shard_bytes, (totals.agg(F.max("total")).first()[0] or 0) // MAX_SHARDS + 1)
+    starting = totals.where(f"total div {stride} > (total - size) div {stride} AND total > size")
+    return sorted(row.id for row in starting.select("id").collect())
+
+
+def _range_of(first_ids: list[int]) -> Column:
+    """The number of the range that holds `id`, by binary search."""
     strides = long_array([2**power for power in range(len(first_ids).bit_length(), -1, -1)])
 
     def advance(passed: Column, stride: Column) -> Column:
