@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees (Friedman, 2001), grown from histograms summed over blocks.
 
-MLlib's booster has no Huber loss, and makes a pass over the data for every level of every tree of
-every model. Here the levels of consecutive trees share a pass, and so do all the fits of a grid.
+Every tree is fitted to the residuals that all earlier trees have left. MLlib's booster does that
+too, but it has no Huber loss, and the fits of a grid cannot share their passes over the rows.
 """
 
 from reelwise.ml.boosting.booster import BoostingSetting

@@ -1,160 +1,187 @@
 """Running boosters on Spark.
 
-The binned rows stay on the executors in cached blocks, beside each model's residuals. In every
-pass all blocks add to the histograms that the models ask for, and only the sums are collected.
+The rows are cut into shards and the fits into teams. A task holds one shard for one team, as cached
+blocks of bins and residuals. In each pass every fit asks one question. The tasks count, the counts
+of a team are added up in a tree of tasks, and its last task decides. Only decisions are collected.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
-from reelwise.ml.boosting.binning import BinnedRows, Binning
-from reelwise.ml.boosting.booster import Booster, BoostingSetting, Request
+from reelwise.ml.boosting.binning import Binning
+from reelwise.ml.boosting.booster import Booster
+from reelwise.ml.boosting.questions import Question
 from reelwise.ml.boosting.residuals import Residuals, Tree
-from reelwise.operators.blocks import Blocks, from_numpy
-from reelwise.settings import TUNING_BROADCAST_BYTES
+from reelwise.operators.blocks import FAN_IN, PARTITION_BYTES, add_up, pack, to_numpy, unpack
+from reelwise.session import ship_package
+from reelwise.settings import BOOSTING_SHARD_ROWS
+from reelwise.sources.scratch import LoopTable
 
-# Each pass replays the trees that are not yet in the stored residuals. These are stored anew once
-# that takes a task more than some rows times trees, but not more often than every few passes.
-_REPLAY_LIMIT = 1_000_000
-_MIN_PASSES_PER_REFRESH = 12
+_FITS_PER_TEAM = 30
 
-# Some refreshes go to shared storage, so that lost blocks need not be replayed from the first tree.
-_REFRESHES_PER_CHECKPOINT = 4
+# A pass first subtracts the trees that are newer than the cached residuals, so these are renewed
+# now and then. Some renewals go to shared storage, from where lost blocks can be derived again.
+_PASSES_PER_RENEWAL = 24
+_RENEWALS_PER_CHECKPOINT = 6
 
-_RESIDUAL_BYTES = 8
-_NO_FOLD = -1
-
-# A block in training: its rows, and each model's residuals on the rows that it trains on.
-_Block = tuple[BinnedRows, list[np.ndarray]]
+_BLOCKS = StructType().add("task", LongType()).add("block", BinaryType())
 
 
 class Fit(NamedTuple):
     """A model that is trained on the rows outside the fold `held_out`."""
 
-    setting: BoostingSetting
-    held_out: int
+    booster: Booster
+    held_out: int | None
+
+
+class _Block(NamedTuple):
+    """Some rows, and for each fit of a team their residuals, with its held-out rows last."""
+
+    bins: np.ndarray
+    fold: np.ndarray
+    residuals: list[np.ndarray]
 
 
-class _Progress(NamedTuple):
-    """What a task needs to know of a model: `trees` are those not yet in its stored residuals."""
+class _Order(NamedTuple):
+    """What a task is told about a fit. `trees` are those not yet in the cached residuals."""
 
-    held_out: int
+    held_out: int | None
     trees: list[Tree]
-    requests: list[Request]
-
-
-def grow_trees(train: DataFrame, binning: Binning, setting: BoostingSetting, overlap: bool) -> list[Tree]:
-    """One model's trees, over bins, from all rows of `train`."""
-    rows = train.selectExpr("features", "label", "0 AS fold")
-    booster = binning.booster(setting, overlap)
-    _run(Blocks.of(rows, binning.rows, binning.row_bytes + _RESIDUAL_BYTES, binning.apply), [booster], [_NO_FOLD])
-    return booster.trees
-
-
-def held_out_sums(train: DataFrame, binning: Binning, fits: Sequence[Fit]) -> Sequence[Sequence[float]]:
-    """For each fit, its held-out `fold`'s rows, sum of labels, sum of their squares and squared errors.
-
-    All fits share each pass over the rows. But their histograms outweigh a small table many times
-    over. So a table that is checked to be within `TUNING_BROADCAST_BYTES` is broadcast, and the
-    fits are spread over the tasks instead of the rows. Both ways give the same sums.
-    """
-    rows = train.select("features", "label", "fold")
-    if binning.rows * binning.row_bytes <= TUNING_BROADCAST_BYTES.of(train.sparkSession):
-        return _spread_fits(Blocks.of(rows, binning.rows, binning.row_bytes, binning.apply), binning, fits)
-    blocks = Blocks.of(rows, binning.rows, binning.row_bytes + _RESIDUAL_BYTES * len(fits), binning.apply)
-    boosters, folds = [binning.booster(fit.setting, overlap=False) for fit in fits], [fit.held_out for fit in fits]
-    _run(blocks, boosters, folds)
-    grown = [booster.trees for booster in boosters]
-    return blocks.sum(lambda block: list(map(partial(_score, block), folds, grown)))
-
-
-def _run(binned: Blocks, boosters: Sequence[Booster], folds: Sequence[int]) -> None:
-    """Make passes over the blocks until no booster has any more requests."""
-    subtracted = [0] * len(boosters)
-
-    def progress() -> list[_Progress]:
-        states = zip(folds, boosters, subtracted, strict=True)
-        return [_Progress(fold, booster.trees[done:], booster.requests) for fold, booster, done in states]
-
-    blocks = binned.map(lambda rows: (rows, [rows.label[rows.fold != fold] for fold in folds]))
-    cached, passes, refreshes = [blocks.cache()], 0, 0
-    try:
-        while any(booster.requests for booster in boosters):
-            replayed = sum(len(model.trees) for model in progress()) * blocks.rows / blocks.partitions
-            if passes >= _MIN_PASSES_PER_REFRESH and replayed > _REPLAY_LIMIT:
-                blocks = blocks.map(partial(_refreshed, progress()))
-                subtracted, passes, refreshes = [len(booster.trees) for booster in boosters], 0, refreshes + 1
-                if refreshes % _REFRESHES_PER_CHECKPOINT == 0:
-                    blocks = blocks.checkpoint()
-                cached.append(blocks.cache())
-            sums = iter(blocks.sum(partial(_histograms, progress())))
-            for booster in boosters:
-                booster.receive(list(islice(sums, len(booster.requests))))
-            passes += 1
-            # The pass has filled the cache of the newest blocks, so their predecessors can go.
-            while len(cached) > 1:
-                cached.pop(0).release()
-    finally:
-        for generation in cached:
-            generation.release()
-
-
-def _residuals(models: Sequence[_Progress], block: _Block) -> Iterator[Residuals]:
-    rows, stored = block
-    bins = {fold: rows.where(rows.fold != fold).bins for fold in {model.held_out for model in models}}
-    for model, residual in zip(models, stored, strict=True):
-        yield Residuals(bins[model.held_out], residual).subtract(model.trees)
-
-
-def _histograms(models: Sequence[_Progress], block: _Block) -> list[np.ndarray]:
-    asked = zip(models, _residuals(models, block), strict=True)
-    return [request(residuals) for model, residuals in asked for request in model.requests]
-
-
-def _refreshed(models: Sequence[_Progress], block: _Block) -> _Block:
-    return block[0], [residuals.residual for residuals in _residuals(models, block)]
-
-
-def _spread_fits(binned: Blocks, binning: Binning, fits: Sequence[Fit]) -> list[list[float]]:
-    spark = binned.frame.sparkSession
-    blocks = [pickle.loads(row.block) for row in binned.frame.collect()]
-    shared = spark.sparkContext.broadcast(BinnedRows(*map(np.hstack, zip(*blocks, strict=True))))
-    tasks = min(len(fits), 2 * spark.sparkContext.defaultParallelism)
-
-    def fit_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            # Neighbouring fits tend to cost the same, so they are dealt out in turn.
-            numbers = np.arange(task, len(fits), tasks)
-            sums = np.stack([_fit_and_score(shared.value, binning, fits[number]) for number in numbers])
-            yield pa.record_batch({"number": numbers, "sums": from_numpy(sums)})
-
-    try:
-        done = spark.range(tasks, numPartitions=tasks).mapInArrow(fit_share, "number long, sums array<double>")
-        return [row.sums for row in sorted(done.collect())]
-    finally:
-        shared.destroy()
-
-
-def _fit_and_score(rows: BinnedRows, binning: Binning, fit: Fit) -> np.ndarray:
-    training, booster = rows.where(rows.fold != fit.held_out), binning.booster(fit.setting, overlap=False)
-    residuals = Residuals(training.bins, training.label)
-    while booster.requests:
-        known = len(booster.trees)
-        booster.receive([request(residuals) for request in booster.requests])
-        residuals.subtract(booster.trees[known:])
-    return _score(rows, fit.held_out, booster.trees)
-
-
-def _score(rows: BinnedRows, fold: int, trees: Sequence[Tree]) -> np.ndarray:
-    bins, label, _ = rows.where(rows.fold == fold)
-    error = Residuals(bins, label).subtract(trees).residual
-    return np.array([len(label), label.sum(), label @ label, error @ error])
+    question: Question | None
+
+
+# From the orders of a team and the blocks of one of its tasks, the blocks that the task passes on.
+_Step = Callable[[list[_Order], Iterator[Any]], Iterable[Any]]
+
+
+class Training:
+    """The rows of `train` (`features`, `label`, `fold`) with the residuals of some fits. A context manager."""
+
+    def __init__(self, train: DataFrame, binning: Binning, fits: Sequence[Fit]) -> None:
+        spark = train.sparkSession
+        ship_package(spark)
+        self._fits, self._subtracted, self._passes = fits, [0] * len(fits), 0
+        self._teams = math.ceil(len(fits) / _FITS_PER_TEAM)
+        row_bytes = 2 * binning.features + 8 * math.ceil(len(fits) / self._teams)
+        worthwhile = min(spark.sparkContext.defaultParallelism, binning.rows // BOOSTING_SHARD_ROWS.of(spark))
+        self._shards = max(worthwhile, math.ceil(binning.rows * row_bytes / PARTITION_BYTES))
+
+        held_out = [[fit.held_out for fit in fits[team :: self._teams]] for team in range(self._teams)]
+        rows = train.select("features", "label", "fold").repartition(self._shards)
+        blocks = rows.mapInArrow(partial(_first_blocks, binning, held_out), _BLOCKS)
+        self._cached, self._checkpoints = [self._dealt(blocks, self._shards).persist()], LoopTable()
+
+    def __enter__(self) -> Training:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()
+
+    def grow(self) -> None:
+        """Make passes until no booster has another question."""
+        boosters = [fit.booster for fit in self._fits]
+        while any(questions := [booster.question for booster in boosters]):
+            for booster, answer in zip(boosters, self.ask(questions), strict=True):
+                booster.receive(answer)
+
+    def ask(self, questions: Sequence[Question | None]) -> list[Any]:
+        """One pass: the answer to each fit's question, if it has one, after all its trees so far."""
+        self._passes += 1
+        if self._passes % _PASSES_PER_RENEWAL == 0:
+            self._renew()
+        orders = self._orders(questions)
+        blocks, step, shards = self._cached[-1], _count, self._shards
+        while shards > 1:
+            shards = math.ceil(shards / FAN_IN)
+            blocks, step = self._dealt(_run(step, orders, blocks), shards), _merge
+        answers: list[Any] = [None] * len(questions)
+        for team, block in _run(partial(_decide, step), orders, blocks).collect():
+            answers[team :: self._teams] = pickle.loads(block)
+        # The pass has filled the cache of the newest blocks, so their predecessors can go.
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        return answers
+
+    def _renew(self) -> None:
+        blocks = _run(_subtract, self._orders([None] * len(self._fits)), self._cached[-1])
+        self._subtracted = [len(fit.booster.trees) for fit in self._fits]
+        if self._passes % (_PASSES_PER_RENEWAL * _RENEWALS_PER_CHECKPOINT) == 0:
+            blocks = self._dealt(self._checkpoints.replace(blocks), self._shards)
+        self._cached.append(blocks.persist())
+
+    def _orders(self, questions: Sequence[Question | None]) -> list[bytes]:
+        """The orders of each team, packed so that a task unpacks only its own."""
+        states = zip(self._fits, self._subtracted, questions, strict=True)
+        orders = [_Order(fit.held_out, fit.booster.trees[done:], question) for fit, done, question in states]
+        return [pickle.dumps(orders[team :: self._teams]) for team in range(self._teams)]
+
+    def _dealt(self, blocks: DataFrame, shards: int) -> DataFrame:
+        """The blocks in `shards` tasks per team. A task's team is its number modulo the teams."""
+        tasks = shards * self._teams
+        return blocks.withColumn("task", F.col("task") % tasks).repartitionById(tasks, F.col("task").cast("int"))
+
+
+def _first_blocks(
+    binning: Binning, held_out: list[list[int | None]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    first_task = TaskContext.get().partitionId() * len(held_out)
+    for features, label, fold in (map(to_numpy, batch.columns) for batch in filter(len, batches)):
+        bins, label = binning.apply(features, label)
+        for task, folds in enumerate(held_out, first_task):
+            block = _Block(bins, fold, [label[np.argsort(fold == out, kind="stable")] for out in folds])
+            yield pa.record_batch({"task": [task], "block": pack([block])})
+
+
+def _run(step: _Step, orders: list[bytes], blocks: DataFrame) -> DataFrame:
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["task"].to_pylist(), unpack(batch["block"]), strict=True))
+        for task, own in groupby(rows, itemgetter(0)):
+            for block in step(pickle.loads(orders[task % len(orders)]), map(itemgetter(1), own)):
+                yield pa.record_batch({"task": [task], "block": pack([block])})
+
+    return blocks.mapInArrow(on_partition, _BLOCKS)
+
+
+def _cached_residuals(orders: list[_Order], block: _Block) -> Iterator[tuple[_Order, Residuals]]:
+    is_out = {order.held_out: block.fold == order.held_out for order in orders}
+    bins = {fold: block.bins.take(np.argsort(out, kind="stable"), axis=1) for fold, out in is_out.items()}
+    for order, residual in zip(orders, block.residuals, strict=True):
+        yield order, Residuals(bins[order.held_out], residual, np.count_nonzero(~is_out[order.held_out]))
+
+
+def _subtract(orders: list[_Order], blocks: Iterator[_Block]) -> Iterator[_Block]:
+    for block in blocks:
+        current = (rows.less(order.trees) for order, rows in _cached_residuals(orders, block))
+        yield block._replace(residuals=[rows.residual for rows in current])
+
+
+def _count(orders: list[_Order], blocks: Iterator[_Block]) -> list[Any]:
+    def counts(block: _Block) -> list[Any]:
+        asked = _cached_residuals(orders, block)
+        return [order.question.count(rows.less(order.trees)) if order.question else 0 for order, rows in asked]
+
+    return _merge(orders, map(counts, blocks))
+
+
+def _merge(_: list[_Order], counts: Iterator[list[Any]]) -> list[Any]:
+    return [add_up(counts)]
+
+
+def _decide(gather: _Step, orders: list[_Order], blocks: Iterator[Any]) -> Iterator[list[Any]]:
+    for totals in gather(orders, blocks):
+        yield [order.question and order.question.decide(total) for order, total in zip(orders, totals, strict=True)]

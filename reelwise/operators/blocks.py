@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from reelwise.operators.frames import partition_count
 from reelwise.session import ship_package
-from reelwise.sources.scratch import materialize
 
 # No task, and no collect, receives many more partial sums than this.
-_FAN_IN = 16
+FAN_IN = 16
 _SMALLEST_PARTITION_ROWS = 4_000
-_PARTITION_BYTES = 128 * 1024**2
+PARTITION_BYTES = 128 * 1024**2
 _BLOCK_SCHEMA = StructType().add("block", BinaryType())
 
 Sums = Sequence[np.ndarray]
@@ -84,7 +84,6 @@ class Blocks:
     """
 
     frame: DataFrame
-    rows: int
     partitions: int
 
     @classmethod
@@ -98,38 +97,22 @@ class Blocks:
         spark = df.sparkSession
         ship_package(spark)
         useful_cores = min(spark.sparkContext.defaultParallelism, rows // _SMALLEST_PARTITION_ROWS)
-        partitions = max(2, useful_cores, math.ceil(rows * row_bytes / _PARTITION_BYTES))
+        partitions = max(2, useful_cores, math.ceil(rows * row_bytes / PARTITION_BYTES))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 arrays = tuple(map(to_numpy, batch.columns))
                 yield _as_batch(prepare(*arrays) if prepare else arrays)
 
-        return cls(df.repartition(partitions).mapInArrow(cut, _BLOCK_SCHEMA), rows, partitions)
+        return cls(df.repartition(partitions).mapInArrow(cut, _BLOCK_SCHEMA), partitions)
 
     def __enter__(self) -> Blocks:
-        return self.cache()
-
-    def __exit__(self, *_: object) -> None:
-        self.release()
-
-    def cache(self) -> Blocks:
         self.frame.persist()
         return self
 
-    def release(self) -> None:
+    def __exit__(self, *_: object) -> None:
         self.frame.unpersist()
 
-    def checkpoint(self) -> Blocks:
-        """The same blocks, read from shared storage instead of derived from earlier ones."""
-        return replace(self, frame=materialize(self.frame).repartition(self.partitions))
-
-    def map(self, change: Callable[[Any], Any]) -> Blocks:
-        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_as_batch(change(block)) for block in _blocks_in(batches))
-
-        return replace(self, frame=self.frame.mapInArrow(changed, _BLOCK_SCHEMA))
-
     def sum(self, measure: Callable[[Any], Sums]) -> Sums:
         """Add up the arrays that `measure` gives for each block. Their size must be fixed."""
 
@@ -139,20 +122,20 @@ class Blocks:
         return _merge(self.frame.mapInArrow(measured, _BLOCK_SCHEMA), self.partitions)
 
 
-def sum_batches(df: DataFrame, rows: int, measure: Callable[..., Sums]) -> Sums:
+def sum_batches(df: DataFrame, measure: Callable[..., Sums]) -> Sums:
     """Like `Blocks.sum` for a single pass: `measure` gets each batch's columns where they lie."""
     ship_package(df.sparkSession)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _summed(measure(*map(to_numpy, batch.columns)) for batch in filter(len, batches))
 
-    likely_partitions = math.ceil(rows / 100_000)
-    return _merge(df.mapInArrow(measured, _BLOCK_SCHEMA), likely_partitions)
+    partial_sums = df.mapInArrow(measured, _BLOCK_SCHEMA)
+    return _merge(partial_sums, partition_count(partial_sums))
 
 
 def _merge(partial_sums: DataFrame, count: int) -> Sums:
-    while count > _FAN_IN:
-        count = math.ceil(count / _FAN_IN)
+    while count > FAN_IN:
+        count = math.ceil(count / FAN_IN)
         partial_sums = partial_sums.repartition(count).mapInArrow(
             lambda batches: _summed(_blocks_in(batches)), _BLOCK_SCHEMA
         )

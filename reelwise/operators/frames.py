@@ -47,6 +47,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of tasks in the plan's last stage. Earlier stages run for this, and a `collect` reuses them."""
+    return df._jdf.queryExecution().toRdd().getNumPartitions()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share a small input among idle cores before costly work per row. Large ones are left alone."""
     if df.isStreaming:

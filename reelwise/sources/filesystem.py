@@ -65,6 +65,17 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+class OwnFolder:
+    """A newly made folder with a unique name in `parent`. Nothing else can be removed through this."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = make_temporary_folder(spark, parent, prefix)
+        self._system, self._location = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in `parent`, to be removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

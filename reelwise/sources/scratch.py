@@ -8,7 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.sources.filesystem import make_temporary_folder
+from reelwise.sources.filesystem import OwnFolder, make_temporary_folder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _creating = Lock()
@@ -41,7 +41,26 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, freezes generated ids, and tells the optimizer the
     table's true size, on which the choice between broadcasting and shuffling it depends.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "table")
+    return _written(df, scratch_folder(df.sparkSession, "table"))
+
+
+class LoopTable:
+    """The state of a loop. Like `materialize`, but each new state frees the files of the one before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write `df` down. It may be derived from the present state, which cannot be read afterwards."""
+        spark = df.sparkSession
+        folder = OwnFolder(spark, shared_root(spark), "reelwise-loop")
+        state = _written(df, f"{folder.path}/state")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return state
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ def spark():
             "spark.driver.memory": "2g",
             # Tests consist of many short jobs, for which quick compilation beats thorough compilation.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone far from UTC, so that any dependence on it shows.
@@ -64,6 +65,6 @@ def as_if_large(configure):
             "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
             "spark.reelwise.join.rowsPerKey": 3,
             "spark.reelwise.cogroup.rows": 20,
-            "spark.reelwise.tuning.broadcastBytes": 0,
+            "spark.reelwise.boosting.shardRows": 60,
         }
     )

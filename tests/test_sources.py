@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.sources import files, scratch
+from reelwise.sources import files, filesystem, scratch
 from reelwise.sources.schemas import CATALOG, LABELS, LONG, record
 from reelwise.sources.versioned import VersionedTable
 from tests.support import table, tuples
@@ -109,3 +109,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     frozen = scratch.materialize(spark.range(3).withColumn("draw", F.expr("uuid()")))
     assert all(scratch.shared_root(spark).removeprefix("file:") in path for path in frozen.inputFiles())
     assert frozen.union(frozen).distinct().count() == 3
+
+
+def test_a_loop_frees_its_earlier_states(spark):
+    stored = scratch.LoopTable()
+    first = stored.replace(spark.range(3))
+    second = stored.replace(first.selectExpr("id + 1 AS id"))
+    assert tuples(second) == [(1,), (2,), (3,)]
+    assert not any(filesystem.exists(spark, path) for path in first.inputFiles())
