@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.ml import Estimator, Model
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """Training reached its guard on the number of passes while it was still improving."""
+
+
 class Learner(Estimator):
     def __post_init__(self) -> None:
         super().__init__()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.ml.base import Fitted, Learner, require_rows
+from reelwise.ml.base import ConvergenceWarning, Fitted, Learner, require_rows
 from reelwise.operators.joins import lookup_join
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import LoopTable, materialize
 
 
 @dataclass(eq=False)
@@ -23,7 +24,7 @@ class SparseRidge(Learner):
 
     key: str = "row_id"
     penalty: float = 10.0
-    max_steps: int = 50
+    max_steps: int = 1_000
     tolerance: float = 0.02
 
     def _fit(self, train: DataFrame) -> TagWeights:
@@ -44,8 +45,9 @@ class SparseRidge(Learner):
 
     def _solve(self, start: DataFrame, links: DataFrame) -> DataFrame:
         state, goal = start.selectExpr("*", "0D AS weight", "residual / scale AS direction"), None
+        stored = LoopTable()
         for _ in range(self.max_steps):
-            state = materialize(self._with_product(state, links))
+            state = stored.replace(self._with_product(state, links))
             size, curvature, overlap, spread = state.agg(
                 F.expr("sum(residual * residual / scale)"),
                 F.expr("sum(direction * product)"),
@@ -66,6 +68,8 @@ class SparseRidge(Learner):
             )
             if new_size <= goal:
                 break
+        else:
+            warnings.warn(f"the weights had not converged after {self.max_steps} steps", ConvergenceWarning, stacklevel=2)
         return state
 
     def _with_product(self, state: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.ml import mlp, split, svr
+from reelwise.ml.base import ConvergenceWarning
 from reelwise.ml.metrics import r2_score, single_feature_lines
 from reelwise.ml.neighbours import NearestNeighbours
 from reelwise.ml.scaling import PrincipalComponents, Standardizer
 from reelwise.ml.sparse_ridge import SparseRidge
 from reelwise.ml.target_encoding import target_encode
 from reelwise.ml.tree import RegressionTree
-from reelwise.operators.blocks import Blocks
+from reelwise.operators.blocks import Blocks, sum_batches
 from reelwise.operators.frames import local_frame
 from tests.examples import column, examples, r2
 from tests.support import by_key, tuples
@@ -32,6 +33,7 @@ def test_partial_sums_are_merged_in_levels(spark):
     blocks = Blocks.of(spark.range(1000), rows=1000, row_bytes=3 * 1024**2)
     assert blocks.partitions > 16
     assert blocks.sum(lambda block: [block[0].sum()]) == [499_500]
+    assert sum_batches(spark.range(1000, numPartitions=20), lambda ids: [ids.sum()]) == [499_500]
 
 
 def test_scaling_uses_training_rows_only(spark):
@@ -80,6 +82,17 @@ def test_neighbours_equal_those_of_comparing_everything(spark, as_if_large, trai
     assert column(index.transform(examples(spark, wanted)), "prediction") == pytest.approx(expected)
 
 
+def test_the_share_of_rows_compared_falls_as_the_table_grows(spark):
+    draw, shares = np.random.default_rng(7), []
+    for rows in (1_000, 16_000):
+        known, wanted = draw.normal(size=(rows, 5)), draw.normal(size=(100, 5))
+        cells = NearestNeighbours().fit(examples(spark, known)).cells
+        limit = np.sort(((wanted[:, None] - known) ** 2).sum(axis=2))[:, 9]
+        reached = cells.reached(np.arange(len(cells.sizes)), wanted, cells.centres.nearest(wanted), limit, reach=1)
+        shares.append((reached @ cells.sizes).mean() / rows)
+    assert shares[1] < shares[0] / 3 < 0.15
+
+
 def best_split_tree(points, labels, wanted):
     """The predictions of a fully grown tree, by trying every split of every node."""
     splits = []
@@ -123,6 +136,24 @@ def test_a_tree_on_equal_labels_is_one_leaf(spark):
     assert column(scored, "prediction") == pytest.approx(0.1)
 
 
+@pytest.mark.parametrize("branch_rows", [1, 7, 50_000])
+def test_a_tree_splits_on_where_no_single_split_gains(spark, branch_rows):
+    points = np.array([[x, y] for x in range(4) for y in range(4)] * 3)
+    labels = (points[:, 0] < 2) ^ (points[:, 1] < 2)
+    rows = examples(spark, points, labels)
+    assert (column(RegressionTree(branch_rows).fit(rows).transform(rows), "prediction") == labels).all()
+
+
+@pytest.mark.parametrize(
+    "model", [mlp.NeuralRegressor(max_passes=1), svr.SupportVectorRegressor(max_passes=1), SparseRidge(max_steps=1)]
+)
+def test_a_guard_that_ends_training_warns(spark, model):
+    points = np.random.default_rng(8).integers(0, 4, (60, 2))
+    rows = examples(spark, points, points[:, 0] ** 2 - points[:, 1])
+    with pytest.warns(ConvergenceWarning):
+        model.fit(rows.withColumn("tags", F.col("features").cast("array<string>")))
+
+
 def numeric_gradient(loss, weights):
     return np.array([(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))])
 
