@@ -35,15 +35,20 @@ COMMANDS: dict[str, Callable] = {
     "trimmed-label-map": catalog.write_trimmed_label_map,
     "cast-indicators": catalog.write_cast_indicators,
     "extract": catalog.extract_catalog,
+    "refresh": catalog.refresh_catalog,
     "fetch-queue": enrichment.write_fetch_queue,
     "store-answers": enrichment.store_answers,
     "details": enrichment.write_details,
+    "enrich": enrichment.enrich,
     "analysis": analysis.write_analysis_table,
     "features": analysis.write_feature_table,
     "effects": analysis.write_effect_reports,
     "charts": studies.write_chart_statistics,
     "models": studies.run_model_study,
     "save-model": studies.save_rating_model,
+    "export-model": studies.export_rating_model,
+    "charts-from-inputs": studies.charts_from_inputs,
+    "models-from-inputs": studies.study_from_inputs,
     "report-from-dump": end_to_end.report_from_dump,
     "watch-dump": watch.watch_dump,
     "watch-answers": watch.watch_answers,

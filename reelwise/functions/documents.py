@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,20 +13,12 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_object(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named members as variants; null unless the text is one whole JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array, and counts only if its own checksum is found in second place.
+    Variants refuse repeated keys. So an object that fails only when its members are read is written
+    anew by Gson, which comes with Spark and keeps the last value of a key, and is parsed again.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    members = ",".join(f"{name}:variant" for name in names)
-    parsed = F.from_json(sealed, f"pair array<struct<{members},_seal:string>>, fault string", _STANDARD_JSON)
-
-    def if_intact(result: Column) -> Column:
-        pair = result["pair"]
-        return F.when(F.isnull(result["fault"]) & (F.get(pair, 1)["_seal"] == seal), F.get(pair, 0))
-
-    # As the element of a list, the parse result can be used several times but is computed once.
-    return F.get(F.transform(F.array(parsed), if_intact), 0)
+    rewritten = F.try_reflect(F.lit("com.google.gson.JsonParser"), F.lit("parseString"), text)
+    second_try = _given(rewritten, lambda plain: _parse_whole(plain, names))
+    return F.coalesce(_parse_whole(text, names), F.when(F.isnotnull(_parse_whole(text, [])), second_try))
 
 
 def as_text(value: Column) -> Column:
@@ -34,6 +26,34 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def text_at(value: Column, path: str) -> Column:
+    """The string at a JSON `path` of a variant; null if anything else stands there."""
+    return as_text(F.try_variant_get(value, path, "variant"))
+
+
 def record_length(columns: Sequence[str]) -> Column:
     """Characters in the row as compact JSON, nulls included: a measure of how full it is."""
     return F.length(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})).cast("long")
+
+
+def _parse_whole(text: Column, names: Sequence[str]) -> Column:
+    """Spark's parser stops after the first value and ignores what follows.
+
+    So the text is parsed as the first element of an array, and counts only if its own checksum is
+    found in second place.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    members = "".join(f"{name}:variant," for name in names)
+    parsed = F.from_json(sealed, f"pair array<struct<{members}_seal:string>>, fault string", _STANDARD_JSON)
+
+    def if_intact(result: Column) -> Column:
+        pair = result["pair"]
+        return F.when(F.isnull(result["fault"]) & (F.get(pair, 1)["_seal"] == seal), F.get(pair, 0))
+
+    return _given(parsed, if_intact)
+
+
+def _given(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """As the element of a list, a value can be used several times but is computed once."""
+    return F.get(F.transform(F.array(costly), use), 0)

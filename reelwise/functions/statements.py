@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelwise.functions.documents import as_text
+from reelwise.functions.documents import as_text, text_at
 
 _CLAIMS_TYPE = "map<string,array<struct<mainsnak:struct<datavalue:struct<value:variant>>>>>"
 
@@ -43,4 +43,4 @@ def value_shape(value: Column) -> Column:
 
 
 def _member(value: Column, name: str) -> Column:
-    return F.try_variant_get(value, f"$.{name}", "string")
+    return text_at(value, f"$.{name}")

@@ -9,13 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelwise.jobs.dump import upsert_dump
 from reelwise.jobs.stages import Stages, stop_at_problems
+from reelwise.jobs.stores import ENTITY_STORE
 from reelwise.operators.encoding import build_vocabulary, sparse_multi_hot
 from reelwise.plans import dump, features, labels
-from reelwise.plans.catalog import BAD_DATES, build_catalog, unrepairable_dates
+from reelwise.plans.catalog import BAD_DATES, build_catalog, catalog_changes, unrepairable_dates
 from reelwise.session import run_together
 from reelwise.sources import files
 from reelwise.sources.schemas import CATALOG, ENTITIES, GENRES
+from reelwise.sources.scratch import materialize
 
 LABEL_MAP_FILES = 10
 
@@ -26,22 +29,24 @@ class Extraction(NamedTuple):
 
 
 def write_catalog(spark: SparkSession, entities: str, output: str, strict: bool = False) -> DataFrame:
-    """Build the film catalog from the Parquet entity table, and return it.
+    """Build the film catalog from the entity table or store, and return it.
 
     Writes `catalog` and `unrepairable_dates` as JSON lines. In `strict` mode such a date stops the
-    job before the catalog is written.
+    job before the catalog is written. Neither is replaced until all entities have been read.
     """
-    table, report = files.read_parquet(spark, entities, ENTITIES), f"{output}/unrepairable_dates"
-    bad_dates = files.write_jsonl(unrepairable_dates(table), report)
+    table, report = ENTITY_STORE.read(spark, entities), f"{output}/unrepairable_dates"
+    builds = (build_catalog, unrepairable_dates)
+    films, bad_dates = run_together(spark, (partial(materialize, build(table)) for build in builds))
+    files.write_jsonl(bad_dates, report)
     if strict:
         stop_at_problems(bad_dates, report)
-    return files.write_jsonl(build_catalog(table), f"{output}/catalog")
+    return files.write_jsonl(films, f"{output}/catalog")
 
 
 def write_genre_map(spark: SparkSession, entities: str, output: str) -> DataFrame:
     """Write the label of every genre in use to `genres`, as one JSON lines file, and return the rows."""
-    table = files.read_parquet(spark, entities, ENTITIES)
-    return files.write_jsonl(labels.genre_map(table), f"{output}/genres", files=1)
+    table = ENTITY_STORE.read(spark, entities)
+    return files.write_jsonl(materialize(labels.genre_map(table)), f"{output}/genres", files=1)
 
 
 def write_label_map(
@@ -51,13 +56,13 @@ def write_label_map(
 
     With `n_files` 0, every task writes its own file, which spares a very large table the shuffle.
     """
-    table = files.read_parquet(spark, entities, ENTITIES)
+    table = ENTITY_STORE.read(spark, entities)
     return files.write_jsonl(labels.label_map(table), f"{output}/labels", n_files)
 
 
 def write_trimmed_label_map(spark: SparkSession, catalog: str, entities: str, output: str) -> DataFrame:
     """Write the labels of just the ids in a catalog to `trimmed_labels` as JSON lines, and return them."""
-    movies, table = files.read_records(spark, catalog, CATALOG), files.read_parquet(spark, entities, ENTITIES)
+    movies, table = files.read_records(spark, catalog, CATALOG), ENTITY_STORE.read(spark, entities)
     return files.write_jsonl(labels.trimmed_label_map(movies, table), f"{output}/trimmed_labels")
 
 
@@ -72,6 +77,21 @@ def write_cast_indicators(spark: SparkSession, catalog: str, output: str) -> Dat
     return files.write_parquet(encoded, f"{output}/cast_indicators", compression="snappy")
 
 
+def refresh_catalog(spark: SparkSession, source: str, store: str, output: str, strict: bool = False) -> DataFrame:
+    """Merge a newer dump into the entity store, publish catalog and genre map again, and list the changes.
+
+    If `store` is plain Parquet, a stored copy of it is kept in the output folder and used from then on.
+    Writes `catalog`, `genres` and `changes`, and returns the last: every film of the new or the earlier
+    catalog, with its `change`.
+    """
+    home = store if ENTITY_STORE.find(spark, store) else output
+    earlier = materialize(build_catalog(ENTITY_STORE.read(spark, home if ENTITY_STORE.find(spark, home) else store)))
+    upsert_dump(spark, source, store, home, strict)
+    films = write_catalog(spark, home, output, strict)
+    write_genre_map(spark, home, output)
+    return files.write_jsonl(catalog_changes(earlier, films), f"{output}/changes")
+
+
 def extract_catalog(spark: SparkSession, source: str, output: str, strict: bool = False) -> Extraction:
     """Run the whole extraction from a dump, skipping the stages that an earlier run has finished.
 

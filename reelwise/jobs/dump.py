@@ -4,32 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from reelwise.jobs.stages import stop_at_problems
+from reelwise.jobs.stages import Stages, stop_at_problems
+from reelwise.jobs.stores import ENTITY_STORE
 from reelwise.operators.shards import partition_by_bytes
 from reelwise.plans import dump
 from reelwise.session import run_together
-from reelwise.sources import files
-from reelwise.sources.schemas import ENTITIES, TEXT
-from reelwise.sources.versioned import VersionedTable
+from reelwise.sources import files, filesystem
+from reelwise.sources.scratch import materialize
 
 SHARD_BYTES = 2 * 1024**3
 MIN_SHARDS = 8
 
-_STORED_ENTITIES = StructType([*ENTITIES, StructField("outcome", TEXT)])
-
 
 def reshard_dump(
     spark: SparkSession, source: str, target: str, cap: int = SHARD_BYTES, min_shards: int = MIN_SHARDS
 ) -> DataFrame:
     """Cut a dump into gzip shards of at most `cap` uncompressed bytes, to be read in parallel.
 
-    A small dump gets a smaller cap, so that it has about `min_shards`. Returns the lines as read
-    back, each with the name of its `shard`.
+    A small dump gets a smaller cap, so that it has about `min_shards`. Running the job again goes on
+    after a stop, and does nothing once it has finished; it refuses a target that holds other data.
+    Returns the lines as read back, each with the name of its `shard`.
     """
-    shards = files.write_lines(partition_by_bytes(files.read_lines(spark, source), cap, min_shards), target)
-    return shards.select(F.col("_metadata.file_name").alias("shard"), "line")
+    finished = f"{target}/_FINISHED_{Stages.reading(spark, [source], target).fingerprint}_{cap}_{min_shards}"
+    if not filesystem.exists(spark, finished):
+        lines = files.read_lines(spark, source)
+        # Only one task can inflate a gzip file, so that is done once, into a table that all tasks can share.
+        if any(name.endswith(".gz") for name in lines.inputFiles()):
+            lines = materialize(lines)
+        files.write_lines(partition_by_bytes(lines, cap, min_shards), target)
+        filesystem.write_bytes(spark, finished)
+    return files.read_lines(spark, target).select(F.col("_metadata.file_name").alias("shard"), "line")
 
 
 def ingest_dump(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
@@ -49,10 +54,6 @@ def ingest_dump(spark: SparkSession, source: str, output: str, strict: bool = Fa
     return table
 
 
-def entity_store(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, f"{store}/entities", _STORED_ENTITIES)
-
-
 def upsert_dump(
     spark: SparkSession, source: str, entities: str, store: str, strict: bool = False
 ) -> DataFrame:
@@ -61,10 +62,11 @@ def upsert_dump(
     The first merge into `store` starts from `entities`, later ones from the store itself. Returns
     the stored table, whose `outcome` tells what the latest merge did with each row.
     """
-    lines, table = files.read_lines(spark, source), entity_store(spark, store)
+    existing, lines = ENTITY_STORE.find(spark, store), files.read_lines(spark, source)
+    stored = ENTITY_STORE.read(spark, store if existing else entities)
+    table = existing or ENTITY_STORE.at(spark, f"{store}/{ENTITY_STORE.name}")
     incoming = dump.newest_entities(_parse(lines, f"{store}/quarantine", strict), lines)
-    stored = table.read() if table.next_version else files.read_parquet(spark, entities, ENTITIES)
-    table.replace(dump.merge_entities(stored.select(ENTITIES.names), incoming))
+    table.replace(dump.merge_entities(stored, incoming))
     return table.read()
 
 

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from reelwise.jobs.stages import stop_at_problems
+from reelwise.jobs.stores import ANSWER_STORE
 from reelwise.plans import enrichment
 from reelwise.sources import files
 from reelwise.sources.filesystem import lies_within
-from reelwise.sources.schemas import CACHE, CATALOG, INT, RESPONSES
+from reelwise.sources.schemas import CACHE, CATALOG, RESPONSES
 from reelwise.sources.scratch import materialize
 from reelwise.sources.versioned import VersionedTable
 
-# A stored answer also tells the response it came from and the run that stored it.
-_STORED_ANSWERS = StructType(
-    [*CACHE, RESPONSES["response_id"], RESPONSES["fetched_at"], StructField("run", INT)]
-)
+
+class EnrichmentRun(NamedTuple):
+    queue: DataFrame
+    details: DataFrame
 
 
 def open_answer_store(spark: SparkSession, store: str, cache: str | None = None) -> VersionedTable:
     """The answers kept in `store`. A new store starts, in run 0, as a copy of the table `cache`."""
-    table = VersionedTable(spark, store, _STORED_ANSWERS)
+    table = ANSWER_STORE.find(spark, store) or ANSWER_STORE.at(spark, store)
     if cache and not table.next_version:
-        table.replace(files.read_parquet(spark, cache, CACHE).withColumn("run", F.lit(0)))
+        table.replace(ANSWER_STORE.read(spark, cache).withColumn("run", F.lit(0)))
     return table
 
 
@@ -37,7 +39,7 @@ def store_answers(
     stopped is committed together with its answers, and the next run goes on from there.
     """
     table = open_answer_store(spark, store, cache)
-    landed = files.read_parquet(spark, responses, RESPONSES)
+    landed = files.read_checked_parquet(spark, responses, RESPONSES)
     stop = _next_refusal(landed, after=table.last_note()) if stop_at_quota else None
     if stop:
         landed = landed.where(enrichment.call_order() < _call(stop))
@@ -47,11 +49,11 @@ def store_answers(
 
 
 def write_merged_cache(cache: str, classified: DataFrame, path: str) -> DataFrame:
-    """Write a copy of the table `cache` with the new answers, to serve a later run as its cache."""
+    """Write a plain copy of `cache` with the new answers, to serve a later run as its cache."""
     spark = classified.sparkSession
-    if lies_within(spark, cache, path):
-        raise ValueError(f"the merged cache would replace the one being read, {cache}: choose another output folder")
-    known = files.read_parquet(spark, cache, CACHE)
+    if lies_within(spark, cache, path) or ANSWER_STORE.find(spark, path):
+        raise ValueError(f"the merged cache would replace the one in {path}: choose another output folder")
+    known = ANSWER_STORE.read(spark, cache)
     merged = known.union(enrichment.new_answers(known, classified).select(CACHE.names))
     return files.write_parquet(merged, path, compression="snappy")
 
@@ -61,24 +63,62 @@ def write_details(
 ) -> DataFrame:
     """Find genres, plot and awards for the films of a JSON lines catalog, and return them.
 
-    Writes `details`, the merged `cache`, and `problems`: unknown errors and ids that name no
-    title. In `strict` mode any problem stops the job before anything else is written.
+    New answers are added to `cache` if that is a store, and otherwise to a copy of it, `cache` in the
+    output folder. Also writes `details`, and `problems`: unknown errors and ids that name no title.
+    In `strict` mode any problem stops the job before anything else is written.
     """
-    movies = files.read_records(spark, catalog, CATALOG)
-    classified = materialize(enrichment.classify_responses(files.read_parquet(spark, responses, RESPONSES)))
+    movies, known = files.read_records(spark, catalog, CATALOG), ANSWER_STORE.read(spark, cache)
+    classified = materialize(enrichment.classify_responses(files.read_checked_parquet(spark, responses, RESPONSES)))
     problems = files.write_jsonl(enrichment.enrichment_problems(movies, classified), f"{output}/problems")
     if strict:
         stop_at_problems(problems, f"{output}/problems")
-    merged = write_merged_cache(cache, classified, f"{output}/cache")
+    if store := ANSWER_STORE.find(spark, cache):
+        merged = _extended(store, known, classified)
+    else:
+        merged = write_merged_cache(cache, classified, f"{output}/cache")
     return files.write_jsonl(enrichment.film_details(movies, merged), f"{output}/details")
 
 
 def write_fetch_queue(
     spark: SparkSession, catalog: str, cache: str, output: str, budget: int = enrichment.REQUEST_BUDGET
 ) -> DataFrame:
-    """Write the titles to request next to `fetch_queue` as CSV, in order, and return them."""
-    movies, known = files.read_records(spark, catalog, CATALOG), files.read_parquet(spark, cache, CACHE)
-    return files.write_csv(enrichment.fetch_queue(movies, known, budget), f"{output}/fetch_queue")
+    """Write the titles to request next to `fetch_queue` as CSV, and return them. A `budget` of 0 takes all."""
+    movies, known = files.read_records(spark, catalog, CATALOG), ANSWER_STORE.read(spark, cache)
+    return _write_queue(enrichment.fetch_queue(movies, known, budget), f"{output}/fetch_queue")
+
+
+def enrich(
+    spark: SparkSession, catalog: str, cache: str, responses: str, output: str, month: str | None = None, run: int = 0
+) -> EnrichmentRun:
+    """One run on the stored cache: queue the titles it lacks, store the landed answers, rebuild the details.
+
+    If `cache` is plain Parquet, a stored copy of it is kept in the output folder and used from then
+    on. `month`, such as 2024-03, takes only that month's responses. `run` numbers the answers and
+    the queue, by default after the store's last change. Writes `queues/RUN` and `details`.
+    """
+    store = ANSWER_STORE.find(spark, cache) or open_answer_store(spark, f"{output}/{ANSWER_STORE.name}", cache)
+    movies, known = files.read_records(spark, catalog, CATALOG), ANSWER_STORE.read(spark, store.folder)
+    landed = files.read_checked_parquet(spark, responses, RESPONSES)
+    if month:
+        landed = landed.where(enrichment.call_month() == month)
+    run = run or store.next_version
+    queue = _write_queue(enrichment.fetch_queue(movies, known, budget=0), f"{output}/queues/{run:05d}")
+    merged = _extended(store, known, enrichment.classify_responses(landed), run)
+    details = materialize(enrichment.film_details(movies, merged))
+    return EnrichmentRun(queue, files.write_jsonl(details, f"{output}/details"))
+
+
+def _write_queue(queue: DataFrame, path: str) -> DataFrame:
+    """The queue is computed in full before it replaces an earlier one. Its files are in order by name."""
+    return files.write_csv(materialize(queue).orderBy("place"), path)
+
+
+def _extended(store: VersionedTable, known: DataFrame, classified: DataFrame, run: int = 0) -> DataFrame:
+    """The store's answers after those not yet `known` have been added. Without any, it is left untouched."""
+    fresh = materialize(enrichment.new_answers(known, classified))
+    if not fresh.isEmpty():
+        store.append(fresh.withColumn("run", F.lit(run or store.next_version)))
+    return ANSWER_STORE.read(store.spark, store.folder)
 
 
 def _next_refusal(landed: DataFrame, after: dict | None) -> dict | None:

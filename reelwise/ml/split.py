@@ -34,11 +34,13 @@ def holdout_split(
     return marked.withColumn("fold", F.when(~F.col("is_validation"), fold_of(key, folds, seed)))
 
 
-def assemble_features(df: DataFrame, key: str, target: str, features: Sequence[str]) -> DataFrame:
-    """The layout that the models read, with `is_validation`."""
+def assemble_features(
+    df: DataFrame, key: str, target: str, features: Sequence[str], split_by: str | None = None
+) -> DataFrame:
+    """The layout that the models read, with `is_validation` by the column `split_by`, or else the key."""
     return df.select(
         F.col(key).cast("long").alias("row_id"),
-        is_validation(key).alias("is_validation"),
+        is_validation(split_by or key).alias("is_validation"),
         F.col(target).cast("double").alias("label"),
         F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)}) AS features"),
     )

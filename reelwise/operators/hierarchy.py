@@ -33,6 +33,12 @@ def transitive_closure(links: DataFrame) -> DataFrame:
     return known
 
 
+def links_above(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The links that a path from one of the `starts` can use: those out of a start or out of an ancestor."""
+    on_a_path = starts.select("id").union(links.select("ancestor")).distinct()
+    return links.join(on_a_path, "id", "left_semi")
+
+
 def roll_up(df: DataFrame, column: str, value: str, closure: DataFrame) -> DataFrame:
     """Count and average rows for each tag they list and for all its ancestors in `closure`.
 

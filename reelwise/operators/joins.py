@@ -25,7 +25,7 @@ Splits = dict[int, int]
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """An 'inner' or 'left' join in which keys may repeat, and be hot, on both sides.
 
@@ -33,13 +33,15 @@ def skew_join(
     Otherwise a sample of the keys shows which are hot. Their rows are scattered over several
     tasks on the heavier side, and copied to all of those on the other. The sample only decides
     where rows are joined: the result is always that of the plain join.
+
+    `keys_like` is a frame with about the same keys as `left` that is cheaper to sample.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join does inner and left joins, not {how!r}")
     keys = _as_list(on)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
-    return _salted_join(left, right, keys, how, *_hot_keys(keys, left, right))
+    return _salted_join(left, right, keys, how, *_hot_keys(keys, left if keys_like is None else keys_like, right))
 
 
 def lookup_join(
@@ -49,10 +51,7 @@ def lookup_join(
     how: str = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Like `skew_join`, for a `table` with one row per key; also 'left_semi' and 'left_anti'.
-
-    `keys_like` is a frame with the same keys as `rows` that is cheaper to sample.
-    """
+    """Like `skew_join`, for a `table` with one row per key; also 'left_semi' and 'left_anti'."""
     keys = _as_list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
@@ -61,11 +60,12 @@ def lookup_join(
 
 
 def left_enrich(df: DataFrame, *others: tuple[DataFrame, str]) -> DataFrame:
-    """Left-join each (table, key) in turn. Where names clash, the earlier column is kept."""
+    """Left-join each (table, key of `df`) in turn. Where names clash, the earlier column is kept."""
+    joined = df
     for other, key in others:
-        clashes = [name for name in other.columns if name in df.columns and name != key]
-        df = skew_join(df, other.drop(*clashes), key, "left")
-    return df
+        clashes = [name for name in other.columns if name in joined.columns and name != key]
+        joined = skew_join(joined, other.drop(*clashes), key, "left", keys_like=df)
+    return joined
 
 
 def with_totals(df: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import date_parts
 from reelwise.functions.lists import int_tokens, or_sentinel, spread_array, text_array, translate_tags
 from reelwise.operators.frames import nan_to_null
-from reelwise.operators.joins import left_enrich, skew_join
+from reelwise.operators.joins import fits_broadcast, left_enrich, skew_join
 from reelwise.operators.tags import common_tags
+from reelwise.session import run_together
 from reelwise.sources.schemas import DETAILS, SCORES
+from reelwise.sources.scratch import materialize
 
 # What stands in for an unknown director or cast, country (United States) and language (English).
 UNKNOWN_PERSON = "QNULL"
@@ -53,12 +57,23 @@ def with_scores(films: DataFrame, ratings: DataFrame, *scores: str) -> DataFrame
     return skew_join(films, present, "rotten_tomatoes_id").drop("rotten_tomatoes_id")
 
 
-def rated_films(movies: DataFrame, ratings: DataFrame, details: DataFrame) -> DataFrame:
-    """The joined rows that have an audience rating and a date, with nothing filled in yet."""
-    dated = movies.where("publication_date IS NOT NULL").select(*_RATED_CATALOG_COLUMNS, "rotten_tomatoes_id")
-    rated = with_scores(dated, ratings.dropna(subset=["audience_average"]), *SCORES)
-    awarded = left_enrich(rated, (details.select("imdb_id", "omdb_awards"), "imdb_id"))
-    return awarded.select(*_RATED_CATALOG_COLUMNS, *SCORES, "omdb_awards")
+def rated_films(movies: DataFrame, ratings: DataFrame, details: DataFrame, parse_once: bool = False) -> DataFrame:
+    """The joined rows that have an audience rating and a date, with nothing filled in yet.
+
+    Large joins read their keys beforehand. With `parse_once`, for inputs that are costly to read,
+    what they need is written down first.
+    """
+    dated, scored, awarded = inputs = (
+        movies.where("publication_date IS NOT NULL").select(*_RATED_CATALOG_COLUMNS, "rotten_tomatoes_id"),
+        nan_to_null(ratings.dropna(subset=["audience_average"]).select("rotten_tomatoes_id", *SCORES)),
+        details.select("imdb_id", "omdb_awards"),
+    )
+    if parse_once and not (fits_broadcast(scored) and fits_broadcast(awarded)):
+        dated, scored, awarded = run_together(movies.sparkSession, (partial(materialize, df) for df in inputs))
+    # Ratings come last because they may multiply a film, which the keys of `dated` would not show.
+    films = left_enrich(dated, (awarded, "imdb_id"))
+    rated = skew_join(films, scored, "rotten_tomatoes_id", keys_like=dated)
+    return rated.select(*_RATED_CATALOG_COLUMNS, *SCORES, "omdb_awards")
 
 
 def fill_defaults(films: DataFrame) -> DataFrame:

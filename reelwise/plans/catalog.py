@@ -94,3 +94,15 @@ def profit_flags(entities: DataFrame) -> DataFrame:
         )
         .selectExpr("id", "revenue", "outlay", "revenue > outlay AS made_profit", "same_unit")
     )
+
+
+def catalog_changes(earlier: DataFrame, newer: DataFrame) -> DataFrame:
+    """Each film's latest row, and its `change`: 'added', 'removed', 'changed' or 'unchanged'."""
+    before, after = (
+        films.select("wikidata_id", F.struct(*newer.columns).alias(name))
+        for name, films in (("before", earlier), ("after", newer))
+    )
+    change = """CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'
+                     WHEN before = after THEN 'unchanged' ELSE 'changed' END AS change"""
+    paired = before.join(after, "wikidata_id", "full")
+    return paired.selectExpr("coalesce(after, before) AS film", change).select("film.*", "change")

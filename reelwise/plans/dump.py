@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.documents import as_text, parse_object
+from reelwise.functions.documents import as_text, parse_object, text_at
 from reelwise.functions.statements import has_value, money_value, text_value, value_shape, values_by_property
 from reelwise.operators.frames import spread, with_column_once
 from reelwise.operators.joins import lookup_join
@@ -91,13 +91,15 @@ def parse_dump(lines: DataFrame) -> DataFrame:
         .withColumn("claims", listed)
         .withColumn("fitting", F.transform_values("claims", fitting))
         .withColumn("problems", _problems())
+        .withColumn("label", text_at(F.col("document.labels"), "$.en.value"))
+        .withColumn("enwiki_title", text_at(F.col("document.sitelinks"), "$.enwiki.title"))
         .selectExpr(
             *lines.columns,
             "verdict",
             "id",
             "try_cast(document.lastrevid AS long) AS revision",
-            "try_variant_get(document.labels, '$.en.value', 'string') AS label",
-            "try_variant_get(document.sitelinks, '$.enwiki.title', 'string') AS enwiki_title",
+            "label",
+            "enwiki_title",
             *map(entity_list, PROPERTY_COLUMNS),
             "problems",
         )

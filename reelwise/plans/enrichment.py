@@ -6,13 +6,14 @@ responses as a table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.documents import as_text, parse_object, record_length
 from reelwise.functions.lists import split_tags
 from reelwise.operators.frames import spread, with_column_once
 from reelwise.operators.joins import lookup_join
+from reelwise.operators.ranking import with_position
 from reelwise.plans.catalog import TITLE_PREFIX
 
 # The service's error texts that have a meaning of their own.
@@ -27,6 +28,11 @@ def call_order() -> Column:
     return F.struct("fetched_at", "response_id")
 
 
+def call_month() -> Column:
+    """The year and month of a call, as in 2024-03."""
+    return F.substring(F.col("fetched_at").cast("string"), 1, 7)
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's `status`, one of `STATUSES`, and the `error` text of a refusal."""
     parsed = with_column_once(spread(responses), "document", parse_object(F.col("body"), ["Response", "Error"]))
@@ -97,14 +103,31 @@ def enrichment_problems(movies: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def fetch_queue(movies: DataFrame, cache: DataFrame, budget: int = REQUEST_BUDGET) -> DataFrame:
-    """The `budget` uncached titles with the fullest catalog records, which are likely to matter most."""
-    fullest_first = (F.desc("record_length"), "imdb_id")
-    chosen = (
+    """The `budget` uncached titles with the fullest catalog records, which are likely to matter most.
+
+    A budget of 0 stands for all of them.
+    """
+    missing = (
         movies.where(F.col("imdb_id").startswith(TITLE_PREFIX))
         .groupBy("imdb_id")
         .agg(F.max(record_length(movies.columns)).alias("record_length"))
         .join(cache.select("imdb_id"), "imdb_id", "left_anti")
-        .orderBy(*fullest_first)
-        .limit(budget)
+        .withColumn("shortness", -F.col("record_length"))
+    )
+    order = ["shortness", "imdb_id"]
+    numbered = with_position(missing.orderBy(*order).limit(budget) if budget else missing, order, "place")
+    return numbered.selectExpr("imdb_id", "record_length", "place + 1 AS place")
+
+
+def title_histories(movies: DataFrame, answers: DataFrame, queues: DataFrame, details: DataFrame) -> DataFrame:
+    """Each title's stored `status` and `run`, its `place` in the latest of the `queues`, and its details."""
+    places = queues.groupBy("imdb_id").agg(F.max_by("place", "run").alias("place"))
+    return (
+        movies.where(F.col("imdb_id").startswith(TITLE_PREFIX))
+        .select("imdb_id")
+        .distinct()
+        .join(answers.select("imdb_id", "status", "run"), "imdb_id", "left")
+        .join(places, "imdb_id", "left")
+        .join(details.distinct(), "imdb_id", "left")
+        .fillna({"status": "pending"})
     )
-    return chosen.withColumn("place", F.row_number().over(Window.orderBy(*fullest_first)).cast("long"))

@@ -52,8 +52,9 @@ def feature_names(features: DataFrame) -> list[str]:
 
 
 def rating_examples(features: DataFrame) -> DataFrame:
-    """The feature table in the layout of the models, split by `row_id`."""
-    return assemble_features(spread(features), "row_id", TARGET, feature_names(features))
+    """The feature table in the layout of the models, split by film if it names them, else by row."""
+    film = "wikidata_id" if "wikidata_id" in features.columns else None
+    return assemble_features(spread(features), "row_id", TARGET, feature_names(features), split_by=film)
 
 
 def scaled(model: Estimator) -> Pipeline:

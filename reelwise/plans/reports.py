@@ -11,7 +11,7 @@ from reelwise.functions.dates import date_parts
 from reelwise.functions.lists import first_element
 from reelwise.operators import effects
 from reelwise.operators.frames import nan_to_null, stack
-from reelwise.operators.hierarchy import roll_up, transitive_closure
+from reelwise.operators.hierarchy import links_above, roll_up, transitive_closure
 from reelwise.operators.regression import line_fit
 from reelwise.operators.tags import prune_tags_by_count
 from reelwise.plans.analysis import DEFAULTS, fill_defaults, with_scores
@@ -125,19 +125,25 @@ def crew_effects(entities: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def subclass_closure(entities: DataFrame) -> DataFrame:
-    return transitive_closure(entities.select("id", F.explode("subclass_of").alias("ancestor")))
+    return transitive_closure(_subclass_links(entities))
 
 
 def genre_family_ratings(entities: DataFrame, ratings: DataFrame) -> DataFrame:
     """The mean rating of each genre together with all its subgenres, however rare those are."""
     rated = _rated_titles(entities, ratings, "genre")
-    families = materialize(roll_up(rated, "genre", RATING, subclass_closure(entities)))
+    in_use = entities.where(is_title()).select(F.explode("genre").alias("id"))
+    closure = transitive_closure(links_above(_subclass_links(entities), in_use))
+    families = materialize(roll_up(rated, "genre", RATING, closure))
     # A left join cannot broadcast its left side, so the few labels are picked out first.
     labels = entities.selectExpr("id AS family", "label").join(families, "family", "left_semi")
     labelled = families.join(labels, "family", "left")
     return labelled.selectExpr("family", "label", "n", "n_direct", "mean AS mean_rating")
 
 
+def _subclass_links(entities: DataFrame) -> DataFrame:
+    return entities.select("id", F.explode("subclass_of").alias("ancestor"))
+
+
 def _keyed(movies: DataFrame, *columns: str) -> DataFrame:
     return movies.select("rotten_tomatoes_id", *columns)
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.jobs import analysis as jobs
+from reelwise.jobs.studies import charts_from_inputs
 from reelwise.operators import profiling
 from reelwise.plans import analysis, reports
-from reelwise.queries.exports import export_analysis_inputs
+from reelwise.queries.exports import export_analysis_inputs, export_input_folder
 from reelwise.sources.files import write_csv
 from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.tables import read_table, read_tables
@@ -35,7 +36,7 @@ def join_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of missing values in each column of the joined, rated films."""
     rated = analysis.rated_films(*read_tables(spark, folder, *_JOINED_TABLES))
-    return write_csv(profiling.null_profile(rated), scratch_folder(spark, "null-profile"))
+    return write_csv(profiling.null_profile(rated).drop("n"), scratch_folder(spark, "null-profile"))
 
 
 def build_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +51,11 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_feature_table(spark, *inputs, scratch_folder(spark, "features"))
 
 
+def inputs_to_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of every chart: missing values before cleaning, and correlations and lines after it."""
+    return charts_from_inputs(spark, export_input_folder(spark, folder), scratch_folder(spark, "charts"))
+
+
 def effect_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The genre, actor and director reports together."""
     inputs = export_analysis_inputs(spark, folder)

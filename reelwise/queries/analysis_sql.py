@@ -28,20 +28,20 @@ UNCLEAN_JOIN_KEYS = f"""
 UNION ALL {_unclean_keys("movie_details", "movie_details", "imdb_id")}
 """
 
-_RATED = f"""(
+RATED = f"""(
     SELECT p.*, omdb_awards FROM {PAIRS} p LEFT JOIN movie_details USING (imdb_id)
     WHERE audience_average IS NOT NULL AND publication_date IS NOT NULL)"""
 
 _PROFILED = """wikidata_id imdb_id enwiki_title genre main_subject filming_location director
                cast_member series publication_date country_of_origin original_language omdb_awards"""
 
-NULL_PROFILE = f"WITH rated AS {_RATED}\n" + union_all(
+NULL_PROFILE = f"WITH rated AS {RATED}\n" + union_all(
     """SELECT '$name' AS "columns", 100 * avg(($name IS NULL)::INTEGER) AS percent_nan FROM rated""",
     (*_PROFILED.split(), *SCORES),
 )
 
 ANALYSIS_TABLE = rf"""
-WITH rated AS (SELECT *, row_number() OVER () AS row_no FROM {_RATED}),
+WITH rated AS (SELECT *, row_number() OVER () AS row_no FROM {RATED}),
 entries AS (SELECT row_no, unnest(genre) AS tag, generate_subscripts(genre, 1) AS pos FROM rated),
 common AS (SELECT tag FROM entries GROUP BY tag HAVING 1000 * count(*) >= 34 * (SELECT count(*) FROM entries)),
 labelled AS (

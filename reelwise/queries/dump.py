@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.jobs import catalog as catalog_jobs
 from reelwise.jobs import dump as jobs
-from reelwise.jobs.catalog import extract_catalog
 from reelwise.jobs.end_to_end import report_from_dump
 from reelwise.plans import dump
 from reelwise.queries.exports import export
@@ -46,9 +46,15 @@ def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.upsert_dump(spark, source, entities, scratch_folder(spark, "entity-store"))
 
 
+def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Which films are added, removed or changed when the dump is merged into the entities."""
+    source, entities = table_path(folder, "dump_lines"), table_path(folder, "entities")
+    return catalog_jobs.refresh_catalog(spark, source, entities, scratch_folder(spark, "refresh"))
+
+
 def dump_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The film catalog that the newest revisions in the dump give."""
-    return extract_catalog(spark, _dump_files(spark, folder), scratch_folder(spark, "extraction")).catalog
+    return catalog_jobs.extract_catalog(spark, _dump_files(spark, folder), scratch_folder(spark, "extraction")).catalog
 
 
 def dump_to_genre_effects(spark: SparkSession, folder: str) -> DataFrame:

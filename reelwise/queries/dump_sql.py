@@ -82,6 +82,15 @@ SELECT *, if(id IN (SELECT id FROM entities), 'replaced', 'inserted') AS outcome
 UNION ALL BY NAME SELECT *, 'kept' AS outcome FROM entities ANTI JOIN incoming USING (id)
 """
 
+CATALOG_CHANGES = f"""
+WITH earlier AS MATERIALIZED ({CATALOG}), merged AS MATERIALIZED ({UPSERTED_ENTITIES}),
+newer AS MATERIALIZED (WITH entities AS (FROM merged) {CATALOG})
+SELECT *, 'added' AS change FROM newer ANTI JOIN earlier USING (wikidata_id)
+UNION ALL SELECT *, 'removed' FROM earlier ANTI JOIN newer USING (wikidata_id)
+UNION ALL SELECT *, 'unchanged' FROM (FROM newer INTERSECT FROM earlier)
+UNION ALL SELECT *, 'changed' FROM (FROM newer EXCEPT FROM earlier) SEMI JOIN earlier USING (wikidata_id)
+"""
+
 DUMP_CATALOG = f"WITH entities AS MATERIALIZED ({_NEWEST_ENTITIES}) {CATALOG}"
 
 DUMP_GENRE_EFFECTS = f"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelwise.jobs.enrichment import store_answers, write_details
+from reelwise.jobs.enrichment import enrich, open_answer_store, store_answers, write_details, write_fetch_queue
 from reelwise.plans import enrichment
 from reelwise.queries.exports import export
 from reelwise.sources.scratch import scratch_folder
@@ -46,5 +49,20 @@ def build_details(spark: SparkSession, folder: str) -> DataFrame:
     return write_details(spark, catalog, *_answer_tables(folder), scratch_folder(spark, "details"))
 
 
+def enrichment_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each title after one enrichment run for every month of responses, all on one cache."""
+    catalog, output = export(spark, folder, "movies"), scratch_folder(spark, "enrichment")
+    movies, responses = read_tables(spark, folder, "movies", "api_responses")
+    store = open_answer_store(spark, f"{output}/cache", table_path(folder, "api_cache"))
+    months = sorted(month for (month,) in responses.select(enrichment.call_month()).distinct().collect())
+    queues, details = [], enrichment.film_details(movies, store.read())
+    for run, month in enumerate(months, 1):
+        queue, details = enrich(spark, catalog, store.folder, table_path(folder, "api_responses"), output, month, run)
+        queues.append(queue)
+    queues.append(write_fetch_queue(spark, catalog, store.folder, output, budget=0))
+    numbered = (queue.withColumn("run", F.lit(run)) for run, queue in enumerate(queues, 1))
+    return enrichment.title_histories(movies, store.read(), reduce(DataFrame.union, numbered), details)
+
+
 def _answer_tables(folder: str) -> tuple[str, str]:
     return table_path(folder, "api_cache"), table_path(folder, "api_responses")

@@ -56,3 +56,23 @@ SELECT imdb_id,
        json_extract_string(try_cast(body AS JSON), '$.Awards') AS omdb_awards
 FROM movies JOIN ({MERGED_CACHE}) USING (imdb_id) WHERE status = 'ok'
 """
+
+TITLE_HISTORIES = f"""
+WITH months AS (
+    SELECT month, (row_number() OVER (ORDER BY month))::INTEGER AS run
+    FROM (SELECT DISTINCT date_trunc('month', fetched_at) AS month FROM api_responses)),
+stored AS (
+    SELECT imdb_id, status, run FROM {_NEW_ANSWERS} JOIN months ON date_trunc('month', fetched_at) = month
+    UNION ALL SELECT imdb_id, status, 0 FROM api_cache),
+titles AS (
+    FROM (SELECT imdb_id, max(length(to_json(m)::VARCHAR)) AS record_length FROM movies m GROUP BY imdb_id)
+    LEFT JOIN stored USING (imdb_id) WHERE starts_with(imdb_id, 'tt')),
+queued AS (
+    SELECT imdb_id, queue, row_number() OVER (PARTITION BY queue ORDER BY record_length DESC, imdb_id) AS place
+    FROM titles, (SELECT unnest(range(1, count(*) + 2)) AS queue FROM months)
+    WHERE coalesce(run >= queue, true))
+SELECT * EXCLUDE (record_length) REPLACE (coalesce(status, 'pending') AS status)
+FROM titles
+LEFT JOIN (SELECT imdb_id, arg_max(place, queue) AS place FROM queued GROUP BY imdb_id) USING (imdb_id)
+LEFT JOIN (SELECT DISTINCT * FROM ({FILM_DETAILS})) USING (imdb_id)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.jobs.studies import run_model_study
+from reelwise.jobs.studies import export_rating_model, run_model_study, study_from_inputs
 from reelwise.ml import split
 from reelwise.ml.boosting import BoostedTrees, BoostingSetting
 from reelwise.ml.metrics import single_feature_lines
@@ -13,10 +13,10 @@ from reelwise.ml.neighbours import APPROXIMATE_REACH, NearestNeighbours
 from reelwise.ml.scaling import PrincipalComponents, Standardizer
 from reelwise.ml.tree import RegressionTree
 from reelwise.plans import forecasts, models
-from reelwise.queries.exports import export
+from reelwise.queries.exports import export, export_input_folder
 from reelwise.sources.files import write_csv
 from reelwise.sources.scratch import materialize, scratch_folder
-from reelwise.sources.tables import read_table, read_tables
+from reelwise.sources.tables import read_table, read_tables, table_path
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +107,17 @@ def model_study(spark: SparkSession, folder: str) -> DataFrame:
     return run_model_study(spark, features, scratch_folder(spark, "model-study")).scores
 
 
+def inputs_to_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores of the model study on the feature file that the four raw inputs give."""
+    return study_from_inputs(spark, export_input_folder(spark, folder), scratch_folder(spark, "model-study")).scores
+
+
+def export_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every split and leaf of the boosted trees under squared loss, with its rows, value and gain."""
+    nodes = export_rating_model(spark, table_path(folder, "movie_features"), scratch_folder(spark, "trees"))
+    return nodes.where("tree > 0")
+
+
 def predict_unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """A rating for every film, scored or not, from boosted trees on its catalog record."""
     return forecasts.boosted_forecasts(*read_tables(spark, folder, "movies", "ratings"))

@@ -112,4 +112,4 @@ def scatter_counts(spark: SparkSession, folder: str) -> DataFrame:
 def chart_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted lines of the four scatter charts."""
     features = export(spark, folder, "movie_features", write_csv)
-    return write_chart_statistics(spark, features, scratch_folder(spark, "charts"))
+    return write_chart_statistics(spark, features, scratch_folder(spark, "charts")).lines

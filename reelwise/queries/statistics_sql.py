@@ -1,5 +1,6 @@
 """The results of the statistics queries, stated in DuckDB's SQL."""
 
+from reelwise.queries.analysis_sql import ANALYSIS_TABLE, FEATURE_TABLE, NULL_PROFILE, RATED
 from reelwise.queries.catalog_sql import SUBCLASS_CLOSURE
 from reelwise.queries.shared_sql import CLEAN_RATINGS, PAIRS, SCORES, line_fits, rank_tests, union_all
 
@@ -178,3 +179,22 @@ FROM movie_features
 
 CHART_LINES = line_fits(_CHART_POINTS, "col_x, col_y")
 SCATTER_COUNTS = f"SELECT *, count(*) AS n FROM ({_CHART_POINTS}) GROUP BY ALL"
+
+CHART_FIGURES = f"""
+WITH movie_features AS MATERIALIZED (SELECT row_number() OVER () AS film, * FROM ({FEATURE_TABLE})),
+genre_names AS (SELECT list(DISTINCT tag ORDER BY tag) AS names FROM (SELECT unnest(genre_label) AS tag FROM ({ANALYSIS_TABLE}))),
+cells AS MATERIALIZED (
+    FROM (SELECT film, COLUMNS(* EXCLUDE (film, wikidata_id, genre_flags))::DOUBLE FROM movie_features)
+    UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE film)))
+    UNION ALL SELECT film, 'genre:' || unnest(names), unnest(genre_flags) FROM movie_features, genre_names)
+SELECT 'missing' AS chart, "columns" AS col_x, "columns" AS col_y, 'percent_nan' AS statistic,
+       (SELECT count(*) FROM {RATED}) AS n, percent_nan AS value
+FROM ({NULL_PROFILE})
+UNION ALL
+SELECT 'correlation', x.name, y.name, 'r', count(*), nullif(corr(x.value, y.value), 'NaN')
+FROM cells x JOIN cells y USING (film) GROUP BY ALL
+UNION ALL
+SELECT 'line', col_x, col_y, unnest(['slope', 'intercept', 'r', 'stderr', 'pvalue']), n,
+       unnest([slope, intercept, r, stderr, pvalue])
+FROM ({CHART_LINES})
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from reelwise.sources import schemas
+from reelwise.sources import filesystem, schemas
 
 # Standard CSV quoting, with every space and carriage return kept as data.
 _CSV_DIALECT = {
@@ -32,8 +32,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write the `line` column as gzip text files, in a folder that must not exist yet."""
-    lines.select("line").write.text(path, compression="gzip")
+    """Write the `line` column as gzip text files, in a folder that must not hold any data yet."""
+    if any(filesystem.glob_descending(lines.sparkSession, f"{path}/[!_.]*")):
+        raise FileExistsError(f"other data already exists in {path}")
+    lines.select("line").write.mode("append").text(path, compression="gzip")
     return read_lines(lines.sparkSession, path)
 
 
@@ -58,6 +60,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def read_checked_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `read_parquet`, but the files must exist, be whole, and have the first column of `schema`."""
+    found = spark.read.option("mergeSchema", True).parquet(path).columns
+    if schema.names[0] not in found:
+        raise ValueError(f"{path} is not the expected table: it has no column {schema.names[0]}")
+    return read_parquet(spark, path, schema)
+
+
 def write_parquet(df: DataFrame, path: str, compression: str = "gzip") -> DataFrame:
     df.write.parquet(path, mode="overwrite", compression=compression)
     return read_parquet(df.sparkSession, path, df.schema)

@@ -111,6 +111,9 @@ EFFECT_REPORT = record(
     **dict.fromkeys(("u", "z", "pvalue", "pvalue_two_sided"), DOUBLE),
 )
 
+NULL_PROFILE = record(columns=TEXT, percent_nan=DOUBLE, n=LONG)
+GENRE_COLUMNS = record(column=TEXT, label=TEXT)
+
 # The fixed columns of a feature file. Every other column is a 0/1 genre indicator.
 FEATURE_TYPES = {
     "row_id": LONG,

@@ -48,10 +48,18 @@ def test_shards_respect_the_cap(spark, as_if_large, tmp_path):
     dump_jobs.reshard_dump(spark, source, f"{tmp_path}/shards", cap=1000)
     texts = [gzip.decompress(path.read_bytes()).decode() for path in (tmp_path / "shards").glob("*.gz")]
     assert_well_packed([text.splitlines() for text in texts], lines, 1000)
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         dump_jobs.reshard_dump(spark, source, f"{tmp_path}/shards")
 
 
+def test_resharding_goes_on_after_a_stop_and_can_be_repeated(spark, tmp_path):
+    source, target = write_shard(tmp_path / "dump", "a.json.gz", *map(str, range(100))), tmp_path / "shards"
+    (target / "_temporary").mkdir(parents=True)
+    first = tuples(dump_jobs.reshard_dump(spark, source, str(target)))
+    assert sorted(int(line) for _, line in first) == list(range(100))
+    assert tuples(dump_jobs.reshard_dump(spark, source, str(target))) == first
+
+
 def test_a_small_dump_is_cut_in_eighths(spark, warehouse):
     lines = [row["line"] for row in run_sql("SELECT line FROM dump_lines", warehouse)]
     shards = {}
@@ -68,6 +76,25 @@ def test_audit_tells_lines_apart(spark):
     assert [row[1:] for row in tuples(dump.audit_lines(numbered(spark, *lines)))] == expected
 
 
+@pytest.mark.parametrize("variants_allow_repeats", ["true", "false"])
+def test_the_last_of_repeated_keys_counts(spark, configure, variants_allow_repeats):
+    configure({"spark.sql.variant.allowDuplicateKeys": variants_allow_repeats})
+    claims = '{"P31":[{"rank":"a","rank":"b","mainsnak":{"datavalue":{"value":{"id":"x","id":"y\\u00e9<"}}}}]}'
+    texts = [f'{{"id":"Q1","claims":{claims}}},', '{"id":"Q0","id":"Q2","labels":{"de":1,"de":2,"en":{"value":"Name"}}}']
+    lines = numbered(spark, *texts, texts[1] + "x", "{'id':'Q3','labels':{'de':1,'de':2}}")
+    parsed = dump.parse_dump(lines)
+    assert tuples(parsed.select("line_no", "verdict", "id")) == tuples(dump.audit_lines(lines).select("line_no", "verdict", "id"))
+    found = dump.all_entities(parsed).select("id", "label", "instance_of")
+    assert tuples(found) == [("Q1", None, ["yé<"]), ("Q2", "Name", None)]
+
+
+def test_members_that_are_not_strings_are_misfits(spark):
+    line = entity_line("Q1", {"nested": 1}, P31=[{"id": {"a": 1}}, {"id": 7}, {"id": "Q5"}])
+    parsed = dump.parse_dump(numbered(spark, line))
+    assert tuples(dump.all_entities(parsed).select("label", "instance_of")) == [(None, ["Q5"])]
+    assert tuples(dump.problems(parsed).select("text")) == [('{"id":7}',), ('{"id":{"a":1}}',)]
+
+
 def test_statements_of_every_shape(spark):
     statements = dump.extract_statements(numbered(spark, MIXED, entity_line("Q2"), MIXED[:-9]))
     assert tuples(statements.drop("line_no", "id")) == [

@@ -6,9 +6,20 @@ from hashlib import md5
 import numpy as np
 import pandas as pd
 import pytest
-
+from pyspark.sql import functions as F
+
+from reelwise.ml.boosting import BoostedTrees
+from reelwise.ml.selection import GridSearch, setting_grid
+from reelwise.plans.models import (
+    candidate_models,
+    feature_names,
+    pca_boosted_trees,
+    rating_examples,
+    validation_predictions,
+)
 from reelwise.queries import models, models_sql, streams
 from reelwise.session import run_together
+from reelwise.sources.tables import read_table
 from tests.examples import column, r2
 from tests.support import by_key, records, run_sql, tuples
 
@@ -19,6 +30,11 @@ def scaled(warehouse):
     return rows.row_id.to_numpy(), np.stack(rows.features), rows.is_validation.to_numpy()
 
 
+@pytest.fixture(scope="module")
+def training_rows(warehouse):
+    return pd.DataFrame(run_sql("FROM movie_features WHERE md5(row_id::VARCHAR) >= '4'", warehouse))
+
+
 @pytest.fixture(scope="module")
 def critic_line_r2(warehouse):
     return {row["feature"]: row["r2"] for row in run_sql(models_sql.SINGLE_FEATURE_LINES, warehouse)}["critic_average"]
@@ -31,7 +47,7 @@ REGRESSORS += [models.svr_regress, models.mlp_regress]
 @pytest.fixture(scope="module")
 def results(spark, warehouse):
     """These queries mostly wait for their passes, so they are run side by side."""
-    slow = [*REGRESSORS, streams.stream_predictions, models.grid_search]
+    slow = [*REGRESSORS, streams.stream_predictions, models.export_boosted_trees, models.compare_models, models.model_study]
     return dict(zip(slow, run_together(spark, [partial(query, spark, warehouse) for query in slow]), strict=True))
 
 
@@ -73,8 +89,8 @@ def test_approximate_neighbours_are_nearly_all_right(spark, warehouse, scaled):
     assert (found[:, :, 3] <= np.sort(distances)[:, 9:10] + 1e-9).mean() > 0.95
 
 
-def test_compared_models_score_as_they_do_alone(spark, warehouse, scaled, critic_line_r2):
-    scores, validates = by_key(models.compare_models(spark, warehouse), "model"), scaled[2]
+def test_compared_models_score_as_they_do_alone(results, warehouse, scaled, critic_line_r2):
+    scores, validates = by_key(results[models.compare_models], "model"), scaled[2]
     assert list(scores) == ["knn_model", "svr_model", "boosted_model", "Decision Tree", "mlp_model"]
     assert {(row["n_train"], row["n_valid"]) for row in scores.values()} == {((~validates).sum(), validates.sum())}
     neighbours = pd.DataFrame(run_sql(models_sql.NEAREST_NEIGHBOUR_PREDICTIONS, warehouse))
@@ -82,12 +98,65 @@ def test_compared_models_score_as_they_do_alone(spark, warehouse, scaled, critic
     assert min(scores[name]["r2"] for name in ("svr_model", "boosted_model", "mlp_model")) > critic_line_r2
 
 
-def test_the_grid_has_one_winner(results, critic_line_r2):
-    grid = pd.DataFrame(records(results[models.grid_search]))
-    assert len(grid.iloc[:, :5].drop_duplicates()) == 48
-    assert (grid.is_best == (grid.index == grid.cv_r2.idxmax())).all()
-    assert (grid.holdout_r2.notna() == grid.is_best).all()
-    assert grid.holdout_r2.max() > critic_line_r2
+def test_the_study_scores_all_seven_models(results, critic_line_r2):
+    scores, alone = (by_key(results[query], "model") for query in (models.model_study, models.compare_models))
+    assert scores.keys() - alone.keys() == {"tuned_boosted", "pca_boosted"}
+    assert all(scores[name]["r2"] == pytest.approx(alone[name]["r2"]) for name in ("knn_model", "boosted_model"))
+    assert all(scores[name]["r2"] > critic_line_r2 for name in scores.keys() - {"knn_model", "Decision Tree"})
+
+
+def test_absolute_loss_beats_the_training_median_in_absolute_error(results, training_rows):
+    _, actual, prediction = np.array(tuples(results[models.absolute_gbt_regress])).T
+    assert np.abs(actual - prediction).mean() < np.abs(actual - training_rows.audience_average.median()).mean()
+
+
+def assured_gain(values, residual, order, slack):
+    """The best gain that survives any shift of its threshold across up to `slack` of all training rows."""
+    inside, ends = ~np.isnan(residual[order]), np.flatnonzero(np.diff(values[order], append=np.inf))
+    rows, excess = inside.cumsum()[ends], np.nancumsum(residual[order] - np.nanmean(residual))[ends]
+    gains = np.full(len(values) + 1, np.inf)
+    gains[0], gains[ends + 1] = 0, excess**2 * inside.sum() / np.maximum(rows * (inside.sum() - rows), 1)
+    return pd.Series(gains).rolling(2 * slack + 1, center=True, min_periods=1).min()[ends + 1].max()
+
+
+def test_exported_trees_replay_exactly_and_split_finely(results, training_rows):
+    nodes = {(row["tree"], row["node"]): row for row in records(results[models.export_boosted_trees])}
+    columns = {name: training_rows[name].to_numpy(float) for name in feature_names(training_rows)}
+    orders = {name: values.argsort() for name, values in columns.items()}
+    residual = (training_rows.audience_average - training_rows.audience_average.mean()).to_numpy()
+    assert {tree for tree, _ in nodes} == set(range(1, 101))
+    for tree in range(1, 101):
+        members, step = {1: np.ones(len(residual), bool)}, np.zeros(len(residual))
+        for number in sorted(node for owner, node in nodes if owner == tree):
+            node, rows, gain = nodes[tree, number], members[number], 0
+            assert (node["n"], node["value"]) == pytest.approx((rows.sum(), residual[rows].mean()), rel=1e-6, abs=1e-9)
+            if node["feature"]:
+                left = columns[node["feature"]] <= node["threshold"]
+                sides = members[2 * number], members[2 * number + 1] = rows & left, rows & ~left
+                gain = residual[rows].var() * rows.sum() - sum(residual[side].var() * side.sum() for side in sides)
+            else:
+                step[rows] = 0.1 * node["value"]
+            assert node["gain"] == pytest.approx(gain, rel=1e-6, abs=1e-9)
+            if number < 8 and tree % 9 == 1:
+                own, slack = np.where(rows, residual, np.nan), len(residual) // 1000
+                assert gain >= max(assured_gain(columns[name], own, orders[name], slack) for name in columns) - 1e-9
+        residual = residual - step
+
+
+def test_validation_targets_never_affect_predictions(spark, small_warehouse):
+    rows = rating_examples(read_table(spark, small_warehouse, "movie_features"))
+    spoiled = rows.withColumn("label", F.expr("if(is_validation, -label * row_id, label)"))
+    brief = setting_grid(loss=["ls", "lad", "huber"], trees=[3])
+    on_components = pca_boosted_trees()
+    on_components.getStages()[-1] = BoostedTrees(brief[0])
+    others = [model for model in candidate_models().values() if not isinstance(model, BoostedTrees)]
+
+    def predictions(model):
+        return [column(validation_predictions(model, table), "prediction") for table in (rows, spoiled)]
+
+    everything = [*others, *map(BoostedTrees, brief), GridSearch(brief), on_components]
+    for plain, changed in run_together(spark, [partial(predictions, model) for model in everything]):
+        assert changed == pytest.approx(plain, rel=1e-6)
 
 
 @pytest.mark.parametrize("query", [models.predict_unrated_movies, models.sparse_credit_model])

@@ -30,6 +30,7 @@ QUERIES_AND_SQL = [
     (dump.dump_problems, dump_sql.PROBLEM_COUNTS),
     (dump.ingest_entities, dump_sql.ALL_ENTITIES),
     (dump.upsert_entities, dump_sql.UPSERTED_ENTITIES),
+    (dump.refresh_catalog, dump_sql.CATALOG_CHANGES),
     (dump.dump_to_catalog, dump_sql.DUMP_CATALOG),
     (dump.dump_to_genre_effects, dump_sql.DUMP_GENRE_EFFECTS),
     (catalog.build_catalog, catalog_sql.CATALOG),
@@ -52,6 +53,7 @@ QUERIES_AND_SQL = [
     (enrichment.cache_merge, enrichment_sql.MERGED_CACHE),
     (enrichment.resume_enrichment, enrichment_sql.CACHE_BY_RUN),
     (enrichment.build_details, enrichment_sql.FILM_DETAILS),
+    (enrichment.enrichment_cycle, enrichment_sql.TITLE_HISTORIES),
     (tags.explode_tags, tags_sql.TAG_ENTRIES),
     (tags.tag_frequencies, tags_sql.TAG_FREQUENCIES),
     (tags.prune_genres_by_share, tags_sql.COMMON_GENRE_LISTS),
@@ -84,6 +86,7 @@ QUERIES_AND_SQL = [
     (statistics.fitted_values, statistics_sql.FITTED_VALUES),
     (statistics.scatter_counts, statistics_sql.SCATTER_COUNTS),
     (statistics.chart_statistics, statistics_sql.CHART_LINES),
+    (analysis.inputs_to_charts, statistics_sql.CHART_FIGURES),
     (models.holdout_split, models_sql.HOLDOUT_SPLIT),
     (models.standardize_features, models_sql.STANDARDIZED_FEATURES),
     (models.baseline_r2, models_sql.SINGLE_FEATURE_LINES),

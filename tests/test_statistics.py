@@ -118,8 +118,8 @@ def test_wide_correlations_survive_shifts_and_scales(spark, as_if_large):
 
 def test_null_profile_counts_nan_but_not_empty_text(spark):
     rows = local_frame(spark, [("", NAN), ("N/A", 1.0), (None, None), ("x", None)], "text string, score double")
-    assert tuples(profiling.null_profile(rows)) == [("score", 75.0), ("text", 25.0)]
-    assert tuples(profiling.null_profile(rows.where("false"))) == [("score", None), ("text", None)]
+    assert tuples(profiling.null_profile(rows)) == [("score", 75.0, 4), ("text", 25.0, 4)]
+    assert tuples(profiling.null_profile(rows.where("false"))) == [("score", None, 0), ("text", None, 0)]
 
 
 def test_coverage_lists_fields_that_are_never_filled(spark):
