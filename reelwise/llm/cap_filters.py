@@ -45,7 +45,8 @@ class ProductCode:
         the height. So each prefix leads to a filter, and the work follows the filters found.
         """
         blocks, choices, _ = self.words.shape
-        scores = [part @ words.T for part, words in zip(np.hsplit(units @ self.rotation, blocks), self.words, strict=True)]
+        parts = np.hsplit(units @ self.rotation, blocks)
+        scores = [part @ words.T for part, words in zip(parts, self.words, strict=True)]
         best = np.array([block.max(axis=1) for block in scores])
         row, direction, missing = np.arange(len(units)), np.zeros(len(units), np.int64), np.full(len(units), height)
         for number, block in enumerate(scores):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.joins import lookup_join
 from reelwise.session import ship_package
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import LoopTable, materialize
 
 EDGES = "node long, root long"
 
@@ -39,11 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     consist of partial minima and salted joins, so no task gathers the neighbours of a hub.
     """
     ship_package(edges.sparkSession)
+    stored = LoopTable()
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract, EDGES))
+        edges = stored.replace(edges.distinct().mapInArrow(_contract, EDGES))
         if _only_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(stored.replace(_large_star(edges)))
 
 
 def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:

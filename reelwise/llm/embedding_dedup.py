@@ -50,7 +50,8 @@ def embedding_groups(
     with probability `recall`, a closer one more surely, and equal vectors always. Vectors that are
     null, empty, zero, or hold a null or non-finite component link with nothing, nor do vectors of
     different lengths. Repeated rows are all returned and link with each other. A row with a null
-    key links too, and its `component_id` is null only if it reaches no other key.
+    key links too, and its `component_id` is null only if it reaches no other key. Other columns are
+    ignored, and an empty table gives an empty result.
 
     A filter that more than `part_rows` vectors pass is spread over several tasks.
     """
@@ -75,11 +76,14 @@ def embedding_groups(
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(reached, "node")
     groups = (
         nodes.join(linked, "node", "left")
-        .selectExpr("digest", "coalesce(links, 0) + copies - 1 AS links", "coalesce(reachable_id, first_id) AS group_id")
+        .withColumn("links", F.zeroifnull("links") + F.col("copies") - 1)
         .where("links > 0")
+        .select("digest", "links", F.coalesce("reachable_id", "first_id").alias("group_id"))
     )
     return lookup_join(rows.select("id", "digest"), materialize(groups), "digest").select(
-        F.col("id").alias(key), F.zeroifnull("links").alias("n_links"), F.coalesce("group_id", "id").alias("component_id")
+        F.col("id").alias(key),
+        F.zeroifnull("links").alias("n_links"),
+        F.coalesce("group_id", "id").alias("component_id"),
     )
 
 
@@ -113,8 +117,8 @@ def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> Iterator[
 
 def _sketch_radius(cosine: float) -> int:
     """How many signs may differ. A random hyperplane parts two vectors with probability angle / pi."""
-    parting = math.acos(cosine) / math.pi
-    chances = [math.comb(_SKETCH_BITS, n) * parting**n * (1 - parting) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS)]
+    parting, bits = math.acos(cosine) / math.pi, _SKETCH_BITS
+    chances = [math.comb(bits, n) * parting**n * (1 - parting) ** (bits - n) for n in range(bits)]
     return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_MISS_RATE))
 
 

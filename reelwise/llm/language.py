@@ -53,12 +53,11 @@ class LanguageModel:
         best = posterior.argmax(axis=1)
         runs = run_offsets(words.text, best)
         first, last = runs[:-1], runs[1:] - 1
+        spans = {"start": words.start[first], "end": words.end[last], "lang": names.take(best[first])}
         return struct_of(
             lang=names.take(np.where(lengths > 0, shares.argmax(axis=1), len(self.languages))),
             score=shares.max(axis=1).clip(0, 1) if len(self.keys) else np.zeros(len(texts)),
-            spans=lists_of(
-                words.text[first], len(texts), start=words.start[first], end=words.end[last], lang=names.take(best[first])
-            ),
+            spans=lists_of(words.text[first], len(texts), **spans),
         )
 
 
@@ -83,8 +82,9 @@ def fit_languages(
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", name: str = "language") -> DataFrame:
-    """Add the struct `name`, replacing a column of that name. Each row is labelled on its own.
+    """Add the struct `name`, replacing a column of that name. Other columns stay as they are.
 
+    Each row is labelled on its own, so repeated rows get equal labels and an empty table stays empty.
     The whole text is one chain, however long. `lang` is the language with the greatest expected
     share of its words, the first in the alphabet on a tie, and `score` is that share. `spans` lists
     the runs of words in one language as code point ranges, end exclusive. A text that is null or

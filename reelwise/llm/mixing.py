@@ -30,7 +30,10 @@ _LEAST_OWN_WEIGHT = 16
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
     sequence(0, period - 1),
-    named_struct('served', transform(lanes, lane -> 0L), 'turns', cast(array() AS array<struct<lane: int, turn: long>>)),
+    named_struct(
+        'served', transform(lanes, lane -> 0L),
+        'turns', cast(array() AS array<struct<lane: int, turn: long>>)
+    ),
     (state, now) -> transform(
         array(array_min(transform(lanes, (lane, n) -> if(
             state.served[n] * period div lane.weight <= now,
@@ -99,6 +102,7 @@ def pfair_mix(
     in the alphabet. The fields are `lane` (the source that the row counts for), its `share`, `block`,
     `release`, `deadline`, `slot`, and `in_mixture`, which holds until the first source runs out.
     Later rows are the surplus. Rows without a positive weight have no slot and are not in the mixture.
+    Texts and all other columns are carried along unread, and an empty table stays empty.
     """
     lane, offset, turn = map(private_name, ("lane", "offset", "turn"))
     weights = _checked(weights)

@@ -58,7 +58,8 @@ def token_pieces(
 
     Only a document beyond `capacity` is cut, into full pieces after a first that may be shorter.
     `ids` holds little-endian 32-bit numbers. A null or empty text is the end id alone. Repeated rows
-    and rows with a null key each get their pieces. Only the submitting machine needs the file.
+    and rows with a null key each get their pieces. Other columns are ignored, and an empty table gives
+    no pieces. Only the submitting machine needs the tokenizer's file.
     """
     ship_package(docs.sparkSession)
     texts = spread(docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text")))
@@ -72,7 +73,8 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 100_000, exch
 
     Rows need a `length` from 1 to `capacity`, or the job fails. Of equally long rows the earlier is
     placed first, and repeated rows are all placed. There are up to `exchanges` rounds of repacking,
-    as long as they save sequences; none ever adds one.
+    as long as they save sequences; none ever adds one. Other columns stay as they are, and no pieces
+    give no sequences.
     """
     if capacity < 1 or not 0 < partition_pieces <= 2 ** (_SEQUENCE_BITS - 1):
         raise ValueError(f"the capacity must be positive, and a partition at most {2 ** (_SEQUENCE_BITS - 1)} pieces")
@@ -97,9 +99,10 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 100_000, exch
     places = reduce(DataFrame.union, settled, placed)
     # What a partition with a gap has kept are full sequences, and nothing can beat those.
     bound = F.when(F.bool_and("filled"), F.count("*")).otherwise(F.max("bound"))
+    sequence_starts = places.where("offset = 0")
     return Packing(
         numbered.join(places.select(F.col("row").alias(row), "sequence_id", "offset"), row).drop(row),
-        places.where("offset = 0").groupBy("partition").agg(F.count("*").alias("sequences"), bound.alias("lower_bound")),
+        sequence_starts.groupBy("partition").agg(F.count("*").alias("sequences"), bound.alias("lower_bound")),
     )
 
 

@@ -90,8 +90,9 @@ def with_pii(docs: DataFrame, model: PiiModel, text: str = "text", name: str = "
     """Add the list `name` of spans in the whole text, replacing a column of that name.
 
     A span has a `kind`, a range of code points with the `end` exclusive, whether a `base` rule found
-    it, and a `score`. Spans of different kinds may overlap. A null or empty text has none, and each
-    row is searched on its own.
+    it, and a `score`. Spans of different kinds may overlap; those with one start are in the order
+    of `KINDS`. A text of any length is searched to its end, and a null or empty one has no spans.
+    Repeated rows get equal spans, other columns stay as they are, and an empty table stays empty.
     """
     return docs.withColumn(name, map_texts(docs, text, lambda texts: pa.array(model.find(texts)), _SPANS))
 
@@ -106,7 +107,8 @@ def redact_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFram
 
 def soft_labels(votes: np.ndarray, reliability: np.ndarray) -> np.ndarray:
     """The chance that a span is personal, from even odds, if labelers err independently of each other."""
-    return np.where(votes.any(axis=1), _logistic(votes @ np.log(reliability / (1 - reliability))), _CHANCE_WITHOUT_VOTES)
+    log_odds = votes @ np.log(reliability / (1 - reliability))
+    return np.where(votes.any(axis=1), _logistic(log_odds), _CHANCE_WITHOUT_VOTES)
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -65,7 +65,9 @@ _CUES = {
 }
 
 # Words that announce numbers and codes which belong to things, not to people.
-_IMPERSONAL_CUES = _word_set("build checksum commit doi ean hash invoice isbn md order part serial sha sku ticket version")
+_IMPERSONAL_CUES = _word_set(
+    "build checksum commit doi ean hash invoice isbn md order part serial sha sku ticket version"
+)
 
 # Spans of the base rules are judged like the candidates that they resemble.
 _JUDGED_AS = {"email": "mailbox", "phone": "telephone", "card": "account"}

@@ -92,7 +92,7 @@ BASE_RULES = (
 
 _AT, _DOT = r" ?[\[({](?:at|AT)[\])}] ?", r"(?: ?[\[({](?:dot|DOT)[\])}] ?| (?:dot|DOT) )"
 _NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
-_SECRET_NAMES = "password|passwd|passphrase|pwd|secret|token|key"
+_SECRET_FIELD = "(?i:password|passwd|passphrase|pwd|secret|token|key)[\"']? ?[=:]"
 
 CANDIDATE_RULES = (
     Rule(
@@ -113,7 +113,7 @@ CANDIDATE_RULES = (
     ),
     Rule("identity", "[0-9]-[0-9]{2}-[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     Rule("secret", "[0-9][A-Za-z]|[A-Za-z][0-9]|[A-Z]{16}", r"\b(?=\w*?[0-9]|[A-Z]{16})(?=\w*?[A-Za-z])\w{16,}+"),
-    Rule("secret", f"(?i:{_SECRET_NAMES})[\"']? ?[=:]", rf"(?i:{_SECRET_NAMES})[\"']? ?[=:] ?[\"']?([^\s\"']{{5,200}}\w)"),
+    Rule("secret", _SECRET_FIELD, rf"{_SECRET_FIELD} ?[\"']?([^\s\"']{{5,200}}\w)"),
     Rule("person", f"{_NAME} {_NAME}", rf"\b(?=({_NAME} {_NAME}\b)){_NAME}"),
     Rule("address", f"[0-9] {_NAME} [A-Z]", rf"\b[0-9]{{1,5}}(?: {_NAME}){{2,3}}\b"),
 )

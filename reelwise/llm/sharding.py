@@ -48,7 +48,8 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", order: str |
 
     Rows of equal or null key share a shard, and repeated rows get consecutive slots. Slots follow a
     fixed shuffle of the `order` column, by default the key. If many rows share a key, such as a
-    host, name a row id there: then even one shard is numbered by many tasks.
+    host, name a row id there: then even one shard is numbered by many tasks. Texts and all other
+    columns are carried along unread, and an empty table stays empty.
     """
     shard, slot = private_name("shard"), private_name("slot")
     placed = with_offset(df.withColumn(shard, shard_of(df, key, shards)), shard, order or key, F.lit(1), slot)

@@ -42,7 +42,10 @@ def simhash_groups(
     Fingerprints link if they differ in at most `radius` bits. A text with fewer words than a
     shingle is one shingle; one without words, or null, has fingerprint 0 and links like any other.
     Repeated rows are all returned. A row with a null key links too, and its `component_id` is null
-    only if it reaches no other key. A bucket beyond `part_rows` is spread over several tasks.
+    only if it reaches no other key. All shingles of a text count, however long it is, and a bit on
+    which they tie is 0. Other columns are ignored, and an empty table gives an empty result.
+
+    A bucket beyond `part_rows` is spread over several tasks.
     """
     if shingle_words < 1 or not 0 <= radius < BITS:
         raise ValueError(f"a shingle needs a word, and the radius must be from 0 to {BITS - 1}")

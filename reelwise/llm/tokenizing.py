@@ -64,7 +64,8 @@ class Encoder:
         # Frequent chunks come early, so it is the later entries that make room.
         if len(self._chunks) > _MAX_REMEMBERED or len(self._ids) > _MAX_REMEMBERED_IDS:
             kept = min(_MAX_REMEMBERED // 2, np.searchsorted(self._ends, _MAX_REMEMBERED_IDS // 2) - 1)
-            self._chunks, self._ends, self._ids = self._chunks[:kept], self._ends[: kept + 1], self._ids[: self._ends[kept]]
+            self._chunks, self._ends = self._chunks[:kept], self._ends[: kept + 1]
+            self._ids = self._ids[: self._ends[-1]]
         known = len(self._chunks)
         coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
         new = coded.dictionary[known:]

@@ -40,6 +40,7 @@ def top_k_search(
     does not fit a long is an error. Ties go to the smaller key. Keys are integers, and a query does
     not find its own. Rows with a null key or vector, or a null or non-finite component, take no part.
     A repeated key counts once, with its least vector. A shorter vector is filled up with zeros.
+    Other columns are ignored, and without queries or candidates the result is empty.
 
     A task holds one block of queries and one of candidates, each of about `block_values` numbers.
     """

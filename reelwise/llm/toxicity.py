@@ -72,8 +72,9 @@ def fit_toxicity(
 def with_toxicity(
     docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add the struct `name`, replacing a column of that name. Each row is scored on its own.
+    """Add the struct `name`, replacing a column of that name. Other columns stay as they are.
 
+    Each row is scored on its own, so repeated rows get equal scores and an empty table stays empty.
     `score` is the probability that the whole text, however long, is toxic. `sentences` lists those
     whose own score reaches `threshold`, as code point ranges from first to last word, end
     exclusive. A null or empty text has no sentences and the least score, 0.005.
@@ -127,5 +128,5 @@ def _suspicious(words: Words, toxic: np.ndarray, owners: np.ndarray, all_keys: n
     keys, column = np.unique(all_keys, return_inverse=True)
     by_word = Incidence(column, owners, (len(keys), len(words.vocabulary)))
     in_toxic, in_clean = words.entry[toxic[words.text]], words.entry[~toxic[words.text]]
-    there, elsewhere = (by_word @ np.bincount(entries, minlength=len(words.vocabulary)) for entries in (in_toxic, in_clean))
+    there, elsewhere = (by_word @ np.bincount(seen, minlength=len(words.vocabulary)) for seen in (in_toxic, in_clean))
     return keys[(there > 1) & (there * len(in_clean) >= _MIN_LIFT * (elsewhere + 0.5) * len(in_toxic))]

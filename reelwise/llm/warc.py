@@ -65,8 +65,9 @@ def write_warc(
     null url is 'about:blank', and characters that a header cannot hold are percent-encoded.
 
     A shard takes about `shard_bytes` of pages, or more if that would make over `MAX_SHARDS`. A file
-    exceeds `file_bytes` only if it holds a single page. No pages give an empty manifest.
-    A write that was interrupted can be repeated, but a finished archive is never replaced.
+    exceeds `file_bytes` only if it holds a single page. Other columns are ignored, and no pages give
+    an empty manifest. A write that was interrupted can be repeated, but a finished archive is never
+    replaced.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -133,8 +134,8 @@ class _OpenFile:
         digest = self._hash.hexdigest()
         name = f"{self._stem}-{digest[:12]}.warc.gz"
         self._system.move(self._path, f"{self._folder}/{name}")
-        span = {"first_id": self._first.page_id, "last_id": self._last.page_id}
-        return {"file": name, "shard": self._shard, "records": self._records, **span, "bytes": self.size, "sha256": digest}
+        content = {"records": self._records, "first_id": self._first.page_id, "last_id": self._last.page_id}
+        return {"file": name, "shard": self._shard, **content, "bytes": self.size, "sha256": digest}
 
     def _write(self, member: bytes) -> None:
         self._stream.write(member)
@@ -162,7 +163,9 @@ def _range_of(first_ids: list[int]) -> Column:
     return F.aggregate(strides, F.lit(0).cast("long"), advance).cast("int")
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for some in slices(len(batch), _ROWS_AT_ONCE) for row in batch[some].to_pylist())
     for shard, pages in groupby(rows, itemgetter("shard")):
         finished, file = [], None

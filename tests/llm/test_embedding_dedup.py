@@ -57,7 +57,8 @@ def test_groups_equal_brute_force_with_a_crowd_of_near_copies(spark, as_if_large
 def test_odd_vectors_and_keys(spark):
     lonely = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.nan], [np.inf, 1.0]]
     vectors = [*lonely, [1.0, 1.0, 0.0], [1.0, 1.0], [1.0, 1.0], [1e200, 1e200], [1e-200, 1e-200], [-1.0, 5.0]]
-    table = with_clashes(embeddings(spark, vectors, [*range(10), 11, 11, 10, None, None]), "vector", "digest", "n_links")
+    ids = [*range(10), 11, 11, 10, None, None]
+    table = with_clashes(embeddings(spark, vectors, ids), "vector", "digest", "n_links")
     linked = [(10, 3, 10), (11, 3, 10), (11, 3, 10)]
     assert tuples(embedding_groups(table)) == [(None, 0, None), (None, 3, 10), *((n, 0, n) for n in range(10)), *linked]
 

@@ -22,7 +22,8 @@ SYLLABLES = {"aa": "ba de ki lo na", "bb": "sch ung ör pf na", "cc": "жа ди
 def model(spark):
     random = np.random.default_rng(0)
     rows = [(prose(random, 80, syllables), lang) for lang, syllables in SYLLABLES.items() for _ in range(20)]
-    return fit_languages(local_frame(spark, [*rows, rows[0], (None, "aa"), ("", "aa"), ("ba", None)], "text string, lang string"))
+    rows += [rows[0], (None, "aa"), ("", "aa"), ("ba", None)]
+    return fit_languages(local_frame(spark, rows, "text string, lang string"))
 
 
 @settings(deadline=None)
@@ -54,7 +55,8 @@ def test_switches_are_found_and_shared_words_follow_their_neighbours(spark, mode
     parts = ["bade kilo na loba deki", "schung örpf na ungör pfsch", "жади локу кужа"]
     text = ", ".join(parts)
     (row,) = records(with_language(documents(spark, [text]), model).select("language.*"))
-    assert [(text[span["start"] : span["end"]], span["lang"]) for span in row["spans"]] == list(zip(parts, SYLLABLES, strict=True))
+    runs = [(text[span["start"] : span["end"]], span["lang"]) for span in row["spans"]]
+    assert runs == list(zip(parts, SYLLABLES, strict=True))
     assert row["score"] == pytest.approx(5 / 13, abs=0.02)
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
@@ -79,6 +81,7 @@ def test_a_model_without_examples_knows_no_language(spark):
 
 def test_held_out_accuracy(spark, warehouse):
     found = by_key(document_languages(spark, warehouse), "doc_id")
-    truth = [row for row in run_sql("SELECT doc_id, lang FROM documents", warehouse) if found[row["doc_id"]]["held_out"]]
+    labelled = run_sql("SELECT doc_id, lang FROM documents", warehouse)
+    truth = [row for row in labelled if found[row["doc_id"]]["held_out"]]
     assert len(truth) > 200
     assert np.mean([found[row["doc_id"]]["lang_pred"] == row["lang"] for row in truth]) > 0.98

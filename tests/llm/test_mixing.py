@@ -43,7 +43,7 @@ def assert_fair(rows):
         assert all(abs(served[lane] - share * slots) < 1 for lane, share in shares.items())
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 2}, {"a": 17, "b": 1, "c": 1, "d": 1, "e": 1, "f": 2}, {"a": 1}])
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 2}, dict.fromkeys("bcdef", 1) | {"a": 17}, {"a": 1}])
 def test_slots_equal_a_plain_schedule(spark, as_if_large, weights):
     sizes = {name: 200 if name == "a" else 45 for name in weights}
     scheduled = pfair_mix(corpus(spark, sizes), fixed_weights(spark, weights))
@@ -59,11 +59,14 @@ def test_tempered_weights_cut_the_hot_source_and_pool_the_tiny_ones(spark):
     assert tuples(weights) == [(None, 3), ("cool", 200), ("hot", 2_322), ("warm", 200)]
     rows = mixture(pfair_mix(docs, weights))
     assert_fair(rows)
-    assert Counter(row["lane"] for row in rows) == pytest.approx({"hot": 4_644, "warm": 400, "cool": 400, None: 6}, rel=0.01)
+    drawn = Counter(row["lane"] for row in rows)
+    assert drawn == pytest.approx({"hot": 4_644, "warm": 400, "cool": 400, None: 6}, rel=0.01)
 
 
 def test_blocks_of_a_size_column(spark):
-    docs = spark.range(400).selectExpr("id AS doc_id", "if(id < 100, 'long', 'short') AS source", "if(id < 100, 20, 5) AS n")
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "if(id < 100, 'long', 'short') AS source", "if(id < 100, 20, 5) AS n"
+    )
     stream = mixed_stream(docs, fixed_weights(spark, {"long": 0.25, "short": 0.75}), size="n", block_size=20)
     assert tuples(stream.groupBy("source").sum("n")) == [("long", 500), ("short", 1_500)]
     assert [row["source"] for row in records(stream)[:13]].count("long") == 1

@@ -38,7 +38,8 @@ def test_held_out_labels_and_sources_do_not_reach_the_models(spark, small_wareho
     flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(table_path(str(tmp_path), "labels"))
     for query in (queries.document_languages, queries.toxicity_scores):
-        plain, changed = (query(spark, folder).withColumn("score", F.round("score", 9)) for folder in (small_warehouse, str(tmp_path)))
+        results = (query(spark, folder) for folder in (small_warehouse, str(tmp_path)))
+        plain, changed = (result.withColumn("score", F.round("score", 9)) for result in results)
         assert tuples(plain) == tuples(changed)
         assert plain.where(F.col("held_out") != held_out).isEmpty()
 
@@ -58,7 +59,8 @@ def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, warehouse):
     }
     rows = [(key, text, None, None, None) for key, text in planted.items()]
     rows += [(n, prose(random, 40), "en", "flood", 0) for n in range(10_000, 10_600)]
-    docs = with_clashes(read_table(spark, warehouse, "documents").union(local_frame(spark, [*rows, rows[4]], DOCUMENTS)))
+    added = local_frame(spark, [*rows, rows[4]], DOCUMENTS)
+    docs = with_clashes(read_table(spark, warehouse, "documents").union(added))
     columns, outputs = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(docs := materialize(stage(spark, docs, warehouse)))
@@ -68,7 +70,8 @@ def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, warehouse):
     distinct, masked, mixed = (by_key(output, "doc_id") for output in outputs[1:4])
     assert {key for key in distinct if key < 0} == {-7, -5, -3}
     assert masked.keys() == distinct.keys() and masked[-5]["text"].endswith(" [EMAIL]")
-    assert all(masked[key]["text"] == row["text"] or re.search("[0-9@]|AKIA", row["text"]) for key, row in distinct.items())
+    rewritten = [row["text"] for key, row in distinct.items() if masked[key]["text"] != row["text"]]
+    assert all(re.search("[0-9@]|AKIA", text) for text in rewritten)
     assert all(row["n_chars"] == len(row["text"]) for row in masked.values())
     lost = Counter(row["source"] for key, row in masked.items() if mixed.get(key) != row)
     assert list(lost) == ["flood"] and 300 < lost["flood"] < 450
