@@ -48,7 +48,8 @@ def test_groups_equal_brute_force_with_crowded_buckets(spark, radius):
 
 def test_odd_texts(spark, as_if_large):
     long_text = "one two three four " * 40_000
-    texts = [None, "", " \t\n", "Word", "word ", "two words", "É a b", "é a b", "a b\x1cc d", "a\x0bb\x0cc\rd", long_text]
+    texts = [None, "", " \t\n", "Word", "word ", "two words", "É a b", "é a b"]
+    texts += ["a\u00a0b\x1cc d", "a\x0bb\x0cc\rd", long_text]
     found = tuples(simhash_groups(with_clashes(documents(spark, texts), "fingerprint", "component_id")))
     assert found == plain_groups(range(len(texts)), texts, 2)
     assert [group for *_, group in found] == [0, 0, 0, 3, 3, 5, 6, 7, 8, 9, 10]

@@ -22,7 +22,8 @@ def model(spark):
         for guilty in random.integers(0, 8, 2 if number % 4 == 0 else 0):
             sentences[guilty] += f" {random.choice(INSULTS)}"
         rows.append((". ".join(sentences), int(number % 4 == 0)))
-    return fit_toxicity(local_frame(spark, [*rows, rows[0], (None, 1), ("", 1), ("zorgish", None)], "text string, toxic int"))
+    rows += [rows[0], (None, 1), ("", 1), ("zorgish", None)]
+    return fit_toxicity(local_frame(spark, rows, "text string, toxic int"))
 
 
 def test_document_labels_suffice_to_locate_the_sentences(spark, model):

@@ -82,7 +82,8 @@ def test_damage_is_noticed(spark, tmp_path):
 
 
 def test_odd_pages(spark, tmp_path):
-    short, enough, huge, trap = "é" * 49 + "x", "é" * 50, "long " * 600_000, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    short, enough, huge = "é" * 49 + "x", "é" * 50, "long " * 600_000
+    trap = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     rows = [(1, None, None), (2, "", ""), (3, "a", short), (4, "a", short), (5, "a", enough), (5, "a", enough)]
     rows += [(6, "a", enough), (7, "http://x/é b\r\nWARC-Type: x", trap), (None, "a", huge), (-8, "a", huge)]
     pages = with_clashes(local_frame(spark, rows, PAGES), "digest", "payload", "shard")
