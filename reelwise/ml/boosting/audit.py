@@ -33,7 +33,8 @@ def node_table(model: TreeEnsemble, train: DataFrame, names: Sequence[str]) -> D
 
 def gain_shares(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's number of `splits`, their `gain`, and its `share` of all gain, greatest first."""
-    used = nodes.dropna(subset="feature").groupBy("feature").agg(F.count("*").alias("splits"), F.sum("gain").alias("gain"))
+    by_feature = nodes.dropna(subset="feature").groupBy("feature")
+    used = by_feature.agg(F.count("*").alias("splits"), F.sum("gain").alias("gain"))
     gains = with_empty_groups(used, ["feature"], ([name] for name in names), ["splits", "gain"])
     shares = with_totals(gains, nodes.agg(F.sum("gain").alias("total")))
     return shares.selectExpr(*gains.columns, "try_divide(gain, total) AS share").orderBy(F.desc("gain"), "feature")

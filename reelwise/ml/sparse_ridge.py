@@ -69,7 +69,7 @@ class SparseRidge(Learner):
             if new_size <= goal:
                 break
         else:
-            warnings.warn(f"the weights had not converged after {self.max_steps} steps", ConvergenceWarning, stacklevel=2)
+            warnings.warn(f"no convergence after {self.max_steps} steps", ConvergenceWarning, stacklevel=2)
         return state
 
     def _with_product(self, state: DataFrame, links: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from reelwise.functions.distributions import normal_upper_tail
 from reelwise.operators.frames import stack_measures
 from reelwise.operators.joins import lookup_join, with_empty_groups, with_totals
 from reelwise.operators.ranking import with_least_from_here, with_running_total
-from reelwise.operators.tags import explode_distinct_tags
+from reelwise.operators.tags import explode_distinct_tags, frequent_tags
 from reelwise.sources.scratch import materialize
 
 MEAN_COLUMNS = ("n_with", "n_without", "mean_with", "mean_without", "difference")
@@ -66,6 +66,15 @@ def tag_effects(df: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
     return _rank_test(counts.where(~is_population), population, ["field", "tag"])
 
 
+def frequent_tag_effects(df: DataFrame, column: str, value: str, min_count: int) -> DataFrame:
+    """Test every `tag` that has at least `min_count` entries, among the rows that have such a tag."""
+    rows = materialize(df.selectExpr("monotonically_increasing_id() AS row", f"double({value}) AS value", column))
+    entries = rows.dropna(subset=["value"]).select("row", "value", F.explode(F.array_distinct(column)).alias("tag"))
+    kept = lookup_join(entries, frequent_tags(rows, column, min_count), "tag", "left_semi")
+    tagged = kept.groupBy("tag", "value").agg(F.count("*").alias("n"))
+    return _rank_test(materialize(tagged), kept.groupBy("value").agg(F.count_distinct("row").alias("n")), ["tag"])
+
+
 def mann_whitney(df: DataFrame, flag: str, measures: Sequence[str]) -> DataFrame:
     """One test per `measure`, of the rows where `flag` is true against those where it is false."""
     counts = materialize(

@@ -33,8 +33,12 @@ def approx_distinct_per_tag(df: DataFrame, column: str, members: Mapping[str, st
     entries = explode_tags(tagged, ["group"], [_ROWS, *members.values()])
     # The sketch would skip empty texts, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("tag"), _DISTINCT_SKETCH_BITS)
-    per_field = entries.groupBy("group", "field").agg(
-        F.count("*").alias("n"), F.hll_sketch_estimate(sketch).alias("estimate")
+    per_field = (
+        entries.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group", "field", "merge_group")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .groupBy("group", "field")
+        .agg(F.sum("n").alias("n"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
     )
 
     def of_field(field: str, figure: str) -> Column:

@@ -113,6 +113,11 @@ def prune_tags_by_share(df: DataFrame, column: str, min_percent: float) -> DataF
     return pruned.where(F.size(column) > 0)
 
 
+def frequent_tags(df: DataFrame, column: str, min_count: int) -> DataFrame:
+    """Every `tag` with at least `min_count` entries, written down so that joins know how many there are."""
+    return materialize(tag_counts(df, column).where(F.col("n_entries") >= min_count).select("tag"))
+
+
 def prune_tags_by_count(
     df: DataFrame, keys: Sequence[str], column: str, min_count: int
 ) -> DataFrame:
@@ -121,8 +126,7 @@ def prune_tags_by_count(
     Any number of tags can qualify, so they are joined instead of collected. The result has the
     pruned list and the `keys`, which must identify a row.
     """
-    frequent = materialize(tag_counts(df, column).where(F.col("n_entries") >= min_count).select("tag"))
-    kept = lookup_join(explode_tags(df, keys, [column]), frequent, "tag", "left_semi")
+    kept = lookup_join(explode_tags(df, keys, [column]), frequent_tags(df, column, min_count), "tag", "left_semi")
     return collect_tags(kept, keys, [column])
 
 

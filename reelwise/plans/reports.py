@@ -13,7 +13,6 @@ from reelwise.operators import effects
 from reelwise.operators.frames import nan_to_null, stack
 from reelwise.operators.hierarchy import links_above, roll_up, transitive_closure
 from reelwise.operators.regression import line_fit
-from reelwise.operators.tags import prune_tags_by_count
 from reelwise.plans.analysis import DEFAULTS, fill_defaults, with_scores
 from reelwise.plans.catalog import is_title
 from reelwise.sources.schemas import SCORES
@@ -54,9 +53,7 @@ def credit_effects(
     The stand-in for unknown credits counts as a person, unless it is listed in `exclude`.
     """
     people = F.filter(column, lambda person: ~person.isin(*exclude)) if exclude else F.col(column)
-    rows = materialize(analysis.select(F.monotonically_increasing_id().alias("row"), RATING, people.alias(column)))
-    population = prune_tags_by_count(rows, ["row", RATING], column, min_credits)
-    return effects.tag_effects(population, [column], RATING).drop("field")
+    return effects.frequent_tag_effects(analysis.withColumn(column, people), column, RATING, min_credits)
 
 
 def origin_means(movies: DataFrame, ratings: DataFrame) -> DataFrame:

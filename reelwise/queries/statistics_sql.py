@@ -182,7 +182,8 @@ SCATTER_COUNTS = f"SELECT *, count(*) AS n FROM ({_CHART_POINTS}) GROUP BY ALL"
 
 CHART_FIGURES = f"""
 WITH movie_features AS MATERIALIZED (SELECT row_number() OVER () AS film, * FROM ({FEATURE_TABLE})),
-genre_names AS (SELECT list(DISTINCT tag ORDER BY tag) AS names FROM (SELECT unnest(genre_label) AS tag FROM ({ANALYSIS_TABLE}))),
+genre_names AS (
+    SELECT list(DISTINCT tag ORDER BY tag) AS names FROM (SELECT unnest(genre_label) AS tag FROM ({ANALYSIS_TABLE}))),
 cells AS MATERIALIZED (
     FROM (SELECT film, COLUMNS(* EXCLUDE (film, wikidata_id, genre_flags))::DOUBLE FROM movie_features)
     UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE film)))

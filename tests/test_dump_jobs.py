@@ -80,10 +80,11 @@ def test_audit_tells_lines_apart(spark):
 def test_the_last_of_repeated_keys_counts(spark, configure, variants_allow_repeats):
     configure({"spark.sql.variant.allowDuplicateKeys": variants_allow_repeats})
     claims = '{"P31":[{"rank":"a","rank":"b","mainsnak":{"datavalue":{"value":{"id":"x","id":"y\\u00e9<"}}}}]}'
-    texts = [f'{{"id":"Q1","claims":{claims}}},', '{"id":"Q0","id":"Q2","labels":{"de":1,"de":2,"en":{"value":"Name"}}}']
-    lines = numbered(spark, *texts, texts[1] + "x", "{'id':'Q3','labels':{'de':1,'de':2}}")
-    parsed = dump.parse_dump(lines)
-    assert tuples(parsed.select("line_no", "verdict", "id")) == tuples(dump.audit_lines(lines).select("line_no", "verdict", "id"))
+    labelled = '{"id":"Q0","id":"Q2","labels":{"de":1,"de":2,"en":{"value":"Name"}}}'
+    broken = [labelled + "x", labelled.replace('"', "'")]
+    lines = numbered(spark, f'{{"id":"Q1","claims":{claims}}},', labelled, *broken)
+    parsed, shown = dump.parse_dump(lines), ("line_no", "verdict", "id")
+    assert tuples(parsed.select(*shown)) == tuples(dump.audit_lines(lines).select(*shown))
     found = dump.all_entities(parsed).select("id", "label", "instance_of")
     assert tuples(found) == [("Q1", None, ["yé<"]), ("Q2", "Name", None)]
 

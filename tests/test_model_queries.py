@@ -47,7 +47,8 @@ REGRESSORS += [models.svr_regress, models.mlp_regress]
 @pytest.fixture(scope="module")
 def results(spark, warehouse):
     """These queries mostly wait for their passes, so they are run side by side."""
-    slow = [*REGRESSORS, streams.stream_predictions, models.export_boosted_trees, models.compare_models, models.model_study]
+    slow = [*REGRESSORS, streams.stream_predictions, models.export_boosted_trees]
+    slow += [models.compare_models, models.model_study]
     return dict(zip(slow, run_together(spark, [partial(query, spark, warehouse) for query in slow]), strict=True))
 
 
