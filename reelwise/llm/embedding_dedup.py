@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found by joining vectors on the spherical-cap filters that they pass.
 
-Equal vectors are merged first. The others meet twice. At first only 16-byte sign sketches travel
-to every filter, which shows who may have a partner there. Only those vectors then travel, and are
-compared exactly. A task counts links and passes on a spanning forest, so pairs are never rows.
+Equal vectors are merged first, and the links within a flood of near copies are counted outright.
+All other pairs meet twice. At first only 16-byte sign sketches travel to every filter, which shows
+who may have a partner there. Only those vectors then travel, and are compared exactly. A task counts
+links and passes on a spanning forest, so pairs are never rows.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from reelwise.llm.arrays import expand, offsets_of
 from reelwise.llm.bit_planes import BITS, from_bits
 from reelwise.llm.cap_filters import CapFilters
+from reelwise.llm.cliques import Hubs, links_in_cliques
 from reelwise.llm.components import smallest_reachable, stars
 from reelwise.llm.tiles import map_tiles
 from reelwise.llm.vectors import is_finite, to_matrix, unit_rows
@@ -33,6 +35,7 @@ _SKETCH = ("sketch_low", "sketch_high")
 _SKETCH_BITS = BITS * len(_SKETCH)
 _SKETCH_MISS_RATE = 1e-6
 _DECODED_AT_ONCE = 2_048
+_DECODED = "node long, copies long, clique int, sketch_low long, sketch_high long, filters array<long>"
 
 
 def embedding_groups(
@@ -89,30 +92,31 @@ def embedding_groups(
 
 def _verified_links(nodes: DataFrame, filters: CapFilters, cosine: float, part_rows: int) -> DataFrame:
     """Rows of a `node`, some of its `links` counted with their copies, and a `root` that it reaches."""
-    decoded = nodes.select("node", "vector").mapInArrow(
-        partial(_decode, filters=filters), "node long, sketch_low long, sketch_high long, filters array<long>"
-    )
-    sketches = materialize(decoded).select("node", *_SKETCH, F.explode("filters").alias("bucket"))
+    decode = partial(_decode, filters=filters, hubs=Hubs.find(nodes, filters.width, cosine))
+    decoded = materialize(nodes.select("node", "copies", "vector").mapInArrow(decode, _DECODED))
+    sketches = decoded.select("node", "clique", *_SKETCH, F.explode("filters").alias("bucket"))
     screen = partial(_screen, radius=_sketch_radius(cosine))
-    sightings = map_tiles(sketches, screen, "node long, bucket long, company long", part_rows)
+    sightings = map_tiles(sketches, screen, "node long, clique int, bucket long, company long", part_rows)
     # Of the filters in which a vector sees the same company, the first will do. Its partners go there too.
-    meetings = sightings.groupBy("node", "company").agg(F.min("bucket").alias("bucket"))
-    suspects = materialize(meetings.groupBy("node").agg(F.collect_set("bucket").alias("filters")).join(nodes, "node"))
-    members = suspects.withColumn("bucket", F.explode("filters")).selectExpr(
-        "bucket", "node", "copies", "vector", "filter(filters, other -> other < bucket) AS earlier"
+    meetings = sightings.groupBy("node", "clique", "company").agg(F.min("bucket").alias("bucket"))
+    suspects = meetings.groupBy("node", "clique").agg(F.collect_set("bucket").alias("filters")).join(nodes, "node")
+    members = materialize(suspects).withColumn("bucket", F.explode("filters")).selectExpr(
+        "bucket", "node", "clique", "copies", "vector", "filter(filters, other -> other < bucket) AS earlier"
     )
     verify = partial(_verify, width=filters.width, cosine=cosine)
-    return map_tiles(members, verify, "node long, links long, root long", part_rows)
+    return map_tiles(members, verify, "node long, links long, root long", part_rows).union(links_in_cliques(decoded))
 
 
-def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters, hubs: Hubs) -> Iterator[pa.RecordBatch]:
     hyperplanes = np.random.default_rng(filters.seed).standard_normal((filters.width, _SKETCH_BITS))
     for nodes in (batch[some] for batch in batches for some in slices(len(batch), _DECODED_AT_ONCE)):
         units = unit_rows(to_matrix(nodes["vector"], filters.width))
         sketch = from_bits((units @ hyperplanes > 0).reshape(len(units), -1, BITS)).astype(np.int64)
         row, passed = filters.passing(units)
         lists = pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=len(units))).astype(np.int32), passed)
-        yield pa.record_batch([nodes["node"], *sketch.T, lists], names=["node", *_SKETCH, "filters"])
+        clique = hubs.clique_of(units, nodes["vector"].value_lengths().to_numpy())
+        columns = [nodes["node"], nodes["copies"], clique, *sketch.T, lists]
+        yield pa.record_batch(columns, names=["node", "copies", "clique", *_SKETCH, "filters"])
 
 
 def _sketch_radius(cosine: float) -> int:
@@ -126,13 +130,14 @@ def _screen(members: pa.Table, offsets: np.ndarray, radius: int) -> list[pa.Reco
     """The members whose sketch is near that of others in their tile, with a checksum of that `company`."""
     sketch = [members[name].to_numpy().view(np.uint64) for name in _SKETCH]
     tile_end, badge = np.repeat(offsets[1:], np.diff(offsets)), hash_array(members["node"].to_numpy()) | 1
-    company, left = np.zeros(len(members), np.uint64), np.arange(len(members))
+    company, left, clique = np.zeros(len(members), np.uint64), np.arange(len(members)), _cliques(members)
     for gap in range(1, np.diff(offsets).max()):
         left = left[left + gap < tile_end[left]]
         near = left[sum(np.bitwise_count(word[left] ^ word[left + gap]) for word in sketch) <= radius]
+        near = near[clique[near] != clique[near + gap]]
         company[near] += badge[near + gap]
         company[near + gap] += badge[near]
-    seen = members.select(["node", "bucket"]).append_column("company", pa.array(company.view(np.int64)))
+    seen = members.select(["node", "clique", "bucket"]).append_column("company", pa.array(company.view(np.int64)))
     return seen.filter(company > 0).to_batches()
 
 
@@ -140,12 +145,13 @@ def _verify(members: pa.Table, offsets: np.ndarray, width: int, cosine: float) -
     """Compare exactly. A pair counts in the first filter in which it meets, and so only once."""
     units, earlier = unit_rows(to_matrix(members["vector"], width)), members["earlier"].combine_chunks()
     node, copies, part = (members[name].to_numpy() for name in ("node", "copies", "part"))
-    length = members["vector"].combine_chunks().value_lengths().to_numpy()
+    length, clique = members["vector"].combine_chunks().value_lengths().to_numpy(), _cliques(members)
     earlier_ends, earlier_filters = offsets_of(earlier.value_lengths().to_numpy()), earlier.flatten().to_numpy()
     links, root = np.zeros(len(node), np.int64), node.copy()
     for start, stop in pairwise(offsets.tolist()):
         tile, ends = slice(start, stop), earlier_ends[start : stop + 1]
         due = np.triu(~_share_any(earlier_filters[ends[0] : ends[-1]], np.diff(ends)), 1)
+        due &= clique[tile, None] != clique[tile]
         if not due.any():
             continue
         if (across := part[tile, None] != part[tile]).any():
@@ -157,6 +163,11 @@ def _verify(members: pa.Table, offsets: np.ndarray, width: int, cosine: float) -
     yield pa.record_batch({"node": node, "links": links, "root": root}).filter(links > 0)
 
 
+def _cliques(members: pa.Table) -> np.ndarray:
+    """Each member's clique, or NaN, which equals nothing."""
+    return members["clique"].cast(pa.float64()).fill_null(np.nan).to_numpy()
+
+
 def _share_any(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For every two of the sets that lie end to end in `values`: whether they have a common value."""
     distinct, column = np.unique(values, return_inverse=True)

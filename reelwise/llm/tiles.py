@@ -23,14 +23,35 @@ def map_tiles(members: DataFrame, work: TileWork, schema: str, part_rows: int) -
     A bucket of up to `part_rows` members is one tile. A larger one is hashed into parts of about
     that size, and each part alone and each two parts together are a tile, on any task. So any two
     members of a bucket share exactly one tile in which they differ in `part` or nobody does.
+
+    Members with the same non-null `clique`, if there is such a column, need not meet. The largest
+    clique of a large bucket gets parts of its own, which meet only the other parts.
     """
     ship_package(members.sparkSession)
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    marked = members if "clique" in members.columns else members.withColumn("clique", F.lit(None).cast("int"))
+    layout = (
+        marked.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("sum(count) AS rows"), F.expr("max(struct(nvl2(clique, count, 0) AS rows, clique)) AS largest"))
+        .where(F.col("rows") > part_rows)
+        .selectExpr(
+            "bucket",
+            "largest.clique AS apart",
+            f"ceil((rows - largest.rows) / {part_rows}) AS open_parts",
+            f"ceil(largest.rows / {part_rows}) AS clique_parts",
+        )
+    )
     placed = (
-        lookup_join(members, materialize(sizes.where("parts > 1")), "bucket")
-        .fillna(1, "parts")
-        .selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-        .selectExpr(*members.columns, "part", "least(part, other) * parts + greatest(part, other) AS tile")
+        lookup_join(marked, materialize(layout), "bucket")
+        .fillna({"open_parts": 1, "clique_parts": 0})
+        .where("open_parts > 0")
+        .selectExpr(
+            "*",
+            "if(clique = apart, open_parts + pmod(hash(node), clique_parts), pmod(hash(node), open_parts)) AS part",
+            "explode(sequence(0, open_parts + if(clique = apart, 0, clique_parts) - 1)) AS other",
+        )
+        .selectExpr(*members.columns, "part", "greatest(part, other) * open_parts + least(part, other) AS tile")
     )
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

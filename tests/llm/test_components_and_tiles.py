@@ -35,23 +35,34 @@ def test_components_of_a_long_path_and_a_hub_across_partitions(spark, as_if_larg
     assert tuples(connected_components(local_frame(spark, edges, EDGES))) == roots_by_brute_force(edges, 200)
 
 
-def test_a_hot_bucket_is_split_and_every_pair_still_meets_once(spark, as_if_large):
-    members = [(0, node) for node in range(90)] + [(node // 3, node) for node in range(90, 150)]
-
+def tiles_and_meetings(members):
     def describe(rows, offsets):
         tiles = [rows.slice(start, stop - start).to_pydict() for start, stop in pairwise(offsets.tolist())]
         yield pa.record_batch({"nodes": [tile["node"] for tile in tiles], "parts": [tile["part"] for tile in tiles]})
 
-    frame = local_frame(spark, members, "bucket long, node long")
-    tiles = records(map_tiles(frame, describe, "nodes array<long>, parts array<long>", part_rows=10))
+    tiles = records(map_tiles(members, describe, "nodes array<long>, parts array<long>", part_rows=10))
     met = Counter(
         (one, other)
         for tile in tiles
         for (one, part), (other, other_part) in combinations(sorted(zip(*tile.values(), strict=True)), 2)
         if part != other_part or len(set(tile["parts"])) == 1
     )
+    return [len(tile["nodes"]) for tile in tiles], met
+
+
+def test_a_hot_bucket_is_split_and_every_pair_still_meets_once(spark, as_if_large):
+    members = [(0, node) for node in range(90)] + [(node // 3, node) for node in range(90, 150)]
+    sizes, met = tiles_and_meetings(local_frame(spark, members, "bucket long, node long"))
     assert met == Counter((one[1], other[1]) for one, other in combinations(members, 2) if one[0] == other[0])
-    assert max(len(tile["nodes"]) for tile in tiles) < 40
+    assert max(sizes) < 40
+
+
+def test_a_clique_meets_the_outsiders_without_being_copied(spark):
+    members = [(0, node, {0: None, 1: None, 2: 8}.get(node, 7)) for node in range(203)]
+    members += [(1, node, 7) for node in range(3, 203)]
+    sizes, met = tiles_and_meetings(local_frame(spark, members, "bucket long, node long, clique int"))
+    assert met == Counter((outsider, other) for outsider in range(3) for other in range(outsider + 1, 203))
+    assert sum(sizes) == 200 + 3 * 21
 
 
 def test_offsets_are_gapless_and_do_not_depend_on_partitions(spark, configure):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reelwise.llm.cap_filters import CapFilters, ProductCode, cap_height
+from reelwise.llm.cliques import Hubs
 from reelwise.llm.embedding_dedup import embedding_groups
 from reelwise.llm.vectors import unit_rows
 from tests.llm.samples import embeddings, smallest_reachable, with_clashes
@@ -41,11 +42,13 @@ def test_pairs_on_the_threshold_meet_at_every_size(vectors):
     assert len(passed[0]) / 1_000 * vectors / (filters.codes * filters.choices**filters.blocks) < 20
 
 
-def test_groups_equal_brute_force_with_a_crowd_of_near_copies(spark, as_if_large):
+@pytest.mark.parametrize("tightness", [0.96, 0.977])
+def test_groups_equal_brute_force_with_a_crowd_of_near_copies(spark, as_if_large, tightness):
     random = np.random.default_rng(3)
     base = unit_rows(random.standard_normal((100, 32)))
     step = turned(random, base[:20], 0.93)
-    crowd = turned(random, np.repeat(base[50:51], 70, axis=0), 0.96)
+    crowd = turned(random, np.repeat(base[50:51], 70, axis=0), tightness)
+    crowd[:6] = turned(random, np.repeat(base[50:51], 6, axis=0), 0.92)
     near_misses = turned(random, base[20:40], 0.8999)
     vectors = np.vstack([base, step, turned(random, step, 0.93), near_misses, crowd, crowd[:5], 7 * base[60:63]])
     ids = random.permutation(len(vectors)).tolist()
@@ -54,6 +57,15 @@ def test_groups_equal_brute_force_with_a_crowd_of_near_copies(spark, as_if_large
     assert tuples(embedding_groups(embeddings(spark, vectors, ids), part_rows=16)) == expected
 
 
+def test_a_flood_of_near_copies_becomes_one_clique(spark):
+    random = np.random.default_rng(4)
+    vectors = unit_rows(random.standard_normal((9_000, 32)))
+    vectors[:3_000] = turned(random, np.repeat(vectors[:1], 3_000, axis=0), 0.99)
+    nodes = embeddings(spark, vectors).selectExpr("xxhash64(vec_id) AS digest", "embedding AS vector")
+    hubs = Hubs.find(nodes, 32, 0.9)
+    assert hubs.clique_of(vectors, np.full(9_000, 32)).to_pylist() == [0] * 3_000 + [None] * 6_000
+
+
 def test_odd_vectors_and_keys(spark):
     lonely = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.nan], [np.inf, 1.0]]
     vectors = [*lonely, [1.0, 1.0, 0.0], [1.0, 1.0], [1.0, 1.0], [1e200, 1e200], [1e-200, 1e-200], [-1.0, 5.0]]
