@@ -51,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
         if package.is_dir():
             archive = io.BytesIO()
             with zipfile.ZipFile(archive, "w") as zipped:
-                for module in package.rglob("*.py"):
+                for module in set(package.rglob("*.py")) - set(package.rglob("*_sql.py")):
                     zipped.writestr(str(module.relative_to(package.parent)), module.read_bytes())
             path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
             write_bytes(spark, path, archive.getvalue())

@@ -2,6 +2,7 @@
 
 from functools import partial
 from hashlib import md5
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from reelwise.ml.selection import GridSearch, setting_grid
 from reelwise.plans.models import (
     candidate_models,
     feature_names,
+    grid_search,
     pca_boosted_trees,
     rating_examples,
     validation_predictions,
@@ -46,10 +48,21 @@ REGRESSORS += [models.svr_regress, models.mlp_regress]
 
 @pytest.fixture(scope="module")
 def results(spark, warehouse):
-    """These queries mostly wait for their passes, so they are run side by side."""
+    """These queries mostly wait for their passes, so they are run side by side.
+
+    The study includes the whole grid search, so the grid's own query is given that one's result.
+    """
     slow = [*REGRESSORS, streams.stream_predictions, models.export_boosted_trees]
     slow += [models.compare_models, models.model_study]
-    return dict(zip(slow, run_together(spark, [partial(query, spark, warehouse) for query in slow]), strict=True))
+    grids = []
+
+    def search_once(examples):
+        grids.append(grids[0] if grids else grid_search(examples))
+        return grids[0]
+
+    with patch("reelwise.plans.models.grid_search", search_once):
+        found = run_together(spark, [partial(query, spark, warehouse) for query in slow])
+        return dict(zip(slow, found, strict=True)) | {models.grid_search: models.grid_search(spark, warehouse)}
 
 
 @pytest.mark.parametrize("query", REGRESSORS)
@@ -99,6 +112,14 @@ def test_compared_models_score_as_they_do_alone(results, warehouse, scaled, crit
     assert min(scores[name]["r2"] for name in ("svr_model", "boosted_model", "mlp_model")) > critic_line_r2
 
 
+def test_the_grid_has_one_winner(results, critic_line_r2):
+    grid = pd.DataFrame(records(results[models.grid_search]))
+    assert len(grid.iloc[:, :5].drop_duplicates()) == 48
+    assert (grid.is_best == (grid.index == grid.cv_r2.idxmax())).all()
+    assert (grid.holdout_r2.notna() == grid.is_best).all()
+    assert grid.holdout_r2.max() > critic_line_r2
+
+
 def test_the_study_scores_all_seven_models(results, critic_line_r2):
     scores, alone = (by_key(results[query], "model") for query in (models.model_study, models.compare_models))
     assert scores.keys() - alone.keys() == {"tuned_boosted", "pca_boosted"}
