@@ -134,8 +134,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model of the warehouse's labelled documents, but for those that are held out."""
     docs, labels = read_tables(spark, folder, "documents", "labels")
-    taught = labels.select("doc_id", "toxic").dropna().where(~_held_out())
-    return fit_toxicity(docs.select("doc_id", "text").join(taught, "doc_id"))
+    return fit_toxicity(docs, labels.where(~_held_out()))
 
 
 def document_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

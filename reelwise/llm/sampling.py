@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.columns import with_offset
+from reelwise.operators.joins import skew_join
 from reelwise.sources.scratch import materialize
 
 # Charged for every row, so that the bound on bytes also bounds the number of rows.
 _ROW_BYTES = 64
 
 
-def labelled_sample(labelled: DataFrame, max_bytes: int) -> tuple[list[str], list]:
-    """The texts and labels of distinct rows of (`text`, `label`), together at most `max_bytes` long.
+def labelled_sample(texts: DataFrame, max_bytes: int, labels: DataFrame | None = None) -> tuple[list[str], list]:
+    """Distinct pairs of `text` and `label`, as two lists, whose texts are together at most `max_bytes` long.
 
-    Each label gets an equal share of the bytes, which is filled in the order of a hash of the
-    content. So the sample depends neither on ids nor on partitions. Rows with a null, and texts
-    that alone exceed a share, are not drawn. Only hashes and sizes are shuffled to choose it.
+    The `label` is a column of `texts`, or else of `labels`, which are matched with them by `id`.
+    Each label gets an equal share of the bytes, which is filled in the order of a hash of the text.
+    So the sample depends neither on ids nor on partitions. Rows with a null, and texts that alone
+    exceed a share, are not drawn. Only hashes and sizes are shuffled to choose it.
     """
-    keyed = labelled.select(F.xxhash64("text", "label").alias("key"), "text", "label").dropna()
-    sizes = materialize(keyed.select("key", "label", (F.octet_length("text") + _ROW_BYTES).alias("bytes")).distinct())
+    keyed = texts.dropna(subset="text").withColumn("key", F.xxhash64("text"))
+    measured = keyed.withColumn("bytes", F.octet_length("text") + _ROW_BYTES).drop("text")
+    if labels is not None:
+        measured = skew_join(measured, labels.dropna(), "id", keys_like=texts)
+    sizes = materialize(measured.select("key", "label", "bytes").dropna().distinct())
     share = max_bytes // max(sizes.select("label").distinct().count(), 1)
     queued = with_offset(sizes.where(F.col("bytes") <= share), "label", "key", F.col("bytes"), "before")
-    chosen = queued.where(F.col("before") + F.col("bytes") <= share).select("key")
-    sample = keyed.join(F.broadcast(chosen), "key", "left_semi").distinct().toArrow().sort_by("key")
+    chosen = queued.where(F.col("before") + F.col("bytes") <= share).select("key", "label")
+    drawn = keyed.select("key", "text").join(F.broadcast(chosen), "key").distinct()
+    sample = drawn.toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
     return sample["text"].to_pylist(), sample["label"].to_pylist()

@@ -57,16 +57,23 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, text: str = "text", label: str = "toxic", sample_bytes: int = 10_000_000, steps: int = 200
+    docs: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    sample_bytes: int = 10_000_000,
+    steps: int = 200,
 ) -> ToxicityModel:
     """Fit on whole documents of at most `sample_bytes` in all, half of them for each 0/1 `label`.
 
-    Rows with a null text or label teach nothing, and repeated rows count once. Without examples
-    of both labels no text is found toxic.
+    The `key` only matches documents with their `labels`. Rows with a null teach nothing, and repeated
+    rows count once. Without examples of both labels no text is found toxic.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("boolean").alias("label"))
-    texts, labels = labelled_sample(labelled, sample_bytes)
-    return _train(texts, np.array(labels, bool), steps)
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    verdicts = labels.select(F.col(key).alias("id"), F.col(label).cast("boolean").alias("label"))
+    sample, toxic = labelled_sample(texts, sample_bytes, verdicts)
+    return _train(sample, np.array(toxic, bool), steps)
 
 
 def with_toxicity(

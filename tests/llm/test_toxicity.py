@@ -13,6 +13,12 @@ from tests.support import by_key, records, run_sql, tuples
 INSULTS = ["zorgish", "quaxhead", "blemmer"]
 
 
+def fit_on(spark, rows):
+    labels = local_frame(spark, enumerate(label for _, label in rows), "doc_id long, toxic int")
+    docs = documents(spark, [*(text for text, _ in rows), "without a label"])
+    return fit_toxicity(with_clashes(docs, "toxic"), with_clashes(labels.union(labels), "text"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """A model of documents with eight sentences, of which one or two are to blame in the toxic ones."""
@@ -23,7 +29,7 @@ def model(spark):
             sentences[guilty] += f" {random.choice(INSULTS)}"
         rows.append((". ".join(sentences), int(number % 4 == 0)))
     rows += [rows[0], (None, 1), ("", 1), ("zorgish", None)]
-    return fit_toxicity(local_frame(spark, rows, "text string, toxic int"))
+    return fit_on(spark, rows)
 
 
 def test_document_labels_suffice_to_locate_the_sentences(spark, model):
@@ -48,7 +54,7 @@ def test_odd_texts(spark, as_if_large, model):
 @pytest.mark.parametrize("rows", [[], [("calm words", 0)], [("zorgish zorgish", 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     docs = local_frame(spark, rows, "text string, toxic int")
-    assert tuples(drop_toxic(docs, fit_toxicity(docs))) == rows
+    assert tuples(drop_toxic(docs, fit_on(spark, rows))) == rows
 
 
 def test_held_out_recall_and_false_alarms(spark):
