@@ -73,19 +73,15 @@ class Words:
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> Words:
-        kinds, lower_case = _character_tables()
-        points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-        kind = kinds[points]
-        inside = kind >= _MARK
-        start, end = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
-        entry, vocabulary = _distinct(lower_case[points[inside]], end - start)
-        lettered = np.maximum.reduceat(kind, start) == _LETTER
-        start, end, entry = start[lettered], end[lettered], entry[lettered]
-
+        letters, start, end, sentence, lettered = _runs("\n".join([*texts, ""]))
+        entry, vocabulary = _distinct(letters, end - start)
+        if not lettered.all():
+            start, end, sentence, entry = (values[lettered] for values in (start, end, sentence, entry))
         text_starts = offsets_of(np.array([len(text) + 1 for text in texts], int))
-        text = np.searchsorted(text_starts, start, "right") - 1
-        sentence = np.searchsorted(np.flatnonzero(kind == _SENTENCE_END), start)
-        return cls(text, start - text_starts[text], end - text_starts[text], sentence, entry, vocabulary)
+        text = np.searchsorted(text_starts[1:], start, "right")
+        start -= text_starts[text]
+        end -= text_starts[text]
+        return cls(text, start, end, sentence, entry, vocabulary)
 
 
 def joined(families: Iterable[Features]) -> Features:
@@ -93,6 +89,17 @@ def joined(families: Iterable[Features]) -> Features:
     return np.concatenate(words), np.concatenate(keys)
 
 
+def _runs(text: str) -> tuple[np.ndarray, ...]:
+    """The letters and marks of a text, and for each run of them its range, its sentence, and if it has a letter."""
+    kinds, lower_case = _character_tables()
+    points = lower_case[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    kind = kinds[points]
+    points = points[kind >= _MARK]
+    start, end = np.flatnonzero(np.diff(kind >= _MARK, prepend=False)).reshape(-1, 2).T
+    sentence = np.searchsorted(np.flatnonzero(kind == _SENTENCE_END), start)
+    return points, start, end, sentence, np.maximum.reduceat(kind, start) == _LETTER
+
+
 def _distinct(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Vocabulary]:
     buffers = [None, pa.py_buffer(offsets_of(lengths) * letters.itemsize), pa.py_buffer(letters)]
     coded = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).dictionary_encode()
