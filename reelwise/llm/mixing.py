@@ -26,14 +26,11 @@ MAX_PERIOD = 4_096
 # Rounding would take over a sixteenth off a smaller weight.
 _LEAST_OWN_WEIGHT = 16
 
-# For each slot of a period: whose turn it is, and how many turns that source has had before.
+# Which of the `lanes` wins each slot of a `period`. `served` counts the blocks that each has had.
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
     sequence(0, period - 1),
-    named_struct(
-        'served', transform(lanes, lane -> 0L),
-        'turns', cast(array() AS array<struct<lane: int, turn: long>>)
-    ),
+    named_struct('served', transform(lanes, lane -> 0L), 'winners', cast(array() AS array<int>)),
     (state, now) -> transform(
         array(array_min(transform(lanes, (lane, n) -> if(
             state.served[n] * period div lane.weight <= now,
@@ -42,10 +39,10 @@ aggregate(
         ))).lane),
         winner -> named_struct(
             'served', transform(state.served, (blocks, n) -> blocks + int(n = winner)),
-            'turns', array_append(state.turns, named_struct('lane', winner, 'turn', state.served[winner]))
+            'winners', array_append(state.winners, winner)
         )
     )[0]
-).turns
+).winners
 """
 
 
@@ -68,8 +65,9 @@ def tempered_weights(
 ) -> DataFrame:
     """Weights that share the corpus out by each source's size to the `exponent`, without repeating any.
 
-    So large sources are cut back, and the others are used in full. Sources too small for a weight
-    of their own are weighed together, under the null source.
+    So large sources are cut back, and the others are used in full, but for rounding: each can lose
+    up to one part in `MAX_PERIOD` of the mixture. Sources too small for a weight of their own are
+    weighed together, under the null source.
     """
     sizes = docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.sum(_amount(size)).alias("size"))
     sizes = materialize(sizes.where("size > 0").withColumn("pull", F.pow("size", exponent)))
@@ -104,31 +102,29 @@ def pfair_mix(
     Later rows are the surplus. Rows without a positive weight have no slot and are not in the mixture.
     Texts and all other columns are carried along unread, and an empty table stays empty.
     """
-    lane, offset, turn = map(private_name, ("lane", "offset", "turn"))
+    lane, offset, plan = map(private_name, ("lane", "offset", "plan"))
     weights = _checked(weights)
     listed = F.broadcast(weights.select(F.col("source").alias(lane)))
     laned = docs.join(listed, F.col(source).cast("string") == F.col(lane), "left")
     supply = laned.groupBy(F.col(lane).alias("lane")).agg(F.ceil(F.sum(_amount(size)) / block_size).alias("blocks"))
-    period = _one_period(supply.join(F.broadcast(weights.where("weight > 0")), F.expr("lane <=> source")))
-    turns = F.broadcast(period.select(F.struct("*").alias(turn)))
+    plans = _one_period(supply.join(F.broadcast(weights.where("weight > 0")), F.expr("lane <=> source")))
 
     queued = with_offset(laned, lane, key, _amount(size), offset, seed)
-    block, weight = f"({offset} div {block_size})", private_name("weight")
-    rates = F.broadcast(weights.where("weight > 0").select(F.struct("*").alias(weight)))
-    placed = queued.join(rates, F.expr(f"{lane} <=> {weight}.source"), "left").join(
-        turns, F.expr(f"{lane} <=> {turn}.lane AND {block} % {weight}.weight = {turn}.turn"), "left"
-    )
+    by_lane = F.broadcast(plans.select(F.struct("*").alias(plan)))
+    planned = queued.join(by_lane, F.expr(f"{lane} <=> {plan}.lane"), "left")
+    block, weight, period = f"({offset} div {block_size})", f"{plan}.weight", f"{plan}.period"
+    slot = f"{block} div {weight} * {period} + {plan}.phases[int({block} % {weight})]"
     fields = {
         "lane": lane,
-        "share": f"coalesce({turn}.weight / {turn}.period, 0)",
+        "share": f"coalesce({weight} / {period}, 0)",
         "block": block,
-        "release": f"{block} * {turn}.period div {turn}.weight",
-        "deadline": f"(({block} + 1) * {turn}.period + {turn}.weight - 1) div {turn}.weight",
-        "slot": (slot := f"{block} div {turn}.weight * {turn}.period + {turn}.phase"),
-        "in_mixture": f"coalesce({slot} < {turn}.horizon, false)",
+        "release": f"{block} * {period} div {weight}",
+        "deadline": f"(({block} + 1) * {period} + {weight} - 1) div {weight}",
+        "slot": slot,
+        "in_mixture": f"coalesce({slot} < {plan}.horizon, false)",
     }
     place = F.struct(*(F.expr(value).alias(field) for field, value in fields.items()))
-    return placed.withColumn(name, place).drop(lane, offset, weight, turn)
+    return planned.withColumn(name, place).drop(lane, offset, plan)
 
 
 def mixed_stream(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -153,14 +149,15 @@ def _checked(weights: DataFrame) -> DataFrame:
 
 
 def _one_period(lanes: DataFrame) -> DataFrame:
-    """A row for each `phase` of the period. `horizon` is the first slot whose block does not exist."""
+    """The slots of each lane within a period, its `phases`. `horizon` is the first slot that has no block."""
     everyone = F.sort_array(F.collect_list(F.struct("lane", "weight", "blocks")))
-    period = materialize(
+    plans = materialize(
         lanes.agg(everyone.alias("lanes"), F.sum("weight").alias("period"))
         .where("period > 0")
-        .selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (phase, won)")
-        .selectExpr("period", "phase", "won.turn", "lanes[won.lane] AS winner")
-        .select("period", "phase", "turn", "winner.*")
+        .selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (phase, winner)")
+        .groupBy("period", F.expr("lanes[winner] AS own"))
+        .agg(F.sort_array(F.collect_list("phase")).alias("phases"))
+        .select("own.*", "period", "phases")
     )
-    first_missing = F.expr("min(if(turn = blocks % weight, blocks div weight * period + phase, NULL))")
-    return with_totals(period, period.agg(first_missing.alias("horizon")))
+    first_missing = F.expr("min(blocks div weight * period + phases[int(blocks % weight)]) AS horizon")
+    return with_totals(plans, plans.agg(first_missing))
