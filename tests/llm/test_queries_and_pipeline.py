@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelwise.llm import queries, queries_sql
+from reelwise.llm.__main__ import main
 from reelwise.operators.frames import local_frame
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import read_table, read_tables, table_path
@@ -83,3 +84,8 @@ def test_the_pipeline_runs_from_a_warehouse_even_an_empty_one(spark, small_wareh
     for name in ("documents", "labels"):
         read_table(spark, small_warehouse, name).limit(0).write.parquet(table_path(str(tmp_path), name))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_the_command_line_writes_a_query(spark, small_warehouse, tmp_path):
+    main(["document_shards", small_warehouse, f"{tmp_path}/shards"])
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == 200
