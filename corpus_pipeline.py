@@ -8,6 +8,8 @@ table without rows gives a result without rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from reelwise.llm.queries import SEQUENCE_TOKENS, document_pieces, toxicity_mode
 from reelwise.llm.simhash import drop_near_duplicates
 from reelwise.llm.toxicity import drop_toxic
 from reelwise.operators.frames import spread
-from reelwise.sources.scratch import materialize
+from reelwise.session import build_session
+from reelwise.sources.scratch import LoopTable
 from reelwise.sources.tables import read_table
 
 
@@ -61,7 +64,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each reads what the one before it wrote to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, stored = read_table(spark, sf_dir, "documents"), LoopTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn the documents of a warehouse into packed training sequences.")
+    parser.add_argument("warehouse", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the placed pieces, as Parquet")
+    chosen = parser.parse_args()
+    run(build_session("corpus pipeline"), chosen.warehouse).write.parquet(chosen.output)
+
+
+if __name__ == "__main__":
+    main()
