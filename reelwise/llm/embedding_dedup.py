@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found by joining vectors on the spherical-cap filters that they pass.
 
 Equal vectors are merged first, and the links within a flood of near copies are counted outright.
-All other pairs meet twice. At first only 16-byte sign sketches travel to every filter, which shows
+All other pairs meet twice. At first only 32-byte sign sketches travel to every filter, which shows
 who may have a partner there. Only those vectors then travel, and are compared exactly. A task counts
 links and passes on a spanning forest, so pairs are never rows.
 """
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelwise.llm.arrays import expand, offsets_of
 from reelwise.llm.bit_planes import BITS, from_bits
@@ -29,13 +30,14 @@ from reelwise.llm.vectors import is_finite, to_matrix, unit_rows
 from reelwise.operators.blocks import slices
 from reelwise.operators.joins import lookup_join
 from reelwise.session import ship_package
+from reelwise.sources.schemas import INT, LONG, record
 from reelwise.sources.scratch import materialize
 
-_SKETCH = ("sketch_low", "sketch_high")
+_SKETCH = tuple(f"sketch_{word}" for word in range(4))
 _SKETCH_BITS = BITS * len(_SKETCH)
 _SKETCH_MISS_RATE = 1e-6
 _DECODED_AT_ONCE = 2_048
-_DECODED = "node long, copies long, clique int, sketch_low long, sketch_high long, filters array<long>"
+_DECODED = record(node=LONG, copies=LONG, clique=INT, **dict.fromkeys(_SKETCH, LONG), filters=ArrayType(LONG))
 
 
 def embedding_groups(
@@ -115,8 +117,7 @@ def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters, hubs: Hubs)
         row, passed = filters.passing(units)
         lists = pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=len(units))).astype(np.int32), passed)
         clique = hubs.clique_of(units, nodes["vector"].value_lengths().to_numpy())
-        columns = [nodes["node"], nodes["copies"], clique, *sketch.T, lists]
-        yield pa.record_batch(columns, names=["node", "copies", "clique", *_SKETCH, "filters"])
+        yield pa.record_batch([nodes["node"], nodes["copies"], clique, *sketch.T, lists], names=_DECODED.names)
 
 
 def _sketch_radius(cosine: float) -> int:
