@@ -8,6 +8,7 @@ has the last word on the candidates. Spans of the base rules always stay.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -70,7 +71,7 @@ def fit_pii(docs: DataFrame, text: str = "text", spans_per_pattern: int = 200, t
 
     Reliabilities come from all spans of all texts. The classifier is fitted on at most
     `spans_per_pattern` distinct spans for each pattern of votes; the labelers allow under a thousand
-    patterns. A corpus without spans gives a model that finds only those of the base rules.
+    patterns. A corpus without spans gives a model that trusts all labelers alike.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text")).dropna()
@@ -81,9 +82,9 @@ def fit_pii(docs: DataFrame, text: str = "text", spans_per_pattern: int = 200, t
 
     draw = F.row_number().over(Window.partitionBy("votes").orderBy(F.xxhash64("features")))
     sample = sorted(voted.withColumn("draw", draw).where(F.col("draw") <= spans_per_pattern).collect())
-    weights = _train_classifier([row.features for row in sample], soft_labels(_vote_matrix(sample), reliability))
-    names = (labeler.__name__ for labeler in LABELERS)
-    return PiiModel(dict(zip(names, reliability.tolist(), strict=True)), weights, threshold)
+    labels = soft_labels(_vote_matrix(sample), reliability)
+    by_name = {labeler.__name__: float(right) for labeler, right in zip(LABELERS, reliability, strict=True)}
+    return PiiModel(by_name, _train_classifier([row.features for row in sample], labels, by_name), threshold)
 
 
 def with_pii(docs: DataFrame, model: PiiModel, text: str = "text", name: str = "pii") -> DataFrame:
@@ -151,16 +152,26 @@ def _vote_matrix(rows: Sequence) -> np.ndarray:
     return np.array([row.votes for row in rows], int).reshape(-1, len(LABELERS))
 
 
-def _train_classifier(spans: Sequence[list[str]], labels: np.ndarray) -> dict[str, float]:
-    """Logistic regression with the expected log loss under the soft `labels`."""
-    names, columns = np.unique(np.array([name for features in spans for name in features], object), return_inverse=True)
+def _train_classifier(
+    spans: Sequence[list[str]], labels: np.ndarray, reliabilities: dict[str, float]
+) -> dict[str, float]:
+    """Logistic regression with the expected log loss under the soft `labels`.
+
+    The penalty draws a vote's weight towards its labeler's log odds, and all others towards 0. So on
+    spans unlike any in the corpus, the classifier falls back on the weighted vote.
+    """
+    odds = {name: math.log(right / (1 - right)) for name, right in reliabilities.items()}
+    prior = dict.fromkeys((name for features in spans for name in features), 0.0)
+    prior |= {f"{name}:{vote}": vote * log_odds for name, log_odds in odds.items() for vote in (-1, 1)}
+    column, start = {name: number for number, name in enumerate(prior)}, np.array(list(prior.values()))
     rows, _ = expand(np.array([len(features) for features in spans], int))
-    design = Incidence(rows, columns, (len(spans), len(names)))
+    columns = np.array([column[name] for features in spans for name in features], int)
+    design = Incidence(rows, columns, (len(spans), len(prior)))
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return design.transposed @ (_logistic(design @ weights) - labels) + _PENALTY * weights
+        return design.transposed @ (_logistic(design @ weights) - labels) + _PENALTY * (weights - start)
 
-    return dict(zip(names, descend(gradient, np.zeros(len(names)), steps=400, rate=0.1).tolist(), strict=True))
+    return dict(zip(prior, descend(gradient, start, steps=400, rate=0.1).tolist(), strict=True))
 
 
 def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
