@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -33,6 +34,15 @@ def by_key(df: DataFrame, key: str) -> dict:
     return keyed
 
 
+def read_rows(folder: Path) -> list[dict]:
+    """The rows of all CSV files in name order, as a program other than Spark reads them."""
+    rows = []
+    for path in sorted(folder.glob("part-*.csv")):
+        with path.open(newline="") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
 def run_sql(sql: str, warehouse: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(warehouse).glob("*.parquet"):

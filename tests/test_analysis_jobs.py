@@ -1,8 +1,6 @@
 """The analysis steps on a few invented films, and the jobs chained through their files."""
 
-import csv
 from datetime import date
-from hashlib import md5
 
 import pytest
 
@@ -11,20 +9,11 @@ from reelwise.jobs.end_to_end import report_from_dump
 from reelwise.operators.encoding import dense_vocabulary
 from reelwise.operators.frames import local_frame
 from reelwise.plans import analysis, features, reports
-from reelwise.queries.exports import export_analysis_inputs, export_input_folder
+from reelwise.queries.exports import export_analysis_inputs
 from reelwise.sources.files import write_jsonl, write_parquet
 from reelwise.sources.schemas import CACHE, CATALOG, DETAILS, GENRES, RATINGS, RESPONSES, SCORES
 from tests.dumps import answer, entity_line, film_line, response, write_shard
-from tests.support import by_key, table, tuples
-
-
-def read_rows(folder):
-    """The rows of all CSV files in name order, as a program other than Spark reads them."""
-    rows = []
-    for path in sorted(folder.glob("part-*.csv")):
-        with path.open(newline="") as text:
-            rows += csv.DictReader(text)
-    return rows
+from tests.support import by_key, read_rows, table, tuples
 
 
 @pytest.fixture
@@ -86,29 +75,6 @@ def test_reports_are_written_in_order_and_replaced(spark, small_warehouse, as_if
     assert len(read_rows(tmp_path / "genre_effects")) > 3
 
 
-def test_one_command_goes_from_the_inputs_to_the_scores(spark, small_warehouse, tmp_path, capsys):
-    cli.main(["models-from-inputs", export_input_folder(spark, small_warehouse), str(tmp_path)], spark)
-    rows = read_rows(tmp_path / "features")
-    assert len({row["row_id"] for row in rows}) == len(rows)
-    assert {value for row in rows for name, value in row.items() if name.startswith("genre_")} == {"0", "1"}
-
-    scores, grid = read_rows(tmp_path / "study" / "scores"), read_rows(tmp_path / "study" / "grid")
-    validating = sum(md5(row["wikidata_id"].encode()).hexdigest() < "4" for row in rows)
-    assert [(int(row["n_train"]), int(row["n_valid"])) for row in scores] == [(len(rows) - validating, validating)] * 7
-    assert len({tuple(row.values())[:5] for row in grid}) == 48
-    assert [(row["is_best"], bool(row["holdout_r2"])) for row in grid] == [("true", True)] + [("false", False)] * 47
-    assert float(grid[0]["cv_r2"]) == max(float(row["cv_r2"]) for row in grid)
-    assert {row["model"]: row["r2"] for row in scores}["tuned_boosted"] == grid[0]["holdout_r2"]
-    assert "cv_r2" in capsys.readouterr().out
-
-    cli.main(["charts", f"{tmp_path}/features", f"{tmp_path}/charts"], spark)
-    sizes = {path.name: len(read_rows(path)) for path in (tmp_path / "charts").iterdir()}
-    columns = len(rows[0])
-    assert sizes == {"lines": 4, "points": 4 * len(rows), "correlations": (columns - 2) ** 2, "null_profile": columns}
-    cli.main(["charts", f"{tmp_path}/features", f"{tmp_path}/charts", "--profile", f"{tmp_path}/null_profile"], spark)
-    assert read_rows(tmp_path / "charts" / "null_profile") == read_rows(tmp_path / "null_profile")
-
-
 def test_a_new_film_changes_no_other_row_id(analysed):
     numeric = features.feature_table(analysed, ["Drama"])
     before = numeric.union(numeric)

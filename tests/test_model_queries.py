@@ -1,7 +1,9 @@
 """The model queries, judged on validation rows against simple baselines."""
 
+from contextlib import redirect_stdout
 from functools import partial
 from hashlib import md5
+from io import StringIO
 from unittest.mock import patch
 
 import numpy as np
@@ -9,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise import cli
 from reelwise.ml.boosting import BoostedTrees
 from reelwise.ml.selection import GridSearch, setting_grid
 from reelwise.plans.models import (
@@ -20,10 +23,11 @@ from reelwise.plans.models import (
     validation_predictions,
 )
 from reelwise.queries import models, models_sql, streams
+from reelwise.queries.exports import export_input_folder
 from reelwise.session import run_together
 from reelwise.sources.tables import read_table
 from tests.examples import column, r2
-from tests.support import by_key, records, run_sql, tuples
+from tests.support import by_key, read_rows, records, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -47,22 +51,27 @@ REGRESSORS += [models.svr_regress, models.mlp_regress]
 
 
 @pytest.fixture(scope="module")
-def results(spark, warehouse):
-    """These queries mostly wait for their passes, so they are run side by side.
+def results(spark, warehouse, small_warehouse, tmp_path_factory):
+    """These queries and one command mostly wait for their passes, so they are run side by side.
 
     The study includes the whole grid search, so the grid's own query is given that one's result.
     """
     slow = [*REGRESSORS, streams.stream_predictions, models.export_boosted_trees]
     slow += [models.compare_models, models.model_study]
-    grids = []
+    grids = {}
 
     def search_once(examples):
-        grids.append(grids[0] if grids else grid_search(examples))
-        return grids[0]
+        if (rows := examples.count()) not in grids:
+            grids[rows] = grid_search(examples)
+        return grids[rows]
 
-    with patch("reelwise.plans.models.grid_search", search_once):
-        found = run_together(spark, [partial(query, spark, warehouse) for query in slow])
-        return dict(zip(slow, found, strict=True)) | {models.grid_search: models.grid_search(spark, warehouse)}
+    output = tmp_path_factory.mktemp("study")
+    arguments = ["models-from-inputs", export_input_folder(spark, small_warehouse), str(output)]
+    runs = [partial(cli.main, arguments, spark), *(partial(query, spark, warehouse) for query in slow)]
+    with patch("reelwise.plans.models.grid_search", search_once), redirect_stdout(StringIO()) as printed:
+        found = dict(zip(slow, run_together(spark, runs)[1:], strict=True))
+        found[models.grid_search] = models.grid_search(spark, warehouse)
+    return found | {cli.main: (output, printed.getvalue())}
 
 
 @pytest.mark.parametrize("query", REGRESSORS)
@@ -127,6 +136,29 @@ def test_the_study_scores_all_seven_models(results, critic_line_r2):
     assert all(scores[name]["r2"] > critic_line_r2 for name in scores.keys() - {"knn_model", "Decision Tree"})
 
 
+def test_one_command_goes_from_the_inputs_to_the_scores(spark, results):
+    output, printed = results[cli.main]
+    rows = read_rows(output / "features")
+    assert len({row["row_id"] for row in rows}) == len(rows)
+    assert {value for row in rows for name, value in row.items() if name.startswith("genre_")} == {"0", "1"}
+
+    scores, grid = read_rows(output / "study" / "scores"), read_rows(output / "study" / "grid")
+    validating = sum(md5(row["wikidata_id"].encode()).hexdigest() < "4" for row in rows)
+    assert [(int(row["n_train"]), int(row["n_valid"])) for row in scores] == [(len(rows) - validating, validating)] * 7
+    assert len({tuple(row.values())[:5] for row in grid}) == 48
+    assert [(row["is_best"], bool(row["holdout_r2"])) for row in grid] == [("true", True)] + [("false", False)] * 47
+    assert float(grid[0]["cv_r2"]) == max(float(row["cv_r2"]) for row in grid)
+    assert {row["model"]: row["r2"] for row in scores}["tuned_boosted"] == grid[0]["holdout_r2"]
+    assert "cv_r2" in printed
+
+    cli.main(["charts", f"{output}/features", f"{output}/charts"], spark)
+    sizes = {path.name: len(read_rows(path)) for path in (output / "charts").iterdir()}
+    columns = len(rows[0])
+    assert sizes == {"lines": 4, "points": 4 * len(rows), "correlations": (columns - 2) ** 2, "null_profile": columns}
+    cli.main(["charts", f"{output}/features", f"{output}/charts", "--profile", f"{output}/null_profile"], spark)
+    assert read_rows(output / "charts" / "null_profile") == read_rows(output / "null_profile")
+
+
 def test_absolute_loss_beats_the_training_median_in_absolute_error(results, training_rows):
     _, actual, prediction = np.array(tuples(results[models.absolute_gbt_regress])).T
     assert np.abs(actual - prediction).mean() < np.abs(actual - training_rows.audience_average.median()).mean()
