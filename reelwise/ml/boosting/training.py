@@ -26,13 +26,25 @@ from reelwise.ml.boosting.binning import Binning
 from reelwise.ml.boosting.booster import Booster
 from reelwise.ml.boosting.questions import Question
 from reelwise.ml.boosting.residuals import Residuals, Tree
-from reelwise.operators.blocks import FAN_IN, PARTITION_BYTES, add_up, pack, to_numpy, unpack
+from reelwise.operators.blocks import (
+    FAN_IN,
+    PARTITION_BYTES,
+    add_up,
+    joined_batches,
+    pack,
+    settle_worker,
+    to_numpy,
+    unpack,
+)
 from reelwise.session import ship_package
 from reelwise.settings import BOOSTING_SHARD_ROWS
 from reelwise.sources.scratch import LoopTable
 
 _FITS_PER_TEAM = 30
 
+# Each block costs a whole histogram, so batches are joined until they hold this many rows.
+_BLOCK_ROWS = 25_000
+
 # A pass first subtracts the trees that are newer than the cached residuals, so these are renewed
 # now and then. Some renewals go to shared storage, from where lost blocks can be derived again.
 _PASSES_PER_RENEWAL = 24
@@ -140,7 +152,7 @@ def _first_blocks(
     binning: Binning, held_out: list[list[int | None]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first_task = TaskContext.get().partitionId() * len(held_out)
-    for features, label, fold in (map(to_numpy, batch.columns) for batch in filter(len, batches)):
+    for features, label, fold in (map(to_numpy, rows.columns) for rows in joined_batches(batches, _BLOCK_ROWS)):
         bins, label = binning.apply(features, label)
         for task, folds in enumerate(held_out, first_task):
             block = _Block(bins, fold, [label[np.argsort(fold == out, kind="stable")] for out in folds])
@@ -149,6 +161,7 @@ def _first_blocks(
 
 def _run(step: _Step, orders: list[bytes], blocks: DataFrame) -> DataFrame:
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         rows = (row for batch in batches for row in zip(batch["task"].to_pylist(), unpack(batch["block"]), strict=True))
         for task, own in groupby(rows, itemgetter(0)):
             for block in step(pickle.loads(orders[task % len(orders)]), map(itemgetter(1), own)):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 import numpy as np
@@ -47,6 +49,19 @@ def slices(rows: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def joined_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they hold at least `rows` rows. The last table may hold fewer."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch)
+        if held >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, held = [], 0
+    if held:
+        yield pa.Table.from_batches(waiting)
+
+
 def add_up(terms: Iterable[Sums]) -> Sums:
     """The element-wise sum of equally long sequences of arrays."""
     total: Sums = ()
@@ -64,6 +79,16 @@ def unpack(column: pa.Array | pa.ChunkedArray) -> Iterator[Any]:
     return (pickle.loads(value.as_buffer()) for value in column)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what this Python worker has loaded from garbage collection, once.
+
+    Spark collects garbage after every task, and walking the imported libraries takes longer than a short pass.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def apply_to_matrix(
     df: DataFrame, column: str, compute: Callable[[np.ndarray], np.ndarray], result_type: str
 ) -> Column:
@@ -117,6 +142,7 @@ class Blocks:
         """Add up the arrays that `measure` gives for each block. Their size must be fixed."""
 
         def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
             return _summed(map(measure, _blocks_in(batches)))
 
         return _merge(self.frame.mapInArrow(measured, _BLOCK_SCHEMA), self.partitions)
