@@ -8,12 +8,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import nan_to_null, stack
+from reelwise.operators.frames import stack_measures
 from reelwise.operators.tags import explode_tags
 
 # 2^14 registers give a standard error of 0.8 %, and small sets are counted almost exactly.
 _DISTINCT_SKETCH_BITS = 14
 
+# A quantile sketch of size k misses a rank by under 3 / k in 99 cases of 100, and practically never by this / k.
+_QUANTILE_ERROR = 10
+_QUANTILE_SIZES = range(8, 2**16)
+
 # Sketches are merged in this many groups first, so that no task has to read all of them.
 _MERGE_GROUPS = 256
 
@@ -79,19 +83,18 @@ def approx_quantiles_per_tag(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Per `tag`, `measure` and `percent`, an observed value within `rank_error` of that rank."""
-    tagged = nan_to_null(df.select(F.explode(F.array_distinct(column)).alias("tag"), *measures))
-    # The margin allows for the error that merging the summaries of many tasks can add.
-    shares, accuracy = [percent / 100 for percent in percents], math.ceil(5 / rank_error)
-
-    def summary(name: str) -> Column:
-        quantiles = F.percentile_approx(F.col(name).cast("double"), shares, accuracy)
-        return F.struct(F.count(name).alias("n"), quantiles.alias("estimate")).alias(name)
-
+    if not 0 < rank_error < 1 or (size := math.ceil(_QUANTILE_ERROR / rank_error)) not in _QUANTILE_SIZES:
+        raise ValueError(f"no quantile sketch has a rank error of {rank_error}")
+    tagged = df.select(F.explode(F.array_distinct(column)).alias("tag"), *measures)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
     return (
-        tagged.groupBy("tag")
-        .agg(*map(summary, measures))
-        .select("tag", stack({name: F.col(name) for name in measures}, "measure", "summary"))
-        .select("tag", "measure", "summary.*", F.lit(list(percents)).alias("percent"))
+        stack_measures(tagged, measures, keep=["tag"])
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("tag", "measure", "merge_group")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", size).alias("sketch"))
+        .groupBy("tag", "measure")
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        .select("tag", "measure", "n", F.lit(list(percents)).alias("percent"), estimates.alias("estimate"))
         .select("tag", "measure", "n", F.inline(F.arrays_zip("percent", "estimate")))
         .select("tag", "measure", "percent", "n", "estimate")
     )

@@ -73,6 +73,15 @@ def test_quantiles_lie_at_their_ranks(spark, warehouse):
         assert first - 0.001 * n - 1 <= n * percent / 100 <= last + 0.001 * n + 1
 
 
+def test_quantiles_of_far_more_values_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGE_GROUPS", 3)
+    films = spark.range(600_000, numPartitions=7).selectExpr("array('a', 'a') AS genre", "id", "double('nan') AS odd")
+    quantiles = tuples(sketches.approx_quantiles_per_tag(films, "genre", ["id", "odd"], [10, 50, 90]))
+    assert [row[:4] for row in quantiles] == [("a", "id", percent, 600_000) for percent in (10, 50, 90)]
+    assert [row[4] for row in quantiles] == pytest.approx([60_000, 300_000, 540_000], abs=600)
+    assert tuples(sketches.approx_quantiles_per_tag(films.limit(0), "genre", ["id"], [50])) == []
+
+
 def shortest_paths(links):
     paths = []
     for start in {child for child, _ in links}:
