@@ -1,19 +1,21 @@
 """Near-duplicate texts by SimHash (Charikar, 2002), compared in bit slices.
 
-Fingerprints within r bits of each other agree in one of r + 1 bands. So the distinct fingerprints
-are bucketed by each band, and compared within the buckets, 64 at a time. No link is missed. A task
-passes on only a forest that spans its links, and texts are never shuffled to find them.
+Fingerprints within r bits of each other agree in all but r of any number of bands. So the distinct
+fingerprints are bucketed by each such choice of bands (Manku, Jain and Das Sarma, 2007), and compared
+within the buckets, 64 at a time. A larger corpus gets more bands, which keeps its buckets small. No link
+is missed. A task passes on only a forest that spans its links, and texts are never shuffled to find them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,6 +30,9 @@ from reelwise.sources.scratch import materialize
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 
+# Sending a fingerprint to one more bucket costs about as much as finding this many others there.
+_SHUFFLE_COST = 2_048
+
 
 def simhash_groups(
     docs: DataFrame,
@@ -36,6 +41,7 @@ def simhash_groups(
     shingle_words: int = 3,
     radius: int = 2,
     part_rows: int = 32_768,
+    bands: int | None = None,
 ) -> DataFrame:
     """For each row: its `key`, `fingerprint` (a long) and `component_id`, the least key that links reach.
 
@@ -45,16 +51,20 @@ def simhash_groups(
     only if it reaches no other key. All shingles of a text count, however long it is, and a bit on
     which they tie is 0. Other columns are ignored, and an empty table gives an empty result.
 
-    A bucket beyond `part_rows` is spread over several tasks.
+    A bucket beyond `part_rows` is spread over several tasks. The number of `bands` changes only the
+    work, never the result, and is by default that of `cheapest_bands`.
     """
     if shingle_words < 1 or not 0 <= radius < BITS:
         raise ValueError(f"a shingle needs a word, and the radius must be from 0 to {BITS - 1}")
+    if bands is not None and not radius < bands <= BITS:
+        raise ValueError(f"the bands must be more than the radius and at most {BITS}")
     texts = spread(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
     fingerprint = map_texts(texts, "text", partial(_fingerprints, shingle_words=shingle_words), "long")
     rows = materialize(texts.select("id", fingerprint.alias("node")))
     nodes = materialize(rows.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
 
-    edges = map_tiles(_in_bands(nodes, radius + 1), partial(_links, radius=radius), EDGES, part_rows)
+    members = _in_buckets(nodes, bands or cheapest_bands(nodes.count(), radius), radius)
+    edges = map_tiles(members, partial(_links, radius=radius), EDGES, part_rows)
     groups = (
         nodes.join(smallest_reachable(nodes, edges), "node", "left")
         .where("copies > 1 OR reachable_id IS NOT NULL")
@@ -79,6 +89,16 @@ def drop_near_duplicates(
     return named.join(kept, name, "left_semi").drop(name).union(docs.where(F.col(key).isNull()))
 
 
+def cheapest_bands(fingerprints: int, radius: int) -> int:
+    """More bands send a fingerprint to more buckets, in each of which it meets fewer strangers."""
+
+    def cost(bands: int) -> float:
+        strangers = fingerprints / 2 ** (BITS * (bands - radius) / bands)
+        return math.comb(bands, radius) * (_SHUFFLE_COST + strangers)
+
+    return min(range(radius + 1, BITS + 1), key=cost)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     majorities = [_majority_bits(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]
     return pa.array(from_bits(np.array(majorities)).astype(np.int64))
@@ -96,16 +116,22 @@ def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
     return 2 * votes > len(hashes)
 
 
-def _in_bands(nodes: DataFrame, bands: int) -> DataFrame:
-    """A row for each band, with the fingerprint rotated so that this band is compared last."""
-    entries = []
-    for low, high in pairwise(BITS * band // bands for band in range(bands + 1)):
-        code = F.shiftrightunsigned("node", high).bitwiseOR(F.shiftleft("node", BITS - high))
-        bucket = F.xxhash64(F.lit(low), F.shiftrightunsigned(code, BITS - (high - low)))
+def _in_buckets(nodes: DataFrame, bands: int, radius: int) -> DataFrame:
+    """A row for each choice of bands that must agree. Its `code` is rotated so that other bands are compared first."""
+    starts, entries = [BITS * band // bands for band in range(bands + 1)], []
+    for number, agreeing in enumerate(combinations(range(bands), bands - radius)):
+        bucket = F.xxhash64(F.lit(number), *(_bits(starts[band], starts[band + 1]) for band in agreeing))
+        following = ((band + 1) % bands for band in agreeing)
+        first = next((starts[band] for band in following if band not in agreeing), 0)
+        code = F.shiftrightunsigned("node", first).bitwiseOR(F.shiftleft("node", BITS - first))
         entries.append(F.struct(bucket.alias("bucket"), code.alias("code")))
     return nodes.select("node", F.inline(F.array(*entries)))
 
 
+def _bits(low: int, high: int) -> Column:
+    return F.shiftrightunsigned(F.shiftleft("node", BITS - high), BITS - (high - low))
+
+
 def _links(members: pa.Table, offsets: np.ndarray, radius: int) -> Iterator[pa.RecordBatch]:
     nodes = members["node"].to_numpy()
     for left, right in close_pairs(members["code"].to_numpy().view(np.uint64), offsets, radius):

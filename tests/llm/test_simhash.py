@@ -6,7 +6,7 @@ from xxhash import xxh64_intdigest
 
 from reelwise.llm.bit_planes import close_pairs
 from reelwise.llm.queries import simhash_duplicates
-from reelwise.llm.simhash import drop_near_duplicates, simhash_groups
+from reelwise.llm.simhash import cheapest_bands, drop_near_duplicates, simhash_groups
 from tests.llm.samples import documents, prose, smallest_reachable, with_clashes
 from tests.support import run_sql, tuples
 
@@ -36,16 +36,23 @@ def test_bit_sliced_search_equals_counting_bits(radius):
     assert len(expected) and np.array_equal(np.hstack(list(close_pairs(codes, offsets, radius))).T, expected)
 
 
-@pytest.mark.parametrize("radius", [0, 2, 5])
-def test_groups_equal_brute_force_with_crowded_buckets(spark, radius):
+@pytest.mark.parametrize(("radius", "bands"), [(0, None), (2, None), (2, 4), (3, 6), (5, None)])
+def test_groups_equal_brute_force_with_crowded_buckets(spark, radius, bands):
     random = np.random.default_rng(0)
     original = prose(random, 500)
     texts = [f"{original} {prose(random, 1 + n % 9)}" for n in range(90)] + [prose(random, 30) for _ in range(30)] * 2
     ids = random.permutation(len(texts)).tolist()
-    found = simhash_groups(documents(spark, texts, ids), radius=radius, part_rows=6)
+    found = simhash_groups(documents(spark, texts, ids), radius=radius, part_rows=6, bands=bands)
     assert tuples(found) == plain_groups(ids, texts, radius)
 
 
+def test_buckets_stay_small_as_the_corpus_grows():
+    assert cheapest_bands(0, 2) == cheapest_bands(10**9, 2) == 3
+    for fingerprints in (10**power for power in range(16)):
+        bands = cheapest_bands(fingerprints, 2)
+        assert fingerprints / 2 ** (64 * (bands - 2) / bands) < 2_100
+
+
 def test_odd_texts(spark, as_if_large):
     long_text = "one two three four " * 40_000
     texts = [None, "", " \t\n", "Word", "word ", "two words", "É a b", "é a b"]
