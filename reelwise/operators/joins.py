@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,9 @@ def skew_join(
     keys = _as_list(on)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
-    return _salted_join(left, right, keys, how, *_hot_keys(keys, left if keys_like is None else keys_like, right))
+    joinable = right.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    hot = _hot_keys(F.xxhash64(*keys), left if keys_like is None else keys_like, joinable)
+    return _salted_join(left, right, keys, how, *hot)
 
 
 def lookup_join(
@@ -55,10 +57,19 @@ def lookup_join(
     keys = _as_list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    hot = _hot_keys(keys, rows if keys_like is None else keys_like)
+    hot = _hot_keys(F.xxhash64(*keys), rows if keys_like is None else keys_like)
     return _salted_join(rows, table, keys, how, *hot)
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left `lookup_join` on each column that `tables` names. One scan finds the hot keys of them all."""
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    hot = _hot_keys(F.explode(F.array(*map(F.xxhash64, large))), rows)[0] if large else {}
+    for key, table in tables.items():
+        rows = _salted_join(rows, table, [key], "left", hot if key in large else {}, {})
+    return rows
+
+
 def left_enrich(df: DataFrame, *others: tuple[DataFrame, str]) -> DataFrame:
     """Left-join each (table, key of `df`) in turn. Where names clash, the earlier column is kept."""
     joined = df
@@ -101,22 +112,19 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _hot_keys(
-    keys: list[str], left: DataFrame, right: DataFrame | None = None
-) -> tuple[Splits, Splits]:
+def _hot_keys(key_hash: Column, left: DataFrame, right: DataFrame | None = None) -> tuple[Splits, Splits]:
     """The hot keys that are heavier on the left, and those that are heavier on the right."""
     spark = left.sparkSession
     limit = JOIN_ROWS_PER_KEY.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
 
     def sampled(df: DataFrame, on_left: bool) -> DataFrame:
-        hashes = df.select(F.xxhash64(*keys).alias("key"), F.lit(on_left).alias("on_left"))
+        hashes = df.select(key_hash.alias("key"), F.lit(on_left).alias("on_left"))
         return hashes.sample(fraction, seed=int(on_left))
 
     sample = sampled(left, True)
     if right is not None:
-        joinable = right.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-        sample = sample.union(sampled(joinable, False))
+        sample = sample.union(sampled(right, False))
     n_left, n_right = (
         F.greatest(F.count_if(side) / fraction, F.lit(1.0))
         for side in (F.col("on_left"), ~F.col("on_left"))
@@ -154,7 +162,7 @@ def _salted_join(
 def _salted(df: DataFrame, keys: list[str], scattered: Splits, copied: Splits) -> DataFrame:
     # The input partition tells exact copies of a row apart. Unlike a random number, it does not
     # depend on row order, so a task that is run again sends every row to the same place.
-    place = F.hash(F.spark_partition_id(), *df.columns).cast("long")
+    place = F.hash(F.spark_partition_id(), *_hashable(df)).cast("long")
     zero = F.lit(0).cast("long")
     salts = (
         F.when(_is_hot(keys, scattered), F.array(F.pmod(place, _parts(keys, scattered))))
@@ -164,6 +172,12 @@ def _salted(df: DataFrame, keys: list[str], scattered: Splits, copied: Splits) -
     return df.withColumn(_SALT, salts).withColumn(_SALT, F.explode(_SALT))
 
 
+def _hashable(df: DataFrame) -> list[str]:
+    """The quoted names of the columns that Spark can hash."""
+    names = (name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind)
+    return ["`{}`".format(name.replace("`", "``")) for name in names]
+
+
 def _is_hot(keys: list[str], splits: Splits) -> Column:
     if not splits:
         return F.lit(False)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.operators.frames import local_frame
-from reelwise.operators.joins import left_enrich, lookup_join, skew_join
+from reelwise.operators.joins import left_enrich, lookup_each, lookup_join, skew_join
 from reelwise.operators.ranking import with_position, with_running_total
 from tests.support import tuples
 
@@ -26,6 +26,13 @@ def test_keys_may_be_hot_on_either_side(spark, how):
     assert tuples(skew_join(left, right, "key", how)) == tuples(left.join(right, "key", how))
 
 
+def test_several_lookups_carry_maps_and_awkward_names(spark):
+    rows = keyed(spark, "a", {"hot": 40, "cold": 1, None: 9}).selectExpr("*", "map(1, a) AS m", "a AS `b.c d`")
+    tables = {"key": keyed(spark, "b", {"hot": 1}), "a": local_frame(spark, [(0, "x"), (1, "y")], "a int, c string")}
+    plain = rows.join(tables["key"], "key", "left").join(tables["a"], "a", "left")
+    assert tuples(lookup_each(rows, tables)) == tuples(plain)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookups_with_hot_keys(spark, how):
     rows = keyed(spark, "a", {"hot": 40, "unknown": 30, "cold": 1, None: 15})
