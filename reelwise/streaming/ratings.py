@@ -10,6 +10,7 @@ from reelwise.operators.effects import MEAN_COLUMNS, with_complement_means
 from reelwise.operators.joins import lookup_join, with_totals
 from reelwise.plans.reports import RATING
 from reelwise.sources.schemas import DOUBLE, EFFECT_REPORT, TEXT, record
+from reelwise.sources.scratch import materialize
 from reelwise.sources.versioned import VersionedTable
 from reelwise.streaming.arrivals import once_per_batch, start
 
@@ -23,10 +24,11 @@ def start_genre_means(
     """Pair arriving ratings with the fixed `movies` that have a date, and keep the report current.
 
     The only state is the report itself. A batch is summed per key before it meets the films, so a
-    flood of ratings for one film weighs on no task.
+    flood of ratings for one film weighs on no task. The catalog is read once, at the start; batches
+    read only its keys and genres, from Parquet.
     """
     table = _report_table(ratings.sparkSession, output)
-    films = movies.where("publication_date IS NOT NULL").select("rotten_tomatoes_id", "genre")
+    films = materialize(movies.where("publication_date IS NOT NULL").select("rotten_tomatoes_id", "genre"))
     genres_and_all = F.array_append(F.array_distinct("genre"), F.lit(None).cast("string"))
 
     def add(batch: DataFrame, note: dict) -> None:
