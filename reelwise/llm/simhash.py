@@ -80,13 +80,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, unchanged, of each of the `simhash_groups`: that with the least key.
 
-    The key names a document: of rows that repeat a key one stays, and rows without one all stay.
+    The key names a document: of rows that repeat a key, one with the least text stays, and rows
+    without a key all stay. The texts are joined only with the keys that go, so they stay where they
+    are as long as those can be broadcast.
     """
-    name = private_name("key")
-    groups = simhash_groups(docs.select(F.col(key).alias(name), text), name, text, shingle_words, radius)
-    kept = groups.where(F.col(name) == F.col("component_id")).select(name)
-    named = docs.withColumn(name, F.col(key)).dropna(subset=name).dropDuplicates([name])
-    return named.join(kept, name, "left_semi").drop(name).union(docs.where(F.col(key).isNull()))
+    name, row = private_name("key"), private_name("row")
+    named = docs.withColumn(name, F.col(key))
+    groups = simhash_groups(named, name, text, shingle_words, radius).dropna(subset=name)
+    verdicts = groups.groupBy(name).agg(F.expr(f"bool_or({name} = component_id) AS kept"), F.expr("count(*) AS rows"))
+    struck = materialize(verdicts.where("NOT kept OR rows > 1"))
+    untouched = lookup_join(named, struck.select(name), name, "left_anti").drop(name)
+    repeated = struck.where("kept").select(name)
+    if repeated.isEmpty():
+        return untouched
+    least = F.min_by(F.struct("*"), F.struct(text)).alias(row)
+    once = lookup_join(named, repeated, name, "left_semi").groupBy(name).agg(least)
+    return untouched.union(once.select(f"{row}.*").drop(name))
 
 
 def cheapest_bands(fingerprints: int, radius: int) -> int:

@@ -7,7 +7,8 @@ from xxhash import xxh64_intdigest
 from reelwise.llm.bit_planes import close_pairs
 from reelwise.llm.queries import simhash_duplicates
 from reelwise.llm.simhash import cheapest_bands, drop_near_duplicates, simhash_groups
-from tests.llm.samples import documents, prose, smallest_reachable, with_clashes
+from reelwise.sources.tables import read_table
+from tests.llm.samples import documents, physical_plan, prose, smallest_reachable, with_clashes
 from tests.support import run_sql, tuples
 
 
@@ -71,6 +72,19 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(simhash_groups(docs).where("doc_id IS NULL").select("component_id")) == [(None,), (3,)]
 
 
+def test_floods_of_one_key_and_of_none(spark, as_if_large):
+    texts = [f"version {n:02d}" for n in range(40, 0, -1)] + ["nameless"] * 30 + ["copy"] * 20
+    docs = with_clashes(documents(spark, texts, [7] * 40 + [None] * 30 + list(range(10, 30))), "kept", "rows")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert tuples(kept.select("doc_id", "text")) == [(None, "nameless")] * 30 + [(7, "version 01"), (10, "copy")]
+
+
+def test_texts_are_not_shuffled_while_few_documents_go(spark, small_warehouse):
+    plan = physical_plan(drop_near_duplicates(read_table(spark, small_warehouse, "documents")))
+    assert "LeftAnti" in plan and "partitioning" not in plan.lower()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert tuples(simhash_groups(documents(spark, []))) == []
 
