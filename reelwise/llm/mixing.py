@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.columns import private_name, with_offset
+from reelwise.operators.frames import partition_count
 from reelwise.operators.joins import with_totals
 from reelwise.sources.scratch import materialize
 
@@ -98,9 +99,10 @@ def pfair_mix(
     that much of the `size` column, at least 1 for a row; a row belongs to the block in which it
     starts. Repeated rows and null keys count like any others. Equal deadlines go to the first source
     in the alphabet. The fields are `lane` (the source that the row counts for), its `share`, `block`,
-    `release`, `deadline`, `slot`, and `in_mixture`, which holds until the first source runs out.
-    Later rows are the surplus. Rows without a positive weight have no slot and are not in the mixture.
-    Texts and all other columns are carried along unread, and an empty table stays empty.
+    `release`, `deadline`, `slot`, `horizon` (the slot at which the first source runs out) and
+    `in_mixture`, which holds before that. Later rows are the surplus. Rows without a positive weight
+    have no slot and are not in the mixture. Texts and all other columns are carried along unread,
+    and an empty table stays empty.
     """
     lane, offset, plan = map(private_name, ("lane", "offset", "plan"))
     weights = _checked(weights)
@@ -121,6 +123,7 @@ def pfair_mix(
         "release": f"{block} * {period} div {weight}",
         "deadline": f"(({block} + 1) * {period} + {weight} - 1) div {weight}",
         "slot": slot,
+        "horizon": f"{plan}.horizon",
         "in_mixture": f"coalesce({slot} < {plan}.horizon, false)",
     }
     place = F.struct(*(F.expr(value).alias(field) for field, value in fields.items()))
@@ -128,10 +131,15 @@ def pfair_mix(
 
 
 def mixed_stream(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The rows, unchanged, that `pfair_mix` puts in the mixture, in the order of their slots."""
-    name = private_name("mix")
-    scheduled = pfair_mix(docs, weights, name=name, **options)
-    return scheduled.where(f"{name}.in_mixture").orderBy(f"{name}.slot").drop(name)
+    """The rows, unchanged, that `pfair_mix` puts in the mixture, in the order of their slots.
+
+    Slots have no gaps, so they are cut into equal ranges without the extra pass in which a sort
+    samples its input. There is a range for each partition of `docs`.
+    """
+    name, ranges = private_name("mix"), max(partition_count(docs), 1)
+    mixture = pfair_mix(docs, weights, name=name, **options).where(f"{name}.in_mixture")
+    ranged = mixture.repartitionById(ranges, F.expr(f"int({name}.slot * {ranges} div {name}.horizon)"))
+    return ranged.sortWithinPartitions(f"{name}.slot").drop(name)
 
 
 def _amount(size: str | None) -> Column:

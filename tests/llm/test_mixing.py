@@ -72,6 +72,14 @@ def test_blocks_of_a_size_column(spark):
     assert [row["source"] for row in records(stream)[:13]].count("long") == 1
 
 
+def test_the_stream_is_in_slot_order_across_equal_partitions(spark):
+    docs = spark.range(900, numPartitions=7).selectExpr("id AS doc_id", "if(id < 600, 'a', 'b') AS source")
+    weights = {"a": 3, "b": 2}
+    rows = records(mixed_stream(docs, fixed_weights(spark, weights)).selectExpr("*", "spark_partition_id() AS task"))
+    assert [row["source"] for row in rows] == plain_schedule(weights, {"a": 600, "b": 300})
+    assert set(Counter(row["task"] for row in rows).values()) == {107, 108}
+
+
 def test_odd_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "unlisted"), (4, "muted")]
     docs = with_clashes(local_frame(spark, rows, "doc_id long, source string"), "mix", "slot", "period")
