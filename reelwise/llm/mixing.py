@@ -3,8 +3,13 @@
 Block j, from 0, of a source with share w is released at floor(j / w) and due at ceil((j + 1) / w).
 Each slot goes to the released block with the earliest deadline. Then after any t slots a source has
 had w * t blocks, give or take less than one. With whole weights the schedule repeats after their
-sum, so it is worked out for one period, and each block finds its slot by arithmetic. All of this
-is done with SQL functions.
+sum, so it is worked out for one period, and each block looks its slot up there.
+
+A period can be as long as the corpus, so it is cut into stretches that are scheduled side by side.
+The blocks still waiting at the start of a stretch follow from the releases alone, so the result is
+that of one run over all slots. Sources of equal weight have the same releases and deadlines, and
+take turns as one team: the work for a slot grows with the number of different weights, not of
+sources. All of this is done with SQL functions.
 """
 
 from __future__ import annotations
@@ -13,34 +18,65 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.llm.columns import private_name, with_offset
 from reelwise.operators.frames import partition_count
-from reelwise.operators.joins import with_totals
+from reelwise.operators.joins import lookup_join, with_totals
 from reelwise.sources.scratch import materialize
 
-# Whole weights add up to at most this, which bounds the schedule that is broadcast.
-MAX_PERIOD = 4_096
+# Slots and weights are 64-bit numbers, so their products may need a wider type.
+_LONG_LIMIT = 2**63
+_WIDE = "decimal(19, 0)"
+
+# Sizes the units of work, and has no effect on the schedule.
+_STRETCH_SLOTS = 256
+
+# How many released blocks are waiting at `start`, one slot earlier, and so on through the stretch before it.
+_BACKLOGS = """
+transform(
+    sequence(start, greatest(start - stretch + 1, 0), -1L),
+    now -> aggregate(teams, -now, (blocks, team) -> blocks + team.size * ((now * team.weight + period - 1) div period))
+)
+"""
 
-# Rounding would take over a sixteenth off a smaller weight.
-_LEAST_OWN_WEIGHT = 16
+# How many of its newest blocks each team has left waiting. The blocks released up to a team's newest
+# can keep no more waiting than its `room`, the least backlog since then. The least urgent stay first.
+_LEFT_WAITING = """
+aggregate(
+    sort_array(transform(teams, (team, n) -> named_struct('deadline', team.deadline, 'n', n, 'team', team)), false),
+    transform(teams, team -> named_struct('release', team.release, 'room', team.room, 'waiting', 0L)),
+    (state, next) -> transform(
+        array(aggregate(
+            state, next.team.size, (most, own) -> if(own.release >= next.team.release, least(most, own.room), most)
+        )),
+        staying -> transform(state, (own, n) -> named_struct(
+            'release', own.release,
+            'room', own.room - if(own.release >= next.team.release, staying, 0),
+            'waiting', if(n = next.n, staying, own.waiting)
+        ))
+    )[0]
+).waiting
+"""
 
-# Which of the `lanes` wins each slot of a `period`. `served` counts the blocks that each has had.
+# Which of the `teams` wins each slot of a stretch. `served` counts the blocks that each has had.
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
-    sequence(0, period - 1),
-    named_struct('served', transform(lanes, lane -> 0L), 'winners', cast(array() AS array<int>)),
+    sequence(start, least(start + stretch, span) - 1),
+    named_struct('served', served, 'winners', cast(array() AS array<struct<team: int, served: bigint>>)),
     (state, now) -> transform(
-        array(array_min(transform(lanes, (lane, n) -> if(
-            state.served[n] * period div lane.weight <= now,
-            named_struct('deadline', ((state.served[n] + 1) * period + lane.weight - 1) div lane.weight, 'lane', n),
+        array(array_min(transform(teams, (team, n) -> if(
+            (state.served[n] div team.size) * period div team.weight <= now,
+            named_struct(
+                'deadline', ((state.served[n] div team.size + 1) * period + team.weight - 1) div team.weight,
+                'team', n
+            ),
             NULL
-        ))).lane),
+        ))).team),
         winner -> named_struct(
-            'served', transform(state.served, (blocks, n) -> blocks + int(n = winner)),
-            'winners', array_append(state.winners, winner)
+            'served', transform(state.served, (blocks, n) -> if(n = winner, blocks + 1, blocks)),
+            'winners', array_append(state.winners, named_struct('team', winner, 'served', state.served[winner]))
         )
     )[0]
 ).winners
@@ -48,15 +84,16 @@ aggregate(
 
 
 def fixed_weights(spark: SparkSession, shares: Mapping[str | None, float]) -> DataFrame:
-    """Weights in the proportion of `shares`, rounded down if a period of `MAX_PERIOD` cannot state them."""
+    """Weights in the exact proportion of `shares`, rounded up only if 64-bit numbers cannot state it."""
     exact = {source: Fraction(str(share)) for source, share in shares.items()}
     total = sum(exact.values())
     if total <= 0 or min(exact.values()) < 0:
         raise ValueError("shares must not be negative, and one must be positive")
-    period = min(math.lcm(*((share / total).denominator for share in exact.values())), MAX_PERIOD)
+    period = min(math.lcm(*((share / total).denominator for share in exact.values())), _LONG_LIMIT // 2)
+    weights = {source: math.ceil(share * period / total) for source, share in exact.items()}
     rows = (
-        F.struct(F.lit(source).cast("string").alias("source"), F.lit(share * period // total).alias("weight"))
-        for source, share in exact.items()
+        F.struct(F.lit(source).cast("string").alias("source"), F.lit(weight).cast("long").alias("weight"))
+        for source, weight in weights.items()
     )
     return spark.range(1).select(F.inline(F.array(*rows)))
 
@@ -66,18 +103,17 @@ def tempered_weights(
 ) -> DataFrame:
     """Weights that share the corpus out by each source's size to the `exponent`, without repeating any.
 
-    So large sources are cut back, and the others are used in full, but for rounding: each can lose
-    up to one part in `MAX_PERIOD` of the mixture. Sources too small for a weight of their own are
-    weighed together, under the null source.
+    So large sources are cut back, and the others are used in full. A source's weight is its target
+    in blocks, at least one. Sources under 1/256 of the mixture are weighed together, as the null source.
     """
     sizes = docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.sum(_amount(size)).alias("size"))
     sizes = materialize(sizes.where("size > 0").withColumn("pull", F.pow("size", exponent)))
     fair = with_totals(sizes, sizes.agg((F.sum("size") / F.sum("pull")).alias("per_pull")))
-    targets = fair.selectExpr("source", f"least(size, bigint(round(pull * per_pull))) / {block_size} AS blocks")
-    targets = with_totals(targets, targets.agg(F.sum("blocks").alias("total")))
-    lane = F.when(F.col("blocks") * MAX_PERIOD >= F.col("total") * _LEAST_OWN_WEIGHT, F.col("source"))
-    periods = F.ceil(F.max("total") / MAX_PERIOD)
-    return targets.groupBy(lane.alias("source")).agg(F.floor(F.sum("blocks") / periods).alias("weight"))
+    target = "least(size, greatest(bigint(round(pull * per_pull)), 1))"
+    targets = fair.selectExpr("source", f"({target} + {block_size} - 1) div {block_size} AS weight")
+    targets = with_totals(targets, targets.agg(F.sum("weight").alias("total")))
+    lane = F.when(F.col("weight") * 256 >= F.col("total"), F.col("source"))
+    return targets.groupBy(lane.alias("source")).agg(F.sum("weight").alias("weight"))
 
 
 def pfair_mix(
@@ -98,36 +134,35 @@ def pfair_mix(
     A source's rows are shuffled by `key` and `seed`, and cut into blocks of `block_size` rows, or of
     that much of the `size` column, at least 1 for a row; a row belongs to the block in which it
     starts. Repeated rows and null keys count like any others. Equal deadlines go to the first source
-    in the alphabet. The fields are `lane` (the source that the row counts for), its `share`, `block`,
-    `release`, `deadline`, `slot`, `horizon` (the slot at which the first source runs out) and
-    `in_mixture`, which holds before that. Later rows are the surplus. Rows without a positive weight
-    have no slot and are not in the mixture. Texts and all other columns are carried along unread,
-    and an empty table stays empty.
+    in the alphabet, followed at once by the others of its weight. The fields are `lane` (the source
+    that the row counts for), its `share`, `block`, `release`, `deadline`, `slot`, `horizon` (the slot
+    at which the first source runs out) and `in_mixture`, which holds before that. Later rows are the
+    surplus. Rows without a positive weight have no slot and are not in the mixture. Texts and all
+    other columns are carried along unchanged, and an empty table stays empty.
     """
-    lane, offset, plan = map(private_name, ("lane", "offset", "plan"))
-    weights = _checked(weights)
-    listed = F.broadcast(weights.select(F.col("source").alias(lane)))
-    laned = docs.join(listed, F.col(source).cast("string") == F.col(lane), "left")
-    supply = laned.groupBy(F.col(lane).alias("lane")).agg(F.ceil(F.sum(_amount(size)) / block_size).alias("blocks"))
-    plans = _one_period(supply.join(F.broadcast(weights.where("weight > 0")), F.expr("lane <=> source")))
+    lane, weight, offset, plan = map(private_name, ("lane", "weight", "offset", "plan"))
+    laned = _with_lane(docs, _checked(weights), source, lane, weight)
+    by_lane = laned.where(F.col(weight) > 0).groupBy(F.col(lane).alias("lane"), F.col(weight).alias("weight"))
+    plans = _one_period(by_lane.agg(F.ceil(F.sum(_amount(size)) / block_size).alias("blocks")))
 
     queued = with_offset(laned, lane, key, _amount(size), offset, seed)
-    by_lane = F.broadcast(plans.select(F.struct("*").alias(plan)))
-    planned = queued.join(by_lane, F.expr(f"{lane} <=> {plan}.lane"), "left")
-    block, weight, period = f"({offset} div {block_size})", f"{plan}.weight", f"{plan}.period"
-    slot = f"{block} div {weight} * {period} + {plan}.phases[int({block} % {weight})]"
+    block, period = f"({offset} div {block_size})", f"{plan}.period"
+    own_turn = F.expr(f"{lane} <=> {plan}.lane AND try_mod({block}, {weight}) = {plan}.turn")
+    planned = queued.join(plans.select(F.struct("*").alias(plan)), own_turn, "left")
+    positive, wide_period = f"nullif({weight}, 0)", f"cast({period} AS {_WIDE})"
+    slot = f"{block} div {positive} * {period} + {plan}.phase"
     fields = {
         "lane": lane,
         "share": f"coalesce({weight} / {period}, 0)",
         "block": block,
-        "release": f"{block} * {period} div {weight}",
-        "deadline": f"(({block} + 1) * {period} + {weight} - 1) div {weight}",
+        "release": _release(block, positive, wide_period),
+        "deadline": _deadline(block, positive, wide_period),
         "slot": slot,
         "horizon": f"{plan}.horizon",
         "in_mixture": f"coalesce({slot} < {plan}.horizon, false)",
     }
     place = F.struct(*(F.expr(value).alias(field) for field, value in fields.items()))
-    return planned.withColumn(name, place).drop(lane, offset, plan)
+    return planned.withColumn(name, place).drop(lane, weight, offset, plan)
 
 
 def mixed_stream(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -146,26 +181,92 @@ def _amount(size: str | None) -> Column:
     return F.greatest(F.col(size).cast("long"), F.lit(1)) if size else F.lit(1)
 
 
+def _release(block: str, weight: str = "weight", period: str = "period") -> str:
+    return f"({block}) * {period} div {weight}"
+
+
+def _deadline(block: str, weight: str = "weight", period: str = "period") -> str:
+    return f"(({block} + 1) * {period} + {weight} - 1) div {weight}"
+
+
 def _checked(weights: DataFrame) -> DataFrame:
     by_source = weights.groupBy(F.col("source").cast("string").alias("source"))
     weights = materialize(by_source.agg(F.sum("weight").alias("weight")))
     broken = F.count_if(F.expr("weight IS NULL OR weight < 0 OR weight != floor(weight)"))
-    sources, period, faults = weights.agg(F.count("*"), F.sum("weight"), broken).first()
-    if faults or max(sources, period or 0) > MAX_PERIOD:
-        raise ValueError(f"weights must be whole, not negative, and at most {MAX_PERIOD} in number and in sum")
+    period, faults = weights.agg(F.sum(F.col("weight").try_cast("decimal(38, 0)")), broken).first()
+    if faults or (period or 0) >= _LONG_LIMIT:
+        raise ValueError(f"weights must be whole, not negative, and at most {_LONG_LIMIT - 1} in sum")
     return weights.withColumn("weight", F.col("weight").cast("long"))
 
 
+def _with_lane(docs: DataFrame, weights: DataFrame, source: str, lane: str, weight: str) -> DataFrame:
+    """Add the listed source that each row counts for, or null, and the weight of that."""
+    named = private_name("source")
+    listed = weights.where("source IS NOT NULL").select("source", "source", "weight").toDF(named, lane, weight)
+    unlisted = weights.where("source IS NULL").first()
+    laned = lookup_join(docs.withColumn(named, F.col(source).cast("string")), listed, named).drop(named)
+    return laned.withColumn(weight, F.coalesce(weight, F.lit(unlisted["weight"] if unlisted else 0)))
+
+
 def _one_period(lanes: DataFrame) -> DataFrame:
-    """The slots of each lane within a period, its `phases`. `horizon` is the first slot that has no block."""
-    everyone = F.sort_array(F.collect_list(F.struct("lane", "weight", "blocks")))
-    plans = materialize(
-        lanes.agg(everyone.alias("lanes"), F.sum("weight").alias("period"))
-        .where("period > 0")
-        .selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (phase, winner)")
-        .groupBy("period", F.expr("lanes[winner] AS own"))
-        .agg(F.sort_array(F.collect_list("phase")).alias("phases"))
-        .select("own.*", "period", "phases")
+    """The slot within a period, or `phase`, of each `turn` of each lane. `horizon` is the first empty slot."""
+    lanes = materialize(lanes.withColumn("member", F.row_number().over(Window.partitionBy("weight").orderBy("lane"))))
+    winners = _stretches(lanes).selectExpr(
+        "start",
+        "bigint(period) AS period",
+        f"""posexplode(transform({_EARLIEST_DEADLINE_FIRST}, won -> named_struct(
+            'weight', bigint(teams[won.team].weight),
+            'member', won.served % teams[won.team].size + 1,
+            'turn', won.served div teams[won.team].size
+        ))) AS (step, winner)""",
+    )
+    turns = winners.selectExpr("winner.*", "start + step AS phase", "period")
+    plans = materialize(turns.join(lanes, ["weight", "member"]))
+    first_missing = F.expr("min(blocks div weight * period + phase) AS horizon")
+    horizon = plans.where("turn = blocks % weight").agg(first_missing)
+    return with_totals(plans.select("lane", "turn", "phase", "period"), horizon)
+
+
+def _stretches(lanes: DataFrame) -> DataFrame:
+    """The `start` of each stretch, with the `teams` and the blocks that each was `served` before it."""
+    newest = (
+        _starts(lanes)
+        .selectExpr("*", f"{_BACKLOGS} AS backlogs")
+        .selectExpr("start", "stretch", "span", "period", "backlogs", "inline(teams)")
+        .selectExpr("*", "(start * weight + period - 1) div period AS released")
+        .selectExpr("*", f"{_release('released - 1')} AS release", f"{_deadline('released - 1')} AS deadline")
+        .withColumn("room", F.expr("array_min(slice(backlogs, 1, int(least(start - release, stretch))))"))
+    )
+    since_release = Window.partitionBy("weight", "released").orderBy("start")
+    team = F.struct("leader", "weight", "size", "released", "release", "deadline", "room")
+    return (
+        newest.withColumn("room", F.min("room").over(since_release))
+        .repartition(_tasks(lanes.sparkSession), "start")
+        .groupBy("start", "stretch", "span", "period")
+        .agg(F.sort_array(F.collect_list(team)).alias("teams"))
+        .selectExpr("*", f"zip_with(teams, {_LEFT_WAITING}, (own, rest) -> own.released * own.size - rest) AS served")
     )
-    first_missing = F.expr("min(blocks div weight * period + phases[int(blocks % weight)]) AS horizon")
-    return with_totals(plans, plans.agg(first_missing))
+
+
+def _starts(lanes: DataFrame) -> DataFrame:
+    """A row for each stretch of the `span`: a period, or less if all lanes run out before its end."""
+    period, team_count = lanes.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.count_distinct("weight")).first()
+    whole = "bigint" if period * (period + 2) < _LONG_LIMIT else _WIDE
+    # Starting a stretch takes a step for each pair of teams, which must not outweigh its slots.
+    stretch = max(_STRETCH_SLOTS, 4 * team_count)
+    teams = lanes.groupBy("weight").agg(
+        F.min(F.struct("lane")).alias("leader"), F.count("*").alias("size"), F.max("blocks").alias("blocks")
+    )
+    everyone = F.sort_array(F.collect_list(F.struct("leader", F.col("weight").cast(whole).alias("weight"), "size")))
+    last_deadline = F.max(F.expr(_deadline("least(blocks, weight - 1)", period=f"cast({period} AS {_WIDE})")))
+    return (
+        teams.agg(everyone.alias("teams"), last_deadline.alias("span"))
+        .withColumns({"period": F.lit(period).cast(whole), "stretch": F.lit(stretch).cast("long")})
+        .selectExpr("*", "explode(sequence(0L, span - 1, stretch)) AS start")
+        .repartition(_tasks(lanes.sparkSession), "start")
+    )
+
+
+def _tasks(spark: SparkSession) -> int:
+    """Stretches are few bytes and much work, so Spark must not choose their partitions by size."""
+    return 2 * spark.sparkContext.defaultParallelism

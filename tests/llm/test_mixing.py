@@ -56,11 +56,38 @@ def test_slots_equal_a_plain_schedule(spark, as_if_large, weights):
 def test_tempered_weights_cut_the_hot_source_and_pool_the_tiny_ones(spark):
     docs = corpus(spark, {"hot": 6_400, "warm": 400, "cool": 400, None: 3, "tiny": 2, "tinier": 1})
     weights = tempered_weights(docs)
-    assert tuples(weights) == [(None, 3), ("cool", 200), ("hot", 2_322), ("warm", 200)]
+    targets = {"hot": 4_644, "warm": 400, "cool": 400, None: 6}
+    assert dict(tuples(weights)) == targets
     rows = mixture(pfair_mix(docs, weights))
     assert_fair(rows)
-    drawn = Counter(row["lane"] for row in rows)
-    assert drawn == pytest.approx({"hot": 4_644, "warm": 400, "cool": 400, None: 6}, rel=0.01)
+    assert Counter(row["lane"] for row in rows[: sum(targets.values())]) == targets
+    assert Counter(row["lane"] for row in rows) == pytest.approx(targets, rel=0.01)
+
+
+def test_rare_sources_are_kept_whole_beside_a_million_rows(spark):
+    source = "CASE WHEN id < 200 THEN 'rare' WHEN id >= 203 THEN string(id % 20) END AS source"
+    docs = spark.range(1_000_203).selectExpr("id AS doc_id", source)
+    scheduled = materialize(pfair_mix(docs, tempered_weights(docs)).select("source", "mix.*"))
+    drawn = dict(tuples(scheduled.where("in_mixture").groupBy("source").count()))
+    assert (drawn.get("rare"), drawn.get(None)) == (200, 3)
+    in_time = scheduled.where("release <= slot AND slot < deadline")
+    assert tuples(in_time.selectExpr("count(DISTINCT slot)", "max(horizon)")) == [(1_000_203, sum(drawn.values()))]
+
+
+@pytest.mark.parametrize("amounts", [[401, 97, 97, 60, 33, 13, 7, 7, 7, 2, 1, 1], [1, 1, 2, 3, 5, 5, 44, 190, 4_500]])
+def test_stretches_join_up_to_a_plain_schedule(spark, monkeypatch, amounts):
+    monkeypatch.setattr(mixing, "_STRETCH_SLOTS", 1)
+    weights = {f"s{n:02}": weight for n, weight in enumerate(amounts)}
+    sizes = {name: weight * 3 // 2 + 1 for name, weight in weights.items()}
+    rows = mixture(pfair_mix(corpus(spark, sizes), fixed_weights(spark, weights)))
+    assert [row["lane"] for row in rows] == plain_schedule(weights, sizes)
+    assert_fair(rows)
+
+
+def test_a_period_far_longer_than_the_corpus_is_exact(spark):
+    weights, sizes = {"a": 3 * 10**17 + 1, "b": 2 * 10**17, "c": 10**16 + 7}, {"a": 500, "b": 300, "c": 20}
+    rows = mixture(pfair_mix(corpus(spark, sizes), fixed_weights(spark, weights)))
+    assert [row["lane"] for row in rows] == plain_schedule(weights, sizes)
 
 
 def test_blocks_of_a_size_column(spark):
@@ -92,9 +119,11 @@ def test_odd_rows(spark):
     assert records(pfair_mix(docs.limit(0), tempered_weights(docs.limit(0)))) == []
 
 
-def test_weights_that_could_not_be_broadcast_are_refused(spark):
+@pytest.mark.parametrize("weight", [2**62, -1, None])
+def test_weights_that_cannot_count_slots_are_refused(spark, weight):
+    weights = local_frame(spark, [("a", 2**62), ("b", weight)], "source string, weight long")
     with pytest.raises(ValueError, match="at most"):
-        pfair_mix(corpus(spark, {"a": 1}), local_frame(spark, [("a", 10**6)], "source string, weight long"))
+        pfair_mix(corpus(spark, {"a": 1}), weights)
 
 
 def test_the_query_is_fair_and_runs_no_python(spark, warehouse, monkeypatch):
