@@ -104,16 +104,13 @@ def tempered_weights(
     """Weights that share the corpus out by each source's size to the `exponent`, without repeating any.
 
     So large sources are cut back, and the others are used in full. A source's weight is its target
-    in blocks, at least one. Sources under 1/256 of the mixture are weighed together, as the null source.
+    in blocks, at least one. Every source has its own, however small, and so has the null source.
     """
     sizes = docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.sum(_amount(size)).alias("size"))
     sizes = materialize(sizes.where("size > 0").withColumn("pull", F.pow("size", exponent)))
     fair = with_totals(sizes, sizes.agg((F.sum("size") / F.sum("pull")).alias("per_pull")))
     target = "least(size, greatest(bigint(round(pull * per_pull)), 1))"
-    targets = fair.selectExpr("source", f"({target} + {block_size} - 1) div {block_size} AS weight")
-    targets = with_totals(targets, targets.agg(F.sum("weight").alias("total")))
-    lane = F.when(F.col("weight") * 256 >= F.col("total"), F.col("source"))
-    return targets.groupBy(lane.alias("source")).agg(F.sum("weight").alias("weight"))
+    return fair.selectExpr("source", f"({target} + {block_size} - 1) div {block_size} AS weight")
 
 
 def pfair_mix(

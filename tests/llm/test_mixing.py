@@ -53,10 +53,10 @@ def test_slots_equal_a_plain_schedule(spark, as_if_large, weights):
     assert scheduled.select("mix.slot").distinct().count() == sum(sizes.values())
 
 
-def test_tempered_weights_cut_the_hot_source_and_pool_the_tiny_ones(spark):
+def test_tempered_weights_cut_the_hot_source_and_keep_the_tiny_ones(spark):
     docs = corpus(spark, {"hot": 6_400, "warm": 400, "cool": 400, None: 3, "tiny": 2, "tinier": 1})
     weights = tempered_weights(docs)
-    targets = {"hot": 4_644, "warm": 400, "cool": 400, None: 6}
+    targets = {"hot": 4_644, "warm": 400, "cool": 400, None: 3, "tiny": 2, "tinier": 1}
     assert dict(tuples(weights)) == targets
     rows = mixture(pfair_mix(docs, weights))
     assert_fair(rows)
@@ -64,6 +64,19 @@ def test_tempered_weights_cut_the_hot_source_and_pool_the_tiny_ones(spark):
     assert Counter(row["lane"] for row in rows) == pytest.approx(targets, rel=0.01)
 
 
+def test_each_of_600_sources_is_mixed_to_its_own_target(spark):
+    sizes = {f"s{n:03}": 19 if n % 2 else 1 for n in range(600)}
+    docs = corpus(spark, sizes)
+    rows = mixture(pfair_mix(docs, tempered_weights(docs)))
+    targets = {name: min(size, 16) for name, size in sizes.items()}
+    assert Counter(row["lane"] for row in rows[: sum(targets.values())]) == targets
+    assert len(rows) < sum(sizes.values())
+    assert [row["slot"] for row in rows] == list(range(len(rows)))
+    for row in rows:
+        share = Fraction(targets[row["lane"]], 5_100)
+        assert share * row["slot"] - 1 < row["block"] < share * (row["slot"] + 1)
+
+
 def test_rare_sources_are_kept_whole_beside_a_million_rows(spark):
     source = "CASE WHEN id < 200 THEN 'rare' WHEN id >= 203 THEN string(id % 20) END AS source"
     docs = spark.range(1_000_203).selectExpr("id AS doc_id", source)
