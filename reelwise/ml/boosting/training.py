@@ -90,7 +90,7 @@ class Training:
         self._teams = math.ceil(len(fits) / _FITS_PER_TEAM)
         row_bytes = 2 * binning.features + 8 * math.ceil(len(fits) / self._teams)
         worthwhile = min(spark.sparkContext.defaultParallelism, binning.rows // BOOSTING_SHARD_ROWS.of(spark))
-        self._shards = max(worthwhile, math.ceil(binning.rows * row_bytes / PARTITION_BYTES))
+        self._shards = max(2, worthwhile, math.ceil(binning.rows * row_bytes / PARTITION_BYTES))
 
         held_out = [[fit.held_out for fit in fits[team :: self._teams]] for team in range(self._teams)]
         rows = train.select("features", "label", "fold").repartition(self._shards)

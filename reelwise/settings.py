@@ -21,5 +21,5 @@ JOIN_ROWS_PER_KEY = Limit("spark.reelwise.join.rowsPerKey", 250_000)
 # About the most rows of either side that a Python task compares with each other at once.
 GROUP_ROWS = Limit("spark.reelwise.cogroup.rows", 16_384)
 
-# Boosting spreads its rows over idle cores only while each gets this many: fewer take less than a task's start.
+# Boosting uses more than two shards only while each gets this many rows: fewer take less than a task's start.
 BOOSTING_SHARD_ROWS = Limit("spark.reelwise.boosting.shardRows", 50_000)
