@@ -61,6 +61,12 @@ def lookup_join(
     return _salted_join(rows, table, keys, how, *hot)
 
 
+def shuffled_lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup_join` that broadcasts neither side, for a `table` that is far larger than Spark estimates."""
+    keys = _as_list(on)
+    return _salted_join(rows, table.hint("merge"), keys, how, *_hot_keys(F.xxhash64(*keys), rows))
+
+
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """A left `lookup_join` on each column that `tables` names. One scan finds the hot keys of them all."""
     large = [key for key, table in tables.items() if not fits_broadcast(table)]

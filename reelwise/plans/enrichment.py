@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.documents import as_text, parse_object, record_length
 from reelwise.functions.lists import split_tags
 from reelwise.operators.frames import spread, with_column_once
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.joins import lookup_join, shuffled_lookup_join
 from reelwise.operators.ranking import with_position
 from reelwise.plans.catalog import TITLE_PREFIX
 
@@ -89,7 +89,8 @@ def film_details(movies: DataFrame, cache: DataFrame) -> DataFrame:
         F.expr("string(document.Plot) AS omdb_plot"),
         F.expr("string(document.Awards) AS omdb_awards"),
     )
-    return lookup_join(movies.select("imdb_id"), details, "imdb_id", "inner")
+    # Spark takes parsed documents for very wide, and so the texts drawn from them for small enough to broadcast.
+    return shuffled_lookup_join(movies.select("imdb_id"), details, "imdb_id", "inner")
 
 
 def enrichment_problems(movies: DataFrame, classified: DataFrame) -> DataFrame:
