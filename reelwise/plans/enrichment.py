@@ -53,7 +53,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def earliest_per_title(answers: DataFrame) -> DataFrame:
     """Each title's first row in `call_order`. Old cache entries have no time and so come first."""
     first = F.min_by(F.struct(*answers.columns), call_order())
-    return answers.groupBy("imdb_id").agg(first.alias("first")).select("first.*")
+    # With the title taken from the grouping key, a reader of titles alone moves no bodies.
+    fields = (name if name == "imdb_id" else f"first.{name}" for name in answers.columns)
+    return answers.groupBy("imdb_id").agg(first.alias("first")).select(*fields)
 
 
 def first_answers(classified: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def first_answers(classified: DataFrame) -> DataFrame:
 
 def new_answers(cache: DataFrame, classified: DataFrame) -> DataFrame:
     """The `first_answers` for titles that the cache lacks. Stored answers are never refreshed."""
-    return first_answers(classified).join(cache.select("imdb_id"), "imdb_id", "left_anti")
+    return first_answers(classified).join(_by_title(cache), "imdb_id", "left_anti")
 
 
 def cache_lookup(movies: DataFrame, cache: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def fetch_queue(movies: DataFrame, cache: DataFrame, budget: int = REQUEST_BUDGE
         movies.where(F.col("imdb_id").startswith(TITLE_PREFIX))
         .groupBy("imdb_id")
         .agg(F.max(record_length(movies.columns)).alias("record_length"))
-        .join(cache.select("imdb_id"), "imdb_id", "left_anti")
+        .join(_by_title(cache), "imdb_id", "left_anti")
         .withColumn("shortness", -F.col("record_length"))
     )
     order = ["shortness", "imdb_id"]
@@ -127,8 +129,13 @@ def title_histories(movies: DataFrame, answers: DataFrame, queues: DataFrame, de
         movies.where(F.col("imdb_id").startswith(TITLE_PREFIX))
         .select("imdb_id")
         .distinct()
-        .join(answers.select("imdb_id", "status", "run"), "imdb_id", "left")
-        .join(places, "imdb_id", "left")
-        .join(details.distinct(), "imdb_id", "left")
+        .join(_by_title(answers, "status", "run"), "imdb_id", "left")
+        .join(_by_title(places, "place"), "imdb_id", "left")
+        .join(_by_title(details.distinct(), *details.drop("imdb_id").columns), "imdb_id", "left")
         .fillna({"status": "pending"})
     )
+
+
+def _by_title(table: DataFrame, *columns: str) -> DataFrame:
+    """A join side that is never broadcast: it grows with the catalog, and is far larger in memory than in its files."""
+    return table.select("imdb_id", *columns).hint("merge")
