@@ -1,17 +1,99 @@
-"""Ridge regression on one indicator per tag, with the weights kept in a distributed table."""
+"""Ridge regression on one indicator per tag, with the weights kept in a distributed table.
+
+Rows are cut into blocks and tags into shards, and both stay cached where they are. In a step of the
+solver they exchange one number each way for every distinct tag of a block, and nothing else moves.
+"""
 
 from __future__ import annotations
 
+import math
+import pickle
 import warnings
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.ml.base import ConvergenceWarning, Fitted, Learner, require_rows
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.blocks import pack, settle_worker, to_numpy, unpack
+from reelwise.operators.joins import shuffled_lookup_join
+from reelwise.session import ship_package
 from reelwise.sources.scratch import LoopTable, materialize
 
+# A link is one tag of one row. A block holds about this many at most, and fewer to fill idle cores.
+_BLOCK_LINKS, _SMALLEST_BLOCK_LINKS = 4_000_000, 100_000
+
+# The solver's state goes to shared storage this often. Lost shards are derived again from there.
+_STEPS_PER_CHECKPOINT = 16
+
+_PARTS = "number long, part binary"
+
+
+class _Block(NamedTuple):
+    """The `row` of each link, tag by tag, and the `counts` of those tags. Each of the `shards` has a run of them."""
+
+    row: np.ndarray
+    counts: np.ndarray
+    shards: dict[int, slice]
+
+    @classmethod
+    def of(cls, uses: pa.Table) -> _Block:
+        uses = uses.sort_by([("shard", "ascending"), ("slot", "ascending")])
+        rows = uses["rows"].combine_chunks()
+        row = to_numpy(rows.flatten().dictionary_encode().indices)
+        return cls(row, to_numpy(rows.value_lengths()), _runs(uses["shard"]))
+
+    def products(self, directions: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each shard, what these rows add to the normal matrix times the direction."""
+        direction = np.concatenate([directions[shard] for shard in self.shards])
+        scores = np.bincount(self.row, direction.repeat(self.counts))
+        sums = np.add.reduceat(scores[self.row], self.counts.cumsum() - self.counts)
+        return ((shard, sums[run]) for shard, run in self.shards.items())
+
+
+class _Shard(NamedTuple):
+    """The solver's vectors for some tags, and the `slots` in them that each block uses."""
+
+    slots: dict[int, np.ndarray]
+    scale: np.ndarray
+    residual: np.ndarray
+    weight: np.ndarray
+    direction: np.ndarray
+    product: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, uses: pa.Table, penalty: float) -> _Shard:
+        uses = uses.sort_by([("block", "ascending"), ("slot", "ascending")])
+        slot = to_numpy(uses["slot"])
+        count, residual = (np.bincount(slot, to_numpy(uses[name])) for name in ("count", "residual"))
+        slots = {block: slot[run] for block, run in _runs(uses["block"]).items()}
+        return cls(slots, count + penalty, residual, np.zeros(len(count)), residual / (count + penalty))
+
+    def directions(self) -> Iterator[tuple[int, np.ndarray]]:
+        return ((block, self.direction[slots]) for block, slots in self.slots.items())
+
+    def with_product(self, products: dict[int, np.ndarray], penalty: float) -> _Shard:
+        """Add the `product` of the penalized normal matrix and the `direction`."""
+        product = penalty * self.direction
+        for block, slots in self.slots.items():
+            product[slots] += products[block]
+        return self._replace(product=product)
+
+    def figures(self) -> np.ndarray:
+        scaled, product = self.residual / self.scale, self.product
+        spread = product @ (product / self.scale)
+        return np.array([self.residual @ scaled, self.direction @ product, scaled @ product, spread])
+
+    def advanced(self, step: float, momentum: float) -> _Shard:
+        residual, weight = self.residual - step * self.product, self.weight + step * self.direction
+        return _Shard(self.slots, self.scale, residual, weight, residual / self.scale + momentum * self.direction)
+
 
 @dataclass(eq=False)
 class SparseRidge(Learner):
@@ -28,57 +110,51 @@ class SparseRidge(Learner):
     tolerance: float = 0.02
 
     def _fit(self, train: DataFrame) -> TagWeights:
-        # Rows and tags are numbered first, because every step joins and groups by them.
-        rows = materialize(train.selectExpr("monotonically_increasing_id() AS row", "label", "tags"))
-        count, mean = rows.agg(F.count("*"), F.avg("label")).collect()[0]
+        spark = train.sparkSession
+        ship_package(spark)
+        tags = "array_compact(array_distinct(tags)) AS tags"
+        rows = materialize(train.selectExpr("monotonically_increasing_id() AS row", "label", tags))
+        count, mean, links = rows.selectExpr("count(*)", "avg(label)", "ifnull(sum(array_size(tags)), 0)").collect()[0]
         require_rows(count)
-        entries = rows.select("row", "label", F.explode(F.array_distinct("tags")).alias("tag"))
-        tags = materialize(
-            entries.groupBy("tag")
-            .agg((F.count("*") + self.penalty).alias("scale"), F.sum(F.col("label") - mean).alias("residual"))
-            .withColumn("term", F.monotonically_increasing_id())
-        )
-        numbers = tags.select("tag", "term")
-        links = materialize(lookup_join(entries.drop("label"), numbers, "tag", "inner").select("row", "term"))
-        weights = self._solve(tags.drop("tag"), links).join(numbers, "term")
-        return TagWeights(self.key, mean, materialize(weights.select("tag", "weight")))
-
-    def _solve(self, start: DataFrame, links: DataFrame) -> DataFrame:
-        state, goal = start.selectExpr("*", "0D AS weight", "residual / scale AS direction"), None
-        stored = LoopTable()
-        for _ in range(self.max_steps):
-            state = stored.replace(self._with_product(state, links))
-            size, curvature, overlap, spread = state.agg(
-                F.expr("sum(residual * residual / scale)"),
-                F.expr("sum(direction * product)"),
-                F.expr("sum(residual * product / scale)"),
-                F.expr("sum(product * product / scale)"),
-            ).collect()[0]
+        worthwhile = min(spark.sparkContext.defaultParallelism, links // _SMALLEST_BLOCK_LINKS)
+        parts = max(2, worthwhile, math.ceil(links / _BLOCK_LINKS))
+
+        uses = materialize(_uses(rows, mean, parts))
+        blocks = _gathered(uses.select("block", "shard", "slot", "rows"), "block", parts, _Block.of)
+        shards = _gathered(uses.drop("tag", "rows"), "shard", parts, partial(_Shard.of, penalty=self.penalty))
+        cached = [_placed(blocks, parts), _placed(shards, parts)]
+        try:
+            solved = _packed(spark, self._solve(spark, cached).mapValues(lambda shard: shard.weight))
+            weights = solved.mapInArrow(_weight_rows, "shard long, slot long, weight double")
+            names = uses.where("is_first").select("shard", "slot", "tag").hint("merge")
+            return TagWeights(self.key, mean, materialize(weights.join(names, ["shard", "slot"])["tag", "weight"]))
+        finally:
+            for held in cached:
+                held.unpersist()
+
+    def _solve(self, spark: SparkSession, cached: list[RDD]) -> RDD:
+        """The shards with their final weights. `cached` holds the blocks and then the states still in use."""
+        (blocks, state), goal, stored = cached, None, LoopTable()
+        for number in range(1, self.max_steps + 1):
+            products = _delivered(state.mapValues(_Shard.directions), blocks, _Block.products)
+            state = _delivered(products, state, partial(_Shard.with_product, penalty=self.penalty))
+            cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+            size, curvature, overlap, spread = state.values().map(_Shard.figures).fold(np.zeros(4), np.add).tolist()
+            while len(cached) > 2:
+                cached.pop(1).unpersist()
             if not curvature:
                 break
             goal, step = goal or size * self.tolerance**2, size / curvature
             new_size = size - 2 * step * overlap + step * step * spread
-            residual = F.col("residual") - step * F.col("product")
-            state = state.select(
-                "term",
-                "scale",
-                residual.alias("residual"),
-                (F.col("weight") + step * F.col("direction")).alias("weight"),
-                (residual / F.col("scale") + new_size / size * F.col("direction")).alias("direction"),
-            )
+            state = state.mapValues(partial(_Shard.advanced, step=step, momentum=new_size / size))
             if new_size <= goal:
                 break
+            if number % _STEPS_PER_CHECKPOINT == 0:
+                cached.append(state := _placed(stored.replace(_packed(spark, state)), state.getNumPartitions()))
         else:
             warnings.warn(f"no convergence after {self.max_steps} steps", ConvergenceWarning, stacklevel=2)
         return state
 
-    def _with_product(self, state: DataFrame, links: DataFrame) -> DataFrame:
-        """Add the `product` of the penalized normal matrix and the column `direction`."""
-        directed = lookup_join(links, state.select("term", "direction"), "term", "inner")
-        scores = directed.groupBy("row").agg(F.sum("direction").alias("score"))
-        sums = links.join(scores, "row").groupBy("term").agg(F.sum("score").alias("product"))
-        return state.join(sums, "term").withColumn("product", F.col("product") + self.penalty * F.col("direction"))
-
 
 @dataclass(eq=False)
 class TagWeights(Fitted):
@@ -92,6 +168,66 @@ class TagWeights(Fitted):
         links = df.select(self.key, F.explode(F.array_distinct("tags")).alias("tag"))
         # Decimals add up the same in any order, so equal sets of tags get the very same prediction.
         total = F.expr("double(sum(cast(weight AS decimal(28, 12)))) AS prediction")
-        scores = lookup_join(links, self.weights, "tag", "inner").groupBy(self.key).agg(total)
+        scores = shuffled_lookup_join(links, self.weights, "tag", "inner").groupBy(self.key).agg(total)
         scored = df.join(scores, self.key, "left")
         return scored.withColumn("prediction", F.coalesce("prediction", F.lit(0.0)) + self.intercept)
+
+
+def _uses(rows: DataFrame, mean: float, parts: int) -> DataFrame:
+    """For each `block` and each `tag` in it: its `rows`, their `count` and `residual`, and its `shard` and `slot`."""
+    entries = (
+        rows.withColumn("block", F.pmod(F.hash("row"), F.lit(parts)))
+        .repartitionById(parts, "block")
+        .select("block", "row", (F.col("label") - mean).cast("double").alias("label"), F.explode("tags").alias("tag"))
+    )
+    by_tag = Window.partitionBy("shard").orderBy("tag")
+    return (
+        entries.groupBy("block", "tag")
+        .agg(F.expr("collect_list(row) AS rows"), F.expr("count(*) AS count"), F.sum("label").alias("residual"))
+        .withColumns({"residual": F.zeroifnull("residual"), "shard": F.pmod(F.hash("tag"), F.lit(parts))})
+        .repartitionById(parts, "shard")
+        .withColumn("slot", F.dense_rank().over(by_tag) - 1)
+        .withColumn("is_first", ~F.lag("tag").over(by_tag).eqNullSafe(F.col("tag")))
+    )
+
+
+def _runs(ordered: pa.ChunkedArray) -> dict[int, slice]:
+    """Where each value of an ordered column lies."""
+    values, starts, counts = np.unique(to_numpy(ordered), return_index=True, return_counts=True)
+    return dict(zip(values.tolist(), map(slice, starts.tolist(), (starts + counts).tolist()), strict=True))
+
+
+def _gathered(uses: DataFrame, by: str, parts: int, build: Callable[[pa.Table], Any]) -> DataFrame:
+    def on_group(group):
+        return pa.table({"number": [group[by][0].as_py()], "part": pack([build(group)])})
+
+    return uses.repartitionById(parts, by).groupBy(by).applyInArrow(on_group, _PARTS)
+
+
+def _packed(spark: SparkSession, parts: RDD) -> DataFrame:
+    return spark.createDataFrame(parts.mapValues(pickle.dumps), _PARTS)
+
+
+def _placed(packed: DataFrame, parts: int) -> RDD:
+    """Each part cached in the partition of its number, where grouping it with others leaves it."""
+    return packed.rdd.mapValues(pickle.loads).partitionBy(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _delivered(sent: RDD, parts: RDD, receive: Callable[[Any, dict[int, np.ndarray]], Any]) -> RDD:
+    """What each of the `parts` makes of the vectors that were `sent` to its number, given by sender."""
+
+    def on_part(group: tuple[Iterable[Any], Iterable[tuple[int, np.ndarray]]]) -> Any:
+        settle_worker()
+        (part,), vectors = group
+        return receive(part, dict(vectors))
+
+    count = parts.getNumPartitions()
+    addressed = sent.flatMap(lambda own: ((number, (own[0], vector)) for number, vector in own[1]))
+    return parts.cogroup(addressed.partitionBy(count), count).mapValues(on_part)
+
+
+def _weight_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, weight in zip(batch["number"].to_pylist(), unpack(batch["part"]), strict=True):
+            slot = np.arange(len(weight))
+            yield pa.record_batch({"shard": np.full_like(slot, shard), "slot": slot, "weight": weight})

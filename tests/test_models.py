@@ -209,6 +209,40 @@ def test_sparse_ridge_solves_the_normal_equations(spark):
     assert column(model.transform(strangers), "prediction") == pytest.approx(design @ weights + labels.mean())
 
 
+@pytest.fixture
+def tagged(spark):
+    """Rows that each have up to eight of 300 tags, low numbers more often, and a null among them."""
+    tags = "transform(sequence(0, 8), n -> if(n > 0, string(int(300 * pow(pmod(hash(id, n), 997) / 997, 3))), NULL))"
+    return spark.range(20_000).selectExpr("id AS row_id", f"{tags} AS tags", "sqrt(tags[1]) + id % 3 AS label")
+
+
+def test_a_ridge_step_moves_tags_and_not_the_rows_that_have_them(spark, tagged, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    totals = [shuffled()]
+    for steps in (1, 4):
+        with pytest.warns(ConvergenceWarning):
+            SparseRidge(max_steps=steps, tolerance=1e-9).fit(tagged)
+        totals.append(shuffled())
+    short, long = np.diff(totals)
+    assert short > 100_000 and (long - short) / 3 < 25_000
+
+
+def test_ridge_weights_do_not_depend_on_blocks_or_checkpoints(spark, tagged, monkeypatch):
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    weights = dict(SparseRidge().fit(tagged).weights.collect())
+    monkeypatch.setattr("reelwise.ml.sparse_ridge._BLOCK_LINKS", 40_000)
+    monkeypatch.setattr("reelwise.ml.sparse_ridge._STEPS_PER_CHECKPOINT", 1)
+    assert len(weights) > 250 and dict(SparseRidge().fit(tagged).weights.collect()) == pytest.approx(weights)
+    assert SparseRidge().fit(tagged.withColumn("tags", F.slice("tags", 1, 1))).weights.isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
 def test_a_row_is_not_described_by_its_own_label(spark):
     rows = [(n, ["shared" if n % 2 else f"own{n}"], float(n % 2)) for n in range(40)]
     rows += [(40, ["shared", "unseen"], None), (41, None, None)]
