@@ -117,3 +117,11 @@ def test_a_loop_frees_its_earlier_states(spark):
     second = stored.replace(first.selectExpr("id + 1 AS id"))
     assert tuples(second) == [(1,), (2,), (3,)]
     assert not any(filesystem.exists(spark, path) for path in first.inputFiles())
+
+
+def test_a_table_can_carry_settings_that_its_session_does_not_get(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 3})
+    rows = scratch.materialize_with(spark.range(4), {"spark.sql.adaptive.enabled": "false"})
+    assert tuples(rows) == [(0,), (1,), (2,), (3,)]
+    assert rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert [own.conf.get("spark.sql.adaptive.enabled") for own in (rows.sparkSession, spark)] == ["false", "true"]
