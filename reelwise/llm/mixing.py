@@ -162,18 +162,33 @@ def pfair_mix(
     return planned.withColumn(name, place).drop(lane, weight, offset, plan)
 
 
-def mixed_stream(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mixed_stream(
+    docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source", size: str | None = None, **options
+) -> DataFrame:
     """The rows, unchanged, that `pfair_mix` puts in the mixture, in the order of their slots.
 
+    Only keys, sources and sizes are scheduled. The rows move twice: to meet their slots, and into order.
     Slots have no gaps, so they are cut into equal ranges without the extra pass in which a sort
     samples its input. There is a range for each partition of `docs`.
     """
-    name, ranges = private_name("mix"), max(partition_count(docs), 1)
-    mixture = pfair_mix(docs, weights, name=name, **options).where(f"{name}.in_mixture")
+    name, alike, ranges = private_name("mix"), private_name("alike"), max(partition_count(docs), 1)
+    deciding = F.struct(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), _amount(size).alias("n"))
+    rows = docs.withColumn(alike, deciding)
+    scheduled = pfair_mix(rows.select(f"{alike}.*"), weights, "key", size="n", **options).where("mix.in_mixture")
+    slots = scheduled.selectExpr(f"struct(key, source, n) AS {alike}", f"struct(mix.slot, mix.horizon) AS {name}")
+    mixture = _paired(rows, slots, alike, name).drop(alike)
     ranged = mixture.repartitionById(ranges, F.expr(f"int({name}.slot * {ranges} div {name}.horizon)"))
     return ranged.sortWithinPartitions(f"{name}.slot").drop(name)
 
 
+def _paired(rows: DataFrame, values: DataFrame, by: str, name: str) -> DataFrame:
+    """Give each `name` of `values` to one row that is equal in `by`. Unlike in a join, repeats do not multiply."""
+    copy, both = private_name("copy"), rows.unionByName(values, allowMissingColumns=True).repartition(by)
+    numbered = both.withColumn(copy, F.row_number().over(Window.partitionBy(by, F.isnull(name)).orderBy(name)))
+    partner = F.lead(name).over(Window.partitionBy(by, copy).orderBy(F.asc_nulls_first(name)))
+    return numbered.withColumn(name, partner).where(F.isnotnull(name)).drop(copy)
+
+
 def _amount(size: str | None) -> Column:
     return F.greatest(F.col(size).cast("long"), F.lit(1)) if size else F.lit(1)
 

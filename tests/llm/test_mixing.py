@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from fractions import Fraction
 from operator import itemgetter
@@ -120,6 +121,17 @@ def test_the_stream_is_in_slot_order_across_equal_partitions(spark):
     assert set(Counter(row["task"] for row in rows).values()) == {107, 108}
 
 
+def test_the_stream_moves_texts_twice_and_gives_each_copy_its_own_slot(spark, as_if_large):
+    docs = spark.range(300).selectExpr("nullif(id % 40, 0) AS doc_id", "if(id % 5 > 0, 'a', NULL) AS source")
+    docs = materialize(docs.selectExpr("*", "concat('text ', doc_id) AS text", "map('a', doc_id) AS `a.b`"))
+    weights = fixed_weights(spark, {"a": 7, None: 4})
+    stream = mixed_stream(docs, weights, seed=3)
+    scheduled = pfair_mix(docs, weights, seed=3).where("mix.in_mixture").orderBy("mix.slot").drop("mix")
+    plan = spark._jvm.PythonSQLUtils.explainString(stream._jdf.queryExecution(), "formatted")
+    assert sum("text#" in moved for moved in re.findall(r"\) Exchange\nInput (.*)", plan)) == 2
+    assert 100 < len(rows := records(stream)) < 300 and rows == records(scheduled)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "unlisted"), (4, "muted")]
     docs = with_clashes(local_frame(spark, rows, "doc_id long, source string"), "mix", "slot", "period")
