@@ -29,8 +29,6 @@ from reelwise.operators.ranking import partition_offsets
 from reelwise.session import ship_package
 from reelwise.sources.scratch import materialize
 
-_LOT_BYTES = 6 * 1024**2
-
 # A monotonically increasing id counts the rows of its partition in this many low bits.
 _ROW_BITS = 33
 _SEQUENCE_BITS = 24
@@ -107,7 +105,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 100_000, exch
 
 
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[lot] for batch in batches for lot in text_lots(batch["text"], _LOT_BYTES)):
+    for docs in (batch[lot] for batch in batches for lot in text_lots(batch["text"])):
         ids, offsets = shared_encoder(definition).encode(docs["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         doc, piece = expand(-(-sizes // capacity))
@@ -117,6 +115,8 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_
         content = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary())
         columns = [docs["id"].take(doc), piece.astype(np.int32), end - length, length, content]
         yield pa.record_batch(columns, names=["id", "piece", "start", "length", "ids"])
+    # The worker outlives this task, and Arrow would keep the freed pages throughout later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def _numbered(df: DataFrame, name: str) -> tuple[DataFrame, int]:

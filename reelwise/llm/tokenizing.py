@@ -7,6 +7,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelwise.llm.arrays import offsets_of
@@ -66,16 +67,24 @@ class Encoder:
             kept = min(_MAX_REMEMBERED // 2, np.searchsorted(self._ends, _MAX_REMEMBERED_IDS // 2) - 1)
             self._chunks, self._ends = self._chunks[:kept], self._ends[: kept + 1]
             self._ids = self._ids[: self._ends[-1]]
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        new = coded.dictionary[known:]
+        # A hash table takes over ten times the size of its chunks, so the remembered ones only probe it.
+        coded = chunks.dictionary_encode()
+        place = pc.index_in(self._chunks, coded.dictionary)
+        entry = np.full(len(coded.dictionary), -1, np.intp)
+        entry[place.drop_null().to_numpy()] = pc.indices_nonzero(place.is_valid()).to_numpy()
+        new = np.flatnonzero(entry < 0)
+        entry[new] = len(self._chunks) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return entry[coded.indices.to_numpy()]
+
+    def _remember(self, new: pa.Array) -> None:
         ends, ids = [self._ends], [self._ids]
         for some in (new[some].to_pylist() for some in slices(len(new), _CHUNKS_AT_ONCE)):
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ends.append(ends[-1][-1] + np.cumsum(np.bincount(np.array(encoded.word_ids, int), minlength=len(some))))
             ids.append(np.array(encoded.ids, "<u4"))
-        self._chunks, self._ends, self._ids = coded.dictionary, np.concatenate(ends), np.concatenate(ids)
-        return coded.indices.to_numpy()[known:].astype(np.intp)
+        chunks = pa.concat_arrays([self._chunks, new])
+        self._chunks, self._ends, self._ids = chunks, np.concatenate(ends), np.concatenate(ids)
 
 
 @lru_cache(maxsize=1)
